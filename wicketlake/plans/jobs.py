@@ -13,9 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketlake.operators import cleaning, innings, players, quality, teams, tournament
+from wicketlake.operators import (
+    cleaning,
+    evaluation,
+    features,
+    innings,
+    players,
+    quality,
+    teams,
+    tournament,
+    winmodel,
+)
 from wicketlake.sources import Feeds
-from wicketlake.sources.tables import read_snapshot, workspace, write_snapshot
+from wicketlake.streaming import live
+from wicketlake.sources.tables import (
+    input_fingerprint,
+    latest_version,
+    read_snapshot,
+    workspace,
+    write_snapshot,
+)
 
 
 # ---------------------------------------------------------------- ingest
@@ -396,3 +413,142 @@ def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def chase_records(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Feeds(spark, data_dir)
     return tournament.chase_records(f.current, f.deliveries)
+
+
+# ---------------------------------------------------------------- model
+
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.training_rows(Feeds(spark, data_dir).matches)
+
+
+def team_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.team_win_rates(training_rows(spark, data_dir))
+
+
+def venue_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.venue_win_rates(training_rows(spark, data_dir))
+
+
+def h2h_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.h2h_win_rates(training_rows(spark, data_dir))
+
+
+def match_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.match_features(training_rows(spark, data_dir))
+
+
+def match_features_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.match_features_prior(training_rows(spark, data_dir))
+
+
+def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.encode_labels(training_rows(spark, data_dir))
+
+
+def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.split_rows(training_rows(spark, data_dir))
+
+
+def _rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.rate_rule_predictions(match_features(spark, data_dir))
+
+
+def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of the rate-rule baseline (team 1 wins if its win rate is higher)."""
+    return evaluation.classifier_metrics(_rule_predictions(spark, data_dir))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.confusion_matrix(_rule_predictions(spark, data_dir))
+
+
+def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.class_report(_rule_predictions(spark, data_dir))
+
+
+def _model_root(spark: SparkSession, data_dir: str) -> str:
+    f = Feeds(spark, data_dir)
+    key = input_fingerprint(spark, [f.path("cricket_matches"), f.path("team_aliases")])
+    return workspace(spark, data_dir, "models", "win_model", key)
+
+
+def train_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the winner model, save it with its rates, codes and holdout metrics."""
+    wm, metrics = winmodel.train_win_model(Feeds(spark, data_dir).matches)
+    path = wm.save(spark, _model_root(spark, data_dir), extras={"metrics": metrics})
+    return spark.read.parquet(f"{path}/metrics")
+
+
+def saved_win_model(spark: SparkSession, data_dir: str) -> winmodel.WinModel:
+    """The newest model saved for these inputs, trained first if there is none."""
+    root = _model_root(spark, data_dir)
+    if latest_version(spark, root) is None:
+        train_win_model(spark, data_dir)
+    return winmodel.WinModel.load(spark, root)
+
+
+def predict_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every upcoming fixture with the saved model and write the predictions.
+
+    Fixtures naming one team twice (after recoding) are written to a
+    quarantine table instead.
+    """
+    f = Feeds(spark, data_dir)
+    wm = saved_win_model(spark, data_dir)
+    fixtures = cleaning.normalize_teams(f.fixtures, ("team1", "team2", "toss_winner"), f.aliases)
+    same = F.coalesce(F.col("team1") == F.col("team2"), F.lit(False))
+    root = workspace(spark, data_dir, "predictions")
+    write_snapshot(fixtures.where(same), f"{root}/rejected_fixtures")
+    write_snapshot(wm.score(fixtures.where(~same)), f"{root}/fixture_predictions")
+    return read_snapshot(spark, f"{root}/fixture_predictions")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_win_model(spark, data_dir).importance(spark)
+
+
+def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return winmodel.season_backtest(Feeds(spark, data_dir).matches)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    root = workspace(spark, data_dir, "streams", name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def _drain(query) -> None:
+    """Wait for an available-now stream to finish and surface its failure."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def stream_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed balls into the cleaned ball table, resuming from saved progress."""
+    f = Feeds(spark, data_dir)
+    table, checkpoint = _stream_paths(spark, data_dir, "delivery_ingest")
+    _drain(live.start_delivery_ingest(spark, f.path("deliveries"), f.aliases, table, checkpoint))
+    return live.read_ingested(spark, table)
+
+
+def live_run_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Feeds(spark, data_dir)
+    table, checkpoint = _stream_paths(spark, data_dir, "run_tally")
+    _drain(live.start_run_tally(spark, f.path("deliveries"), f.aliases, table, checkpoint))
+    return live.run_tally(spark, table)
+
+
+def live_innings_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Feeds(spark, data_dir)
+    table, checkpoint = _stream_paths(spark, data_dir, "innings_scores")
+    _drain(live.start_innings_scores(spark, f.path("deliveries"), f.aliases, table, checkpoint))
+    return live.innings_scores(spark, table)
+
+
+def live_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Feeds(spark, data_dir)
+    table, checkpoint = _stream_paths(spark, data_dir, "points_table")
+    _drain(live.start_points_table(spark, f.path("cricket_matches"), f.aliases, table, checkpoint))
+    return live.points_table(spark, table)

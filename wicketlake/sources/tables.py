@@ -49,6 +49,28 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of the size and modification time of every input file."""
+    h = hashlib.sha1()
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            h.update(f"{path}:missing".encode())
+            continue
+        it = fs.listFiles(p, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        h.update("\n".join(sorted(entries)).encode())
+    return h.hexdigest()[:16]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -59,6 +81,17 @@ def _new_version() -> str:
     return f"{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def new_version_path(table_root: str) -> str:
+    """A fresh version folder under ``table_root``; nothing is written yet."""
+    return f"{table_root.rstrip('/')}/{_new_version()}"
+
+
+def mark_complete(spark: SparkSession, version_path: str) -> None:
+    """Write the commit marker of a version made of several parts."""
+    fs, p = _fs(spark, version_path + "/_SUCCESS")
+    fs.create(p, False).close()
+
+
 def write_snapshot(
     df: DataFrame, table_root: str, partition_by: list[str] | None = None, fmt: str = "parquet"
 ) -> str:
