@@ -1,0 +1,30 @@
+"""Every job with a DuckDB statement of its result agrees with it."""
+
+import pytest
+
+from compare import diff, duck, duck_rows, spark_rows
+from wicketlake.plans import jobs
+from wicketlake.plans.sql import oracle_queries
+
+STATEMENTS = oracle_queries()
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_job_matches_statement_on_odd_tables(spark, odd_dir, odd_con, name):
+    df = getattr(jobs, name)(spark, odd_dir)
+    got = spark_rows(df)
+    want = duck_rows(odd_con, STATEMENTS[name], df.columns)
+    assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("name", ["batting_stats", "points_table", "team_stats", "innings_progress", "standings"])
+def test_job_matches_statement_at_scale(spark, medium_dir, name):
+    df = getattr(jobs, name)(spark, medium_dir)
+    got = spark_rows(df)
+    want = duck_rows(duck(medium_dir), STATEMENTS[name], df.columns)
+    assert got == want, diff(got, want)
