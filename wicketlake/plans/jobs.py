@@ -37,20 +37,29 @@ from wicketlake.sources.tables import (
 
 # ---------------------------------------------------------------- ingest
 
-def ingest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the landed match records and write the cleaned matches table."""
-    f = Feeds(spark, data_dir)
-    root = workspace(spark, data_dir, "tables", "matches")
-    write_snapshot(f.matches, root)
+def _ingest(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    f = Feeds(spark, data_dir, reuse_cleaned=False)
+    root = f.cleaned_root(name)
+    write_snapshot(getattr(f, name), root)
     return read_snapshot(spark, root)
 
 
+def ingest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the landed match records from raw and write the cleaned matches table.
+
+    Later jobs over the same raw inputs read this table instead of cleaning
+    the raw feed again.
+    """
+    return _ingest(spark, data_dir, "matches")
+
+
 def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the landed balls and write the cleaned deliveries table."""
-    f = Feeds(spark, data_dir)
-    root = workspace(spark, data_dir, "tables", "deliveries")
-    write_snapshot(f.deliveries, root)
-    return read_snapshot(spark, root)
+    """Clean the landed balls from raw and write the cleaned deliveries table.
+
+    Later jobs over the same raw inputs read this table instead of cleaning
+    the raw feed again.
+    """
+    return _ingest(spark, data_dir, "deliveries")
 
 
 def merge_match_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,16 +94,14 @@ def normalize_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_stat_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard refresh: write cleaned feeds, then batting, bowling and team tables.
 
-    The statistics are computed from the written cleaned tables, which cuts
-    the lineage and lets each statistic prune columns from the stored table.
+    Both feeds are cleaned from raw and written first; the statistics are
+    computed from the written tables, which cuts the lineage and lets each
+    statistic prune columns from the stored table.
     Every table is written as a new version, so a re-run replaces it.
     """
-    f = Feeds(spark, data_dir)
+    m = ingest_matches(spark, data_dir)
+    d = ingest_deliveries(spark, data_dir)
     root = workspace(spark, data_dir, "published")
-    write_snapshot(f.matches, f"{root}/matches")
-    write_snapshot(f.deliveries, f"{root}/deliveries")
-    m = read_snapshot(spark, f"{root}/matches")
-    d = read_snapshot(spark, f"{root}/deliveries")
     stats = {
         "batting_stats": players.batting_stats(d),
         "bowling_stats": players.bowling_stats(d),

@@ -59,16 +59,42 @@ def _table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, name + ".parquet")
 
 
+CLEANED_INPUTS = {"matches": ("cricket_matches", "team_aliases"), "deliveries": ("deliveries", "team_aliases")}
+
+
 class Feeds:
     """The tables of one data folder, raw and cleaned, built lazily.
 
     Nothing is read until a property is used, and every property is a lazy
     DataFrame, so a job only scans the tables and columns it needs.
+
+    Cleaning drops exact repeats, which needs every raw column, so a job that
+    cleans the raw feed cannot prune columns.  The ingest jobs therefore write
+    the cleaned tables once, keyed by a fingerprint of their raw inputs; with
+    ``reuse_cleaned`` (the default) a job reads that stored table when it
+    exists for the current inputs, and its scans then read only the columns
+    it uses.  Otherwise it cleans the raw feed itself, with the same result.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, reuse_cleaned: bool = True):
         self.spark = spark
         self.data_dir = data_dir
+        self.reuse_cleaned = reuse_cleaned
+
+    def cleaned_root(self, name: str) -> str:
+        """Where the cleaned ``name`` table of the current raw inputs is stored."""
+        from wicketlake.sources.tables import input_fingerprint, workspace
+
+        key = input_fingerprint(self.spark, [self.path(t) for t in CLEANED_INPUTS[name]])
+        return workspace(self.spark, self.data_dir, "cleaned", name, key)
+
+    def _stored(self, name: str) -> DataFrame | None:
+        from wicketlake.sources.tables import latest_version
+
+        if not self.reuse_cleaned:
+            return None
+        path = latest_version(self.spark, self.cleaned_root(name))
+        return self.spark.read.parquet(path) if path else None
 
     def path(self, name: str) -> str:
         return _table_path(self.data_dir, name)
@@ -112,14 +138,16 @@ class Feeds:
         """Cleaned match records: every distinct raw record, recoded."""
         from wicketlake.operators.cleaning import clean_matches
 
-        return clean_matches(self.raw_matches, self.aliases)
+        stored = self._stored("matches")
+        return stored if stored is not None else clean_matches(self.raw_matches, self.aliases)
 
     @cached_property
     def deliveries(self) -> DataFrame:
         """Cleaned balls: every distinct raw row, numbers parsed, recoded."""
         from wicketlake.operators.cleaning import clean_deliveries
 
-        return clean_deliveries(self.raw_deliveries, self.aliases)
+        stored = self._stored("deliveries")
+        return stored if stored is not None else clean_deliveries(self.raw_deliveries, self.aliases)
 
     @cached_property
     def current(self) -> DataFrame:
