@@ -268,32 +268,27 @@ def player_seasons(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
 def batting_correlation(batting: DataFrame) -> DataFrame:
     """Pearson r for every ordered pair of the seven batting measures.
 
-    One global aggregate computes the co-moments of all 28 unordered pairs
-    over players where both values are present; r is NULL for fewer than two
-    players or a constant measure.
+    Each player row is unpivoted into its 28 unordered measure pairs, and one
+    grouped aggregate computes the co-moments per pair over the players where
+    both values are present; r is NULL for fewer than two such players or a
+    constant measure, 1 on the diagonal otherwise, and mirrored across it.
     """
     m = BATTING_MEASURES
-    aggs = []
-    for i, x in enumerate(m):
-        for y in m[i:]:
-            xs, ys = F.col(y).cast("double"), F.col(x).cast("double")
-            aggs += [
-                F.regr_count(ys, xs).alias(f"n__{x}__{y}"),
-                F.regr_sxy(ys, xs).alias(f"sxy__{x}__{y}"),
-                F.regr_sxx(ys, xs).alias(f"sxx__{x}__{y}"),
-                F.regr_syy(ys, xs).alias(f"syy__{x}__{y}"),
-            ]
-    moments = batting.agg(*aggs)
-    rows = []
-    for i, x in enumerate(m):
-        for j, y in enumerate(m):
-            a, b = (x, y) if i <= j else (y, x)
-            sfx = f"__{a}__{b}"
-            r = F.try_divide(F.col("sxy" + sfx), F.sqrt(F.col("sxx" + sfx) * F.col("syy" + sfx)))
-            r = F.when((F.col("n" + sfx) >= 2) & (F.col("sxx" + sfx) > 0) & (F.col("syy" + sfx) > 0), r)
-            r = F.when(F.lit(x == y) & r.isNotNull(), F.lit(1.0)).otherwise(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-            rows.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), r.alias("r")))
-    return moments.select(F.inline(F.array(*rows)))
+    pairs = [(x, y) for i, x in enumerate(m) for y in m[i:]]
+    unpivoted = batting.select(F.inline(F.array(*[
+        F.struct(F.lit(x).alias("a"), F.lit(y).alias("b"), F.col(x).cast("double").alias("u"), F.col(y).cast("double").alias("v"))
+        for x, y in pairs
+    ])))
+    mom = unpivoted.groupBy("a", "b").agg(
+        F.regr_count("v", "u").alias("n"), F.regr_sxy("v", "u").alias("sxy"),
+        F.regr_sxx("v", "u").alias("sxx"), F.regr_syy("v", "u").alias("syy"),
+    )
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(defined, F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+    r = F.when(F.col("a") == F.col("b"), F.when(defined, F.lit(1.0))).otherwise(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    both = mom.select("a", "b", r.alias("r"))
+    mirrored = both.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
+    return both.unionByName(mirrored).select(F.col("a").alias("x"), F.col("b").alias("y"), "r")
 
 
 def _first_by(value_cols: list[str], key: list[F.Column]) -> F.Column:

@@ -151,7 +151,7 @@ def train_win_model(matches: DataFrame, test_fraction: float = 0.05, seed: int =
     return wm, metrics
 
 
-def season_backtest(matches: DataFrame, parallelism: int = 4, **params) -> DataFrame:
+def season_backtest(matches: DataFrame, parallelism: int = 8, **params) -> DataFrame:
     """Train on all earlier seasons, test on the next, for every season.
 
     Features are leak-free (:func:`match_features_prior`).  The per-season
