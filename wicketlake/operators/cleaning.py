@@ -54,16 +54,17 @@ def normalize_teams(df: DataFrame, columns: tuple[str, ...] | list[str], aliases
     return df
 
 
-def clean_matches(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+def clean_matches(raw: DataFrame, aliases: DataFrame, dedup: bool = True) -> DataFrame:
     """Cleaned match records.
 
     Exact repeats count once; ``date`` becomes a real ``yyyy-MM-dd`` day or
     NULL; ``season`` is overwritten by the year of ``date`` (0 without one);
     ``result_margin`` becomes a number (0 when unreadable); the four team
     columns are recoded; ``match_result_type`` is ``result`` or 'Unknown';
-    a NULL ``city`` becomes 'Unknown'.
+    a NULL ``city`` becomes 'Unknown'.  ``dedup=False`` is for callers that
+    have already dropped repeats, such as a stream.
     """
-    df = raw.dropDuplicates()
+    df = raw.dropDuplicates() if dedup else raw
     df = df.withColumns(
         {
             "date": iso_date("date"),
@@ -76,15 +77,15 @@ def clean_matches(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     return df.select(*CLEAN_MATCH_COLUMNS)
 
 
-def clean_deliveries(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+def clean_deliveries(raw: DataFrame, aliases: DataFrame, dedup: bool = True) -> DataFrame:
     """Cleaned balls.
 
     Exact repeats count once; the four run and wicket columns become ints
     (0 when unreadable; ``total_runs`` is not recomputed); NULL dismissal
     columns become ''; both team columns are recoded; ``extras_type`` keeps
-    NULL.
+    NULL.  ``dedup=False`` is for callers that have already dropped repeats.
     """
-    df = raw.dropDuplicates()
+    df = raw.dropDuplicates() if dedup else raw
     df = df.withColumns(
         {c: lenient_int(c) for c in ("batsman_runs", "extra_runs", "total_runs", "is_wicket")}
         | {c: F.coalesce(F.col(c), F.lit("")) for c in ("player_dismissed", "dismissal_kind", "fielder")}

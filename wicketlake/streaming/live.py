@@ -41,6 +41,23 @@ def read_feed_stream(spark: SparkSession, path: str, schema: FeedSchema, max_fil
     return _conform(reader.parquet(path), schema)
 
 
+def drop_repeats(raw: DataFrame, key: str) -> DataFrame:
+    """Streaming removal of exact repeats with a compact state.
+
+    The state holds, per distinct row, its ``key`` column and two 64-bit
+    hashes of every column together with its NULL flag (so values moving
+    between columns do not collide), instead of the whole row.  Two rows are
+    taken as repeats when they share the key and both hashes: different rows
+    collide only with probability about 2**-128 within one key.  No watermark
+    is set, so a repeat is caught however late it lands.
+    """
+    parts = []
+    for c in raw.columns:
+        parts += [F.col(c), F.col(c).isNull()]
+    tagged = raw.withColumns({"__h1": F.xxhash64(*parts), "__h2": F.xxhash64(F.lit("second"), *parts)})
+    return tagged.dropDuplicates([key, "__h1", "__h2"]).drop("__h1", "__h2")
+
+
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -59,7 +76,7 @@ def start_delivery_ingest(
     with the checkpoint gives exactly-once output across restarts.
     """
     raw = read_feed_stream(spark, source, RAW_DELIVERIES, max_files_per_trigger)
-    cleaned = clean_deliveries(raw, aliases)
+    cleaned = clean_deliveries(drop_repeats(raw, "match_id"), aliases, dedup=False)
     writer = cleaned.writeStream.format("parquet").option("path", table).outputMode("append")
     return _start(writer, checkpoint, trigger)
 
@@ -91,7 +108,8 @@ def start_run_tally(
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep every batter's runs and balls current; each batch writes changed batters."""
-    balls = clean_deliveries(read_feed_stream(spark, source, RAW_DELIVERIES, max_files_per_trigger), aliases)
+    raw = read_feed_stream(spark, source, RAW_DELIVERIES, max_files_per_trigger)
+    balls = clean_deliveries(drop_repeats(raw, "match_id"), aliases, dedup=False)
     tally = balls.where(F.col("batsman").isNotNull()).groupBy(F.col("batsman").alias("player")).agg(
         F.sum("batsman_runs").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls")
     )
@@ -107,7 +125,8 @@ def start_innings_scores(
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Live scoreboard of every innings; each batch writes the innings it changed."""
-    balls = clean_deliveries(read_feed_stream(spark, source, RAW_DELIVERIES, max_files_per_trigger), aliases)
+    raw = read_feed_stream(spark, source, RAW_DELIVERIES, max_files_per_trigger)
+    balls = clean_deliveries(drop_repeats(raw, "match_id"), aliases, dedup=False)
     board = balls.groupBy("match_id", "inning").agg(
         F.min("batting_team").alias("batting_team"),
         F.sum("total_runs").cast("long").alias("runs"),
@@ -158,7 +177,8 @@ def start_points_table(
     rewrites the standings of the seasons those ids belong to, before and
     after the change, from the current records.
     """
-    records = clean_matches(read_feed_stream(spark, source, RAW_MATCHES, max_files_per_trigger), aliases)
+    raw = read_feed_stream(spark, source, RAW_MATCHES, max_files_per_trigger)
+    records = clean_matches(drop_repeats(raw, "id"), aliases, dedup=False)
     rec = F.struct(*[F.col(c) for c in CLEAN_MATCH_COLUMNS])
     h = F.xxhash64(*[F.col(c) for c in CLEAN_MATCH_COLUMNS])
     latest = records.groupBy("id").agg(
