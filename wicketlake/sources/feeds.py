@@ -37,11 +37,15 @@ def read_raw(spark: SparkSession, path: str, schema: FeedSchema, fmt: str | None
 
     ``fmt`` is ``"parquet"`` or ``"csv"``; by default it follows the path's
     extension and falls back to Parquet.  A missing required column raises
-    :class:`MissingColumnError` before any data is read.
+    :class:`MissingColumnError` before any data is read.  CSV keeps leading
+    and trailing spaces but, like most CSV readers, reads empty text as NULL.
     """
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
-        df = spark.read.csv(path, header=True, escape='"', multiLine=True)
+        df = spark.read.csv(
+            path, header=True, escape='"', multiLine=True,
+            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        )
     else:
         df = spark.read.parquet(path)
     return _conform(df, schema)

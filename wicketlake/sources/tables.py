@@ -127,4 +127,6 @@ def read_snapshot(spark: SparkSession, table_root: str, fmt: str = "parquet") ->
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header; refuses to touch an existing path."""
-    df.write.mode("errorifexists").csv(path, header=True, escape='"')
+    df.write.mode("errorifexists").csv(
+        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
