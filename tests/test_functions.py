@@ -1,6 +1,5 @@
 import datetime
 
-from pyspark.sql import functions as F
 
 from wicketlake.functions import after_last_comma, iso_date, lenient_decimal, lenient_int, round_half_even, utc_day
 

@@ -1,5 +1,6 @@
 """Scalar column expressions used across the operators."""
 
+from wicketlake.functions.aggregates import first_in_order
 from wicketlake.functions.expressions import (
     DECIMAL_TEXT,
     after_last_comma,
@@ -16,6 +17,7 @@ from wicketlake.functions.expressions import (
 __all__ = [
     "DECIMAL_TEXT",
     "after_last_comma",
+    "first_in_order",
     "lenient_decimal",
     "lenient_int",
     "iso_date",

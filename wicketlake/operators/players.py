@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wicketlake.functions import ratio, round_half_even
+from wicketlake.functions import first_in_order, ratio, round_half_even
 
 # Dismissals a bowler is not credited with under the scoring conventions.
 NOT_BOWLER_WICKETS = ("run out", "retired hurt", "retired out", "obstructing the field")
@@ -291,11 +291,6 @@ def batting_correlation(batting: DataFrame) -> DataFrame:
     return both.unionByName(mirrored).select(F.col("a").alias("x"), F.col("b").alias("y"), "r")
 
 
-def _first_by(value_cols: list[str], key: list[F.Column]) -> F.Column:
-    """Smallest struct of (key..., values...): the top row of a group in one aggregate."""
-    return F.min(F.struct(*[k.alias(f"k{i}") for i, k in enumerate(key)], *[F.col(c) for c in value_cols]))
-
-
 def season_caps(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each season's top run scorer and top wicket taker, ties to the least name."""
     runs = ball_seasons(
@@ -313,7 +308,7 @@ def season_caps(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     def leader(per_match: DataFrame, name: str, tally: str) -> DataFrame:
         totals = per_match.where(F.col("season") != 0).groupBy("season", "player").agg(F.sum("n").cast("long").alias("n"))
-        best = totals.groupBy("season").agg(_first_by(["player", "n"], [-F.col("n"), F.col("player")]).alias("b"))
+        best = totals.groupBy("season").agg(first_in_order(["player", "n"], [-F.col("n"), F.col("player")]).alias("b"))
         return best.select("season", F.col("b.player").alias(name), F.col("b.n").alias(tally))
 
     orange = leader(runs, "orange_player", "orange_runs")
@@ -336,15 +331,15 @@ def team_leaders(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
         .agg(F.sum("is_wicket").cast("long").alias("wickets"))
     )
     career = bat.groupBy("team", "player").agg(F.sum("runs").cast("long").alias("runs"))
-    scorer = career.groupBy("team").agg(_first_by(["player", "runs"], [-F.col("runs"), F.col("player")]).alias("b")).select(
+    scorer = career.groupBy("team").agg(first_in_order(["player", "runs"], [-F.col("runs"), F.col("player")]).alias("b")).select(
         "team", F.col("b.player").alias("top_scorer"), F.col("b.runs").alias("top_scorer_runs")
     )
-    taker = bowl.groupBy("team").agg(_first_by(["player", "wickets"], [-F.col("wickets"), F.col("player")]).alias("b")).select(
+    taker = bowl.groupBy("team").agg(first_in_order(["player", "wickets"], [-F.col("wickets"), F.col("player")]).alias("b")).select(
         "team", F.col("b.player").alias("top_wicket_taker"), F.col("b.wickets").alias("top_wickets")
     )
     seasons = ball_seasons(matches, bat).groupBy("team", "player", "season").agg(F.sum("runs").cast("long").alias("runs"))
     best = seasons.groupBy("team").agg(
-        _first_by(["player", "season", "runs"], [-F.col("runs"), F.col("player"), F.col("season")]).alias("b")
+        first_in_order(["player", "season", "runs"], [-F.col("runs"), F.col("player"), F.col("season")]).alias("b")
     ).select(
         "team", F.col("b.player").alias("best_season_player"), F.col("b.season").alias("best_season"),
         F.col("b.runs").alias("best_season_runs"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wicketlake.functions import ratio, round_half_even
+from wicketlake.functions import first_in_order, ratio, round_half_even
 
 
 def sides(matches: DataFrame) -> DataFrame:
@@ -112,17 +112,13 @@ def toss_impact(current: DataFrame) -> DataFrame:
     return counts.withColumns(pct)
 
 
-def _first(values: list[str], key: list[F.Column]) -> F.Column:
-    return F.min(F.struct(*[k.alias(f"k{i}") for i, k in enumerate(key)], *[F.col(v) for v in values]))
-
-
 def rivalries(h2h: DataFrame) -> DataFrame:
     """Best, worst and most played opponent of each team, and level rivalries."""
     met = h2h.where(F.col("played") > 0)
     agg = met.groupBy("team").agg(
-        _first(["opponent"], [-F.col("win_pct"), -F.col("played"), F.col("opponent")]).alias("best"),
-        _first(["opponent"], [F.col("win_pct"), -F.col("played"), F.col("opponent")]).alias("worst"),
-        _first(["opponent"], [-F.col("played"), F.col("opponent")]).alias("most"),
+        first_in_order(["opponent"], [-F.col("win_pct"), -F.col("played"), F.col("opponent")]).alias("best"),
+        first_in_order(["opponent"], [F.col("win_pct"), -F.col("played"), F.col("opponent")]).alias("worst"),
+        first_in_order(["opponent"], [-F.col("played"), F.col("opponent")]).alias("most"),
         F.count_if(F.col("won") == F.col("lost")).alias("level_rivalries"),
     )
     return agg.select(
@@ -137,8 +133,8 @@ def rivalries(h2h: DataFrame) -> DataFrame:
 def season_extremes(seasons: DataFrame) -> DataFrame:
     """Each team's best and worst season by wins, ties to the earlier season."""
     agg = seasons.where(F.col("season") != 0).groupBy("team").agg(
-        _first(["season", "won"], [-F.col("won"), F.col("season")]).alias("best"),
-        _first(["season", "won"], [F.col("won"), F.col("season")]).alias("worst"),
+        first_in_order(["season", "won"], [-F.col("won"), F.col("season")]).alias("best"),
+        first_in_order(["season", "won"], [F.col("won"), F.col("season")]).alias("worst"),
     )
     return agg.select(
         "team",
@@ -216,7 +212,7 @@ def home_record(current: DataFrame) -> DataFrame:
     )
     home = (
         s.groupBy("team", "venue").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("team").agg(_first(["venue"], [-F.col("n"), F.col("venue")]).alias("h"))
+        .groupBy("team").agg(first_in_order(["venue"], [-F.col("n"), F.col("venue")]).alias("h"))
         .select("team", F.col("h.venue").alias("home_venue"))
     )
     at_home = F.coalesce(F.col("venue") == F.col("home_venue"), F.lit(False))

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wicketlake.functions import after_last_comma, ratio, round_half_even, short_code
+from wicketlake.functions import after_last_comma, first_in_order, ratio, round_half_even, short_code
 from wicketlake.operators.players import not_extra, regular_innings, without_super_overs
-from wicketlake.operators.teams import _first, sides, team_matches
+from wicketlake.operators.teams import team_matches
 
 
 def _check_rules(rules: str) -> None:
@@ -330,11 +330,11 @@ def score_records(current: DataFrame, deliveries: DataFrame) -> DataFrame:
     lines = _innings_lines(current, deliveries).where(F.col("team").isNotNull())
     payload = ["runs", "wickets", "opponent", "season", "match_id"]
     high = lines.groupBy("team").agg(
-        _first(payload, [-F.col("runs"), F.col("wickets"), F.col("match_id"), F.col("inning")]).alias("h")
+        first_in_order(payload, [-F.col("runs"), F.col("wickets"), F.col("match_id"), F.col("inning")]).alias("h")
     )
     won_chase = (F.col("inning") == 2) & F.coalesce(F.col("winner") == F.col("team"), F.lit(False))
     low = lines.where(F.col("winner").isNotNull() & ~won_chase).groupBy("team").agg(
-        _first(payload, [F.col("runs"), -F.col("wickets"), F.col("match_id"), F.col("inning")]).alias("l")
+        first_in_order(payload, [F.col("runs"), -F.col("wickets"), F.col("match_id"), F.col("inning")]).alias("l")
     )
     return high.join(low, "team", "left").select(
         "team",
