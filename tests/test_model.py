@@ -27,7 +27,7 @@ def planted_matches(spark, n=600):
             winner = "Strong XI" if rnd.random() < 0.9 else (t2 if t1 == "Strong XI" else t1)
         else:
             winner = rnd.choice([t1, t2])
-        day = datetime.date(2015, 4, 1) + datetime.timedelta(days=i % 60)
+        day = datetime.date(2015 + i // 200, 4, 1) + datetime.timedelta(days=i % 60)
         rows.append((i, 2015 + i // 200, "Town", day, t1, t2, t1, "bat", "runs", 0, winner, 1.0, "N", None,
                      "U", "V", f"Ground {i % 5}, Town", datetime.datetime(2020, 1, 1), "runs"))
     return spark.createDataFrame(rows, SCHEMA)
@@ -66,3 +66,15 @@ def test_metrics_formulas(spark):
     assert rep["0"]["support"] == 2 and rep["weighted avg"]["support"] == 5
     none = spark.createDataFrame([(0, 0)], "actual int, predicted int")
     assert evaluation.classifier_metrics(none).first()["f1"] == 0.0
+
+
+def test_season_backtest_trains_on_earlier_seasons(spark):
+    matches = planted_matches(spark)
+    out = {r["season"]: r for r in winmodel.season_backtest(matches, parallelism=2, maxIter=5).collect()}
+    per_season = {r["s"]: r["n"] for r in matches.groupBy(F.year("date").alias("s")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    seasons = sorted(per_season)
+    assert sorted(out) == seasons[1:]
+    for s in seasons[1:]:
+        assert out[s]["test_rows"] == per_season[s]
+        assert out[s]["train_rows"] == sum(n for t, n in per_season.items() if t < s)
+        assert 0 <= out[s]["accuracy"] <= 1 and 0.5 <= out[s]["majority_rate"] <= 1
