@@ -8,7 +8,7 @@ allows and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wicketlake.functions import iso_date, lenient_decimal, lenient_int
@@ -100,20 +100,19 @@ def resolve_latest(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     Per id the records with the greatest ``ingested_at`` are kept; equal
     records count once.  An id whose latest landing holds one record goes to
     ``current``; one with several different records goes to ``quarantine``.
-    Both windows are partitioned by id, so no group is larger than one match's
-    landings.
+    Only aggregates and joins on (id, landing time) are used, so an id that
+    landed very many times is reduced map-side instead of being sorted in one
+    task.
     """
     cols = records.columns
-    by_id = Window.partitionBy("id")
-    latest = (
-        records.withColumn("__latest", F.max("ingested_at").over(by_id))
-        .where(F.col("ingested_at") == F.col("__latest"))
-        .drop("__latest")
-        .dropDuplicates()
-        .withColumn("__n", F.count(F.lit(1)).over(by_id))
-    )
-    current = latest.where(F.col("__n") == 1).select(*cols)
-    quarantine = latest.where(F.col("__n") > 1).select(*cols)
+    latest = records.groupBy("id").agg(F.max("ingested_at").alias("__latest"))
+    newest = records.join(
+        latest, (records["id"] == latest["id"]) & (records["ingested_at"] == latest["__latest"]), "left_semi"
+    ).dropDuplicates()
+    counts = newest.groupBy("id").agg(F.count(F.lit(1)).alias("__n"))
+    tagged = newest.join(counts, "id")
+    current = tagged.where(F.col("__n") == 1).select(*cols)
+    quarantine = tagged.where(F.col("__n") > 1).select(*cols)
     return current, quarantine
 
 

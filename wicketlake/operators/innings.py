@@ -106,13 +106,13 @@ def result_agreement(current: DataFrame, derived: DataFrame) -> DataFrame:
 
 
 def _positions(deliveries: DataFrame) -> DataFrame:
-    """Balls summed per (match, innings, over, ball), clustered by match.
+    """Balls summed per (match, innings, over, ball).
 
-    Positions are almost unique, so a map-side partial aggregate would save
-    little; one shuffle on ``match_id`` instead serves the aggregate and every
-    later window of the match.
+    The partial aggregate runs before the shuffle, so even a match id that
+    carries a huge share of junk rows reaches the later windows as at most one
+    row per ball position.
     """
-    d = regular_innings(deliveries).repartition("match_id")
+    d = regular_innings(deliveries)
     return d.groupBy("match_id", "inning", "over", "ball").agg(
         F.sum("total_runs").cast("long").alias("runs"),
         F.sum("is_wicket").cast("long").alias("wickets"),
