@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketlake.sources.tables import exists
@@ -28,8 +28,8 @@ def committed(spark: SparkSession, root: str) -> DataFrame | None:
     if not exists(spark, root):
         return None
     df = spark.read.parquet(root)
-    first = F.min("attempt").over(Window.partitionBy("batch_id"))
-    return df.withColumn("__first", first).where(F.col("attempt") == F.col("__first")).drop("__first", "attempt")
+    first = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return df.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_by_key(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
@@ -47,5 +47,5 @@ def latest_by_group(spark: SparkSession, root: str, group: list[str], schema: st
     rows = committed(spark, root)
     if rows is None:
         return spark.createDataFrame([], schema)
-    newest = F.max("batch_id").over(Window.partitionBy(*group))
-    return rows.withColumn("__newest", newest).where(F.col("batch_id") == F.col("__newest")).drop("__newest", "batch_id")
+    newest = rows.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, [*group, "batch_id"], "left_semi").drop("batch_id")
