@@ -82,11 +82,13 @@ def merge_match_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned ball with its match's season, date, ground, result and toss; a re-sent match repeats its balls."""
     f = Feeds(spark, data_dir)
     return innings.enrich_deliveries(f.matches, f.deliveries)
 
 
 def normalize_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw team name in both feeds with the current name it maps to and whether an alias applied."""
     f = Feeds(spark, data_dir)
     return cleaning.team_name_report(f.raw_matches, f.raw_deliveries, f.aliases)
 
@@ -121,6 +123,7 @@ def publish_stat_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored type, row count and NULL count of every column of both raw feeds."""
     f = Feeds(spark, data_dir)
     return quality.profile_columns(
         {"cricket_matches": spark.read.parquet(f.path("cricket_matches")),
@@ -129,16 +132,19 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasons, teams, players and grounds a user can filter by."""
     f = Feeds(spark, data_dir)
     return quality.dimension_values(f.matches, f.deliveries)
 
 
 def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match ids that have balls but no record, or a record but no balls."""
     f = Feeds(spark, data_dir)
     return quality.orphan_report(f.raw_matches, f.raw_deliveries)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per match, the balls that landed two or more days after the match day."""
     f = Feeds(spark, data_dir)
     return quality.late_arrivals(f.raw_deliveries, f.current)
 
@@ -146,36 +152,44 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- innings
 
 def innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, wickets and balls of every innings, with its match's season."""
     f = Feeds(spark, data_dir)
     return innings.innings_totals(f.matches, f.deliveries)
 
 
 def batting_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which side batted first in each current record, from the toss."""
     return innings.batting_order(Feeds(spark, data_dir).current)
 
 
 def derive_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result, margin and winner of each match implied by its innings totals."""
     return innings.derive_results(Feeds(spark, data_dir).deliveries)
 
 
 def result_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each recorded result and winner agree with the ball totals."""
     f = Feeds(spark, data_dir)
     return innings.result_agreement(f.current, innings.derive_results(f.deliveries))
 
 
 def innings_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running score and wickets at every ball position, with the chase target."""
     return innings.innings_progress(Feeds(spark, data_dir).deliveries)
 
 
 def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and balls of every batting stand, numbered by wickets fallen."""
     return innings.partnerships(Feeds(spark, data_dir).deliveries)
 
 
 def split_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ball's extras by kind, and whether its total adds up."""
     return innings.split_extras(Feeds(spark, data_dir).deliveries)
 
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scorecard line per current record with both innings side by side."""
     f = Feeds(spark, data_dir)
     return innings.match_summary(f.current, f.deliveries)
 
@@ -183,62 +197,76 @@ def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- players
 
 def batting_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career batting per player by the simple formulas (every row a ball, runs per match)."""
     return players.batting_stats(Feeds(spark, data_dir).deliveries)
 
 
 def batting_stats_official(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career batting per player by the scoring conventions (no wides faced, runs per dismissal)."""
     return players.batting_stats(Feeds(spark, data_dir).deliveries, rules="official")
 
 
 def bowling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career bowling per player by the simple formulas (every run charged, run-outs credited)."""
     return players.bowling_stats(Feeds(spark, data_dir).deliveries)
 
 
 def bowling_stats_official(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career bowling per player by the scoring conventions."""
     return players.bowling_stats(Feeds(spark, data_dir).deliveries, rules="official")
 
 
 def top_batters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest run scorers."""
     return players.top_batters(batting_stats(spark, data_dir))
 
 
 def top_bowlers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten leading wicket takers."""
     return players.top_bowlers(bowling_stats(spark, data_dir))
 
 
 def batter_innings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batter's line in each innings: runs, balls, boundaries and whether out."""
     return players.batter_innings(Feeds(spark, data_dir).deliveries)
 
 
 def batting_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifties, hundreds and best score per batter, with the team of the latest innings."""
     f = Feeds(spark, data_dir)
     return players.batting_milestones(f.matches, f.deliveries)
 
 
 def bowling_hauls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four- and five-wicket innings per bowler, and the best haul."""
     return players.bowling_hauls(Feeds(spark, data_dir).deliveries)
 
 
 def player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs per batter and season, for form charts."""
     f = Feeds(spark, data_dir)
     return players.player_seasons(f.matches, f.deliveries)
 
 
 def batting_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations between the seven batting measures across players."""
     return players.batting_correlation(batting_stats(spark, data_dir))
 
 
 def season_caps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's top run scorer and top wicket taker."""
     f = Feeds(spark, data_dir)
     return players.season_caps(f.matches, f.deliveries)
 
 
 def team_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's top scorer, top wicket taker and best individual season."""
     f = Feeds(spark, data_dir)
     return players.team_leaders(f.matches, f.deliveries)
 
 
 def distinct_batters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct batters per season."""
     f = Feeds(spark, data_dir)
     return players.distinct_batters_approx(f.matches, f.deliveries)
 
@@ -262,51 +290,63 @@ def player_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- teams
 
 def team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per match record and side, the base of every per-team count."""
     return teams.team_matches(Feeds(spark, data_dir).matches)
 
 
 def team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played, wins, losses, win % and toss record per team (a no-result is a loss)."""
     return teams.team_stats(Feeds(spark, data_dir).matches)
 
 
 def top_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten teams with the best win %."""
     return teams.top_teams(team_stats(spark, data_dir))
 
 
 def team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played and won per team and season it played in."""
     return teams.team_seasons(Feeds(spark, data_dir).matches)
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's record against every other team, zeros for pairs that never met."""
     return teams.head_to_head(Feeds(spark, data_dir).matches)
 
 
 def toss_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each team's toss results line up with its match results."""
     return teams.toss_impact(Feeds(spark, data_dir).current)
 
 
 def rivalries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's best, worst and most frequent opponent, and its level rivalries."""
     return teams.rivalries(head_to_head(spark, data_dir))
 
 
 def season_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's best and worst season by wins."""
     return teams.season_extremes(team_seasons(spark, data_dir))
 
 
 def streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest winning and losing runs of every team in date order."""
     return teams.streaks(Feeds(spark, data_dir).current)
 
 
 def home_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win % at home (the ground a team plays at most) and away."""
     return teams.home_record(Feeds(spark, data_dir).current)
 
 
 def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team win % with curated values taking precedence over computed ones."""
     f = Feeds(spark, data_dir)
     return teams.apply_overrides(teams.team_stats(f.matches), f.team_overrides)
 
 
 def team_summary_of(spark: SparkSession, data_dir: str, team: str) -> DataFrame:
+    """The headline card of ``team``, matched exactly."""
     f = Feeds(spark, data_dir)
     return teams.team_summary(teams.team_stats(f.matches), tournament.season_champions(f.current), team)
 
@@ -320,48 +360,58 @@ def team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tournament
 
 def points_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season points tables by the simple rules, with net run rate from every ball."""
     f = Feeds(spark, data_dir)
     return tournament.points_table(f.matches, f.deliveries)
 
 
 def points_table_official(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season points tables by the scoring conventions (a point per no-result, legal-ball overs)."""
     f = Feeds(spark, data_dir)
     return tournament.points_table(f.current, f.deliveries, rules="official")
 
 
 def all_time_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One points table over all seasons pooled, by the simple rules."""
     f = Feeds(spark, data_dir)
     return tournament.points_table(f.matches, f.deliveries, by_season=False)
 
 
 def standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten of every season's points table, ranked, with no-results and qualification."""
     f = Feeds(spark, data_dir)
     return tournament.standings(tournament.points_table(f.matches, f.deliveries), f.matches)
 
 
 def playoff_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasons in the top four out of seasons played, per team."""
     return tournament.playoff_record(points_table(spark, data_dir))
 
 
 def season_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champion and runner-up of each season: the winner and loser of its last decided match."""
     return tournament.season_champions(Feeds(spark, data_dir).current)
 
 
 def title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per team with its display code."""
     f = Feeds(spark, data_dir)
     return tournament.title_counts(tournament.season_champions(f.current), f.team_codes)
 
 
 def finals_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finals played, won and lost per team."""
     return tournament.finals_record(season_champions(spark, data_dir))
 
 
 def season_finishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's finish in each season: champion, runner-up, played or absent."""
     f = Feeds(spark, data_dir)
     return tournament.season_finishes(tournament.season_champions(f.current), teams.team_seasons(f.matches))
 
 
 def season_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per season: matches, champion, runner-up, table topper and both caps."""
     f = Feeds(spark, data_dir)
     table = tournament.standings(tournament.points_table(f.matches, f.deliveries), f.matches)
     return tournament.season_report(
@@ -370,54 +420,66 @@ def season_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline numbers of the whole competition in one row."""
     f = Feeds(spark, data_dir)
     return tournament.overview(f.matches, f.deliveries)
 
 
 def matches_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match records per season."""
     return tournament.matches_per_season(Feeds(spark, data_dir).matches)
 
 
 def toss_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often toss winners chose each option."""
     return tournament.toss_decisions(Feeds(spark, data_dir).matches)
 
 
 def toss_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all records won by the toss winner."""
     return tournament.toss_conversion(Feeds(spark, data_dir).matches)
 
 
 def result_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per result type."""
     return tournament.result_breakdown(Feeds(spark, data_dir).matches)
 
 
 def bat_first_vs_chase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of decided records won batting first and chasing."""
     return tournament.bat_first_vs_chase(Feeds(spark, data_dir).matches)
 
 
 def top_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten grounds with the most records."""
     return tournament.top_venues(Feeds(spark, data_dir).matches)
 
 
 def venue_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city of every ground, from its name."""
     return tournament.venue_city(Feeds(spark, data_dir).matches)
 
 
 def venue_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean first-innings score and runs per over per ground, with a score band."""
     f = Feeds(spark, data_dir)
     return tournament.venue_scoring(f.current, f.deliveries, f.venue_bands)
 
 
 def first_innings_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of first-innings totals per ground."""
     f = Feeds(spark, data_dir)
     return tournament.first_innings_quantiles(f.current, f.deliveries)
 
 
 def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest and lowest innings per team."""
     f = Feeds(spark, data_dir)
     return tournament.score_records(f.current, f.deliveries)
 
 
 def chase_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest successful chase and lowest total defended."""
     f = Feeds(spark, data_dir)
     return tournament.chase_records(f.current, f.deliveries)
 
@@ -425,34 +487,42 @@ def chase_records(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- model
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match records the winner model can learn from, labelled with whether team 1 won."""
     return features.training_rows(Feeds(spark, data_dir).matches)
 
 
 def team_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rate per team over the training rows."""
     return features.team_win_rates(training_rows(spark, data_dir))
 
 
 def venue_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rate of every team-1 name at every ground over the training rows."""
     return features.venue_win_rates(training_rows(spark, data_dir))
 
 
 def h2h_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head-to-head win rate for every pair of team names over the training rows."""
     return features.h2h_win_rates(training_rows(spark, data_dir))
 
 
 def match_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten model features of every training row from rates over all rows."""
     return features.match_features(training_rows(spark, data_dir))
 
 
 def match_features_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leak-free model features: rates from earlier days only."""
     return features.match_features_prior(training_rows(spark, data_dir))
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer codes for teams and grounds, in code-point order."""
     return features.encode_labels(training_rows(spark, data_dir))
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable train/test assignment of the training rows (5% test)."""
     return features.split_rows(training_rows(spark, data_dir))
 
 
@@ -466,10 +536,12 @@ def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four counts of actual versus predicted classes for the rate-rule baseline."""
     return evaluation.confusion_matrix(_rule_predictions(spark, data_dir))
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support for the rate-rule baseline."""
     return evaluation.class_report(_rule_predictions(spark, data_dir))
 
 
@@ -511,10 +583,12 @@ def predict_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of each of the ten features in the saved winner model."""
     return saved_win_model(spark, data_dir).importance(spark)
 
 
 def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on all earlier seasons, test on the next, for every season, with leak-free features."""
     return winmodel.season_backtest(Feeds(spark, data_dir).matches)
 
 
@@ -541,6 +615,7 @@ def stream_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_run_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every batter's runs and balls current from the streaming ball feed."""
     f = Feeds(spark, data_dir)
     table, checkpoint = _stream_paths(spark, data_dir, "run_tally")
     _drain(live.start_run_tally(spark, f.path("deliveries"), f.aliases, table, checkpoint))
@@ -548,6 +623,7 @@ def live_run_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_innings_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a scoreboard of every innings current from the streaming ball feed."""
     f = Feeds(spark, data_dir)
     table, checkpoint = _stream_paths(spark, data_dir, "innings_scores")
     _drain(live.start_innings_scores(spark, f.path("deliveries"), f.aliases, table, checkpoint))
@@ -555,6 +631,7 @@ def live_innings_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep season standings current from the streaming match feed."""
     f = Feeds(spark, data_dir)
     table, checkpoint = _stream_paths(spark, data_dir, "points_table")
     _drain(live.start_points_table(spark, f.path("cricket_matches"), f.aliases, table, checkpoint))
