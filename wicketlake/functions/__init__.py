@@ -8,9 +8,11 @@ from wicketlake.functions.expressions import (
     lenient_int,
     iso_date,
     ratio,
+    percent_text,
     ratio_or,
     round_half_even,
     short_code,
+    thousands,
     utc_day,
 )
 
@@ -22,8 +24,10 @@ __all__ = [
     "lenient_int",
     "iso_date",
     "ratio",
+    "percent_text",
     "ratio_or",
     "round_half_even",
     "short_code",
+    "thousands",
     "utc_day",
 ]

@@ -76,3 +76,13 @@ def utc_day(ts: str | Column) -> Column:
     """Calendar day of a timestamp in UTC, whatever the session time zone."""
     days = F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int")
     return F.date_from_unix_date(days)
+
+
+def thousands(c: str | Column) -> Column:
+    """A whole number as text with thousands separators, e.g. 1,029,829."""
+    return F.format_number(_col(c).cast("double"), 0)
+
+
+def percent_text(c: str | Column, places: int = 1) -> Column:
+    """A percentage rounded half to even and written with a percent sign, e.g. 57.7%."""
+    return F.format_string(f"%.{places}f%%", round_half_even(c, places))

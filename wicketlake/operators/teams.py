@@ -60,14 +60,27 @@ def top_teams(stats: DataFrame, k: int = 10) -> DataFrame:
     return top.select("rank", *stats.columns)
 
 
-def team_seasons(matches: DataFrame) -> DataFrame:
-    """Played and won per team and season it played in."""
-    return (
+def team_seasons(matches: DataFrame, fill_gaps: bool = False) -> DataFrame:
+    """Played and won per team and season it played in.
+
+    With ``fill_gaps`` a team also gets 0/0 rows for the seasons it missed
+    between its first and last season (season 0, an unreadable date, is not
+    part of that range); the range is expanded per team from two numbers.
+    """
+    seasons = (
         team_matches(matches)
         .where(F.col("team").isNotNull())
         .groupBy("team", "season")
         .agg(F.count(F.lit(1)).alias("played"), F.count_if("won").alias("won"))
     )
+    if not fill_gaps:
+        return seasons
+    span = seasons.where(F.col("season") != 0).groupBy("team").agg(
+        F.min("season").alias("lo"), F.max("season").alias("hi")
+    )
+    every = span.select("team", F.explode(F.sequence("lo", "hi")).alias("season"))
+    filled = every.join(seasons, ["team", "season"], "left").fillna(0, ["played", "won"])
+    return filled.unionByName(seasons.where(F.col("season") == 0))
 
 
 def team_list(matches: DataFrame) -> DataFrame:
@@ -75,14 +88,17 @@ def team_list(matches: DataFrame) -> DataFrame:
     return t.where(F.col("team").isNotNull()).select("team").distinct()
 
 
-def head_to_head(matches: DataFrame) -> DataFrame:
+def head_to_head(matches: DataFrame, decided_only: bool = False) -> DataFrame:
     """Every ordered pair of different teams, zeros for pairs that never met.
 
     The pair grid is the distinct team list crossed with itself, so its size
     is bounded by the number of teams squared; match counts are aggregated
-    before they meet the grid.
+    before they meet the grid.  With ``decided_only`` records without a
+    winner are left out of the counts.
     """
     teams = team_list(matches)
+    if decided_only:
+        matches = matches.where(F.col("winner").isNotNull())
     grid = teams.crossJoin(teams.select(F.col("team").alias("opponent"))).where(
         F.col("team") != F.col("opponent")
     )

@@ -39,7 +39,10 @@ def _for_against(per_innings: DataFrame, keys: list[str], runs: str, balls: str)
     )
 
 
-def points_table(matches: DataFrame, deliveries: DataFrame, rules: str = "simple", by_season: bool = True) -> DataFrame:
+def points_table(
+    matches: DataFrame, deliveries: DataFrame | None, rules: str = "simple", by_season: bool = True,
+    season: int | None = None,
+) -> DataFrame:
     """Season points table (all seasons pooled when ``by_season`` is false).
 
     ``simple`` takes every cleaned record (a re-sent match counts once per
@@ -48,9 +51,21 @@ def points_table(matches: DataFrame, deliveries: DataFrame, rules: str = "simple
     season 0 out, gives a no-result one point, leaves super overs and
     no-result matches out of the run rate, counts legal balls only, and
     counts an all-out innings as 20 full overs.
+
+    ``season`` restricts the table to one season (``None`` or 0 mean all);
+    the filter reaches the scan of the match records.  Without
+    ``deliveries`` the net run rate is NULL.
     """
     _check_rules(rules)
     keys = ["season"] if by_season else []
+    if season:
+        matches = matches.where(F.col("season") == F.lit(int(season)))
+    no_balls = deliveries is None
+    if no_balls:
+        deliveries = matches.sparkSession.createDataFrame(
+            [], "match_id bigint, inning int, batting_team string, bowling_team string, total_runs int, "
+            "is_wicket int, extras_type string, is_super_over int"
+        )
     if rules == "official":
         matches = matches.where(F.col("season") != 0)
     t = team_matches(matches).where(F.col("team").isNotNull())
@@ -76,6 +91,8 @@ def points_table(matches: DataFrame, deliveries: DataFrame, rules: str = "simple
     table = base.join(rates, [*keys, "team"], "left")
     if rules == "simple":
         nrr = F.coalesce(ratio("rf", F.col("bf") / 6.0), F.lit(0.0)) - F.coalesce(ratio("ra", F.col("ba") / 6.0), F.lit(0.0))
+        if no_balls:
+            nrr = F.lit(None).cast("double")
         return table.select(
             *keys, "team", "played", "won", (F.col("played") - F.col("won")).alias("lost"),
             (2 * F.col("won")).alias("points"), round_half_even(nrr, 3).alias("nrr"),
@@ -269,8 +286,11 @@ def _innings_one_two(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def venue_scoring(current: DataFrame, deliveries: DataFrame, bands: DataFrame) -> DataFrame:
-    """Mean first-innings score and runs per over at each ground, with a band label."""
+def venue_scoring(current: DataFrame, deliveries: DataFrame, bands: DataFrame | None = None) -> DataFrame:
+    """Mean first-innings score and runs per over at each ground, with a band label.
+
+    Without ``bands`` the label is NULL.
+    """
     per_match = _innings_one_two(deliveries).join(
         current.select(F.col("id").alias("match_id"), "venue"), "match_id"
     )
@@ -286,6 +306,8 @@ def venue_scoring(current: DataFrame, deliveries: DataFrame, bands: DataFrame) -
         round_half_even("avg_first", 2).alias("avg_first_innings"),
         round_half_even(ratio("runs", F.col("legal") / 6.0), 2).alias("runs_per_over"),
     )
+    if bands is None:
+        return v.withColumn("band", F.lit(None).cast("string"))
     b = bands.select("band", "low_score", "high_score")
     inside = (F.col("avg_first_innings") >= F.col("low_score")) & (
         F.col("high_score").isNull() | (F.col("avg_first_innings") < F.col("high_score"))
