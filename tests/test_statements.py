@@ -4,9 +4,9 @@ import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
 from wicketlake.plans import jobs
-from wicketlake.plans.sql import oracle_queries
+from wicketlake.plans.sql import result_statements
 
-STATEMENTS = oracle_queries()
+STATEMENTS = result_statements()
 
 
 @pytest.fixture(scope="module")

@@ -164,7 +164,7 @@ def features_from_rates(
 def match_features(rows: DataFrame) -> DataFrame:
     """The ten features of every training row from rates over all rows.
 
-    The rates include the row's own result, as the source formulas do; use
+    The rates include the row's own result, as the simple dashboard rates do; use
     :func:`match_features_prior` for features that only look back.
     """
     return features_from_rates(

@@ -3,7 +3,7 @@
 Each figure is one grouped aggregate with conditional counts, so Spark does a
 partial aggregate in every task before the shuffle; a prolific player's balls
 are combined map-side and never gather in one task.  ``rules`` picks the
-source's formulas (``"simple"``) or cricket's scoring conventions
+long-standing dashboard formulas (``"simple"``) or cricket's scoring conventions
 (``"official"``).
 """
 

@@ -18,7 +18,7 @@ def _read(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
-def oracle_queries() -> dict[str, str]:
+def result_statements() -> dict[str, str]:
     """``{job name: full DuckDB statement}`` for every job with a statement."""
     prelude = _read(PRELUDE).rstrip()
     out = {}
