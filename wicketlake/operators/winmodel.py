@@ -32,7 +32,7 @@ from wicketlake.operators.features import (
     training_rows,
     venue_rate_lookup,
 )
-from wicketlake.sources.tables import latest_version, mark_complete, new_version_path
+from wicketlake.sources.tables import latest_version, mark_complete, new_version_path, shared_root
 
 # The ten inputs in the order the model learns them, and their display names.
 MODEL_INPUTS = [f"{c}_code" for c in CODED_COLUMNS] + FEATURE_COLUMNS
@@ -187,6 +187,7 @@ def season_backtest(matches: DataFrame, parallelism: int = 8, **params) -> DataF
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
+        shared_root(data.sparkSession)
         return out.checkpoint()
     finally:
         data.unpersist()
