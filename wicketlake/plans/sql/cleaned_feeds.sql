@@ -2,7 +2,7 @@ WITH
 al AS (
   SELECT old_name, min(new_name) AS new_name FROM team_aliases WHERE old_name IS NOT NULL GROUP BY old_name
 ),
-rm AS (SELECT DISTINCT * FROM cricket_matches),
+rm AS (SELECT DISTINCT * REPLACE (CAST(ingested_at AS TIMESTAMP) AS ingested_at) FROM cricket_matches),
 rm2 AS (
   SELECT *,
     CASE WHEN regexp_full_match("date", '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -33,7 +33,7 @@ m AS (
   LEFT JOIN al a3 ON rm2.toss_winner = a3.old_name
   LEFT JOIN al a4 ON rm2.winner = a4.old_name
 ),
-rd AS (SELECT DISTINCT * FROM deliveries),
+rd AS (SELECT DISTINCT * REPLACE (CAST(ingested_at AS TIMESTAMP) AS ingested_at) FROM deliveries),
 d AS (
   SELECT
     "over", ball, batsman, non_striker, bowler, is_super_over, wide_runs, bye_runs, legbye_runs,
