@@ -32,11 +32,15 @@ def committed(spark: SparkSession, root: str) -> DataFrame | None:
     return df.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
-def latest_by_key(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
-    """Each key's row from the greatest batch that wrote it."""
+def latest_by_key(
+    spark: SparkSession, root: str, keys: list[str], schema: str, before_batch: int | None = None
+) -> DataFrame:
+    """Each key's row from the greatest batch that wrote it (before ``before_batch`` if given)."""
     rows = committed(spark, root)
     if rows is None:
         return spark.createDataFrame([], schema)
+    if before_batch is not None:
+        rows = rows.where(F.col("batch_id") < F.lit(int(before_batch)))
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -51,13 +51,18 @@ def drop_repeats(raw: DataFrame, key: str) -> DataFrame:
     collide only with probability about 2**-128 within one key.  No watermark
     is set, so a repeat is caught however late it lands.
     """
-    parts = []
-    for c in raw.columns:
-        parts += [F.col(c), F.col(c).isNull()]
-    tagged = raw.withColumns({"__h1": F.xxhash64(*parts), "__h2": F.xxhash64(F.lit("second"), *parts)})
+    tagged = raw.withColumns({"__h1": row_hash(raw.columns), "__h2": row_hash(raw.columns, salt="second")})
     return tagged.dropDuplicates([key, "__h1", "__h2"]).drop("__h1", "__h2")
 
 
+def row_hash(columns: list[str], salt: str | None = None) -> F.Column:
+    """A 64-bit hash of the values and NULL flags of ``columns``."""
+    parts = [F.lit(salt)] if salt else []
+    for c in columns:
+        parts += [F.col(c), F.col(c).isNull()]
+    return F.xxhash64(*parts)
+
+
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -180,7 +185,7 @@ def start_points_table(
     raw = read_feed_stream(spark, source, RAW_MATCHES, max_files_per_trigger)
     records = clean_matches(drop_repeats(raw, "id"), aliases, dedup=False)
     rec = F.struct(*[F.col(c) for c in CLEAN_MATCH_COLUMNS])
-    h = F.xxhash64(*[F.col(c) for c in CLEAN_MATCH_COLUMNS])
+    h = row_hash(CLEAN_MATCH_COLUMNS)
     latest = records.groupBy("id").agg(
         F.max(F.struct(F.col("ingested_at").alias("t"), h.alias("h"), rec.alias("r"))).alias("hi"),
         F.max(F.struct(F.col("ingested_at").alias("t"), F.bitwise_not(h).alias("h"), rec.alias("r"))).alias("lo"),
@@ -201,7 +206,7 @@ def start_points_table(
         changed_ids = batch.select("id")
         seasons = batch.select("season")
         if before is not None:
-            old = changelog.latest_by_key(spark, records_log, ["id"], "id bigint")
+            old = changelog.latest_by_key(spark, records_log, ["id"], "id bigint", before_batch=batch_id)
             seasons = seasons.unionByName(old.join(changed_ids, "id", "left_semi").select("season"))
         seasons = seasons.distinct()
         changelog.append_batch(batch, records_log, batch_id)
