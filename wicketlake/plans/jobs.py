@@ -594,8 +594,13 @@ def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
+# Bumped whenever a stream's stateful logic changes, since a checkpoint only
+# resumes the plan that wrote it.
+STREAM_LAYOUT = "2"
+
+
 def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    root = workspace(spark, data_dir, "streams", name)
+    root = workspace(spark, data_dir, "streams", f"{name}-v{STREAM_LAYOUT}")
     return f"{root}/table", f"{root}/checkpoint"
 
 
