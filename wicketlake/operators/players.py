@@ -356,19 +356,14 @@ def team_leaders(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
 def distinct_batters_approx(matches: DataFrame, deliveries: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct batters per season.
 
-    Balls shrink to one small name set per match (a match has a bounded
-    number of batters), the sets meet the match seasons on ``match_id``, and a
+    Balls shrink to distinct (match, batter) pairs with a map-side partial
+    aggregate, the pairs meet the match seasons on ``match_id``, and a
     HyperLogLog++ sketch per season is merged from per-task partial sketches,
-    so no exact distinct over the ball table is ever shuffled.
+    so no exact distinct count per season is ever gathered in one task.
     """
-    per_match = (
-        deliveries.where(F.col("batsman").isNotNull())
-        .groupBy("match_id")
-        .agg(F.collect_set("batsman").alias("batters"))
-    )
+    pairs = deliveries.where(F.col("batsman").isNotNull()).groupBy("match_id", "batsman").agg()
     return (
-        ball_seasons(matches, per_match)
-        .select("season", F.explode("batters").alias("batsman"))
+        ball_seasons(matches, pairs)
         .groupBy("season")
         .agg(F.approx_count_distinct("batsman", rsd).cast("double").alias("approx_batters"))
     )

@@ -63,19 +63,25 @@ def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_match_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert all landed records into the current matches table.
+    """Upsert newly landed records into the current matches table.
 
-    The current table and the quarantine of conflicting ids are written as
-    new versions; merging the same records again gives the same rows.
+    The state is the current table plus the quarantine of conflicting ids.
+    Only records that landed at or after the newest landing already merged
+    are read as the new batch (the time filter reaches the scan); re-reading
+    a record merged before changes nothing.  Both tables are written as new
+    versions.
     """
     f = Feeds(spark, data_dir)
     root = workspace(spark, data_dir, "tables")
     try:
         state_current = read_snapshot(spark, f"{root}/current_matches")
         state_quarantine = read_snapshot(spark, f"{root}/quarantined_matches")
-        current, quarantine = cleaning.merge_match_updates(state_current, state_quarantine, f.matches)
     except FileNotFoundError:
         current, quarantine = cleaning.resolve_latest(f.matches)
+    else:
+        merged_up_to = state_current.unionByName(state_quarantine).agg(F.max("ingested_at")).first()[0]
+        batch = f.matches if merged_up_to is None else f.matches.where(F.col("ingested_at") >= F.lit(merged_up_to))
+        current, quarantine = cleaning.merge_match_updates(state_current, state_quarantine, batch)
     write_snapshot(quarantine, f"{root}/quarantined_matches")
     write_snapshot(current, f"{root}/current_matches")
     return read_snapshot(spark, f"{root}/current_matches")
