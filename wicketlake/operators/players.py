@@ -361,7 +361,7 @@ def distinct_batters_approx(matches: DataFrame, deliveries: DataFrame, rsd: floa
     HyperLogLog++ sketch per season is merged from per-task partial sketches,
     so no exact distinct count per season is ever gathered in one task.
     """
-    pairs = deliveries.where(F.col("batsman").isNotNull()).groupBy("match_id", "batsman").agg()
+    pairs = deliveries.where(F.col("batsman").isNotNull()).select("match_id", "batsman").distinct()
     return (
         ball_seasons(matches, pairs)
         .groupBy("season")
