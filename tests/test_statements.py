@@ -28,3 +28,43 @@ def test_job_matches_statement_at_scale(spark, medium_dir, name):
     got = spark_rows(df)
     want = duck_rows(duck(medium_dir), STATEMENTS[name], df.columns)
     assert got == want, diff(got, want)
+
+
+SAME_TEAM_JOBS = ["team_stats", "points_table", "points_table_official", "standings", "toss_impact", "home_record",
+                  "streaks", "team_seasons", "head_to_head", "live_points_table", "all_time_points"]
+
+
+@pytest.fixture(scope="module")
+def same_team_dir(odd_dir):
+    """The odd tables plus made-up records that name one team on both sides."""
+    import datetime
+    import os
+    import shutil
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = tempfile.mkdtemp(prefix="wicketlake-same-team-")
+    for name in os.listdir(odd_dir):
+        if name.endswith(".parquet") and name != "cricket_matches.parquet":
+            shutil.copy(os.path.join(odd_dir, name), folder)
+    matches = pq.read_table(os.path.join(odd_dir, "cricket_matches.parquet"))
+    first = matches.slice(0, 1).to_pylist()[0]
+    extra = []
+    for i, winner in enumerate([first["team1"], None]):
+        row = dict(first)
+        row.update(id=9_000_000_000 + i, team2=first["team1"], toss_winner=first["team1"], winner=winner,
+                   date="2015-04-1" + str(i), ingested_at=datetime.datetime(2015, 5, 1, tzinfo=datetime.timezone.utc))
+        extra.append(row)
+    table = pa.concat_tables([matches, pa.Table.from_pylist(extra, schema=matches.schema)])
+    pq.write_table(table, os.path.join(folder, "cricket_matches.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("name", SAME_TEAM_JOBS)
+def test_records_naming_one_team_twice(spark, same_team_dir, name):
+    df = getattr(jobs, name)(spark, same_team_dir)
+    got = spark_rows(df)
+    want = duck_rows(duck(same_team_dir), STATEMENTS[name], df.columns)
+    assert got == want, diff(got, want)

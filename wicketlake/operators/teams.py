@@ -14,20 +14,28 @@ from pyspark.sql import functions as F
 from wicketlake.functions import first_in_order, ratio, round_half_even
 
 
-def sides(matches: DataFrame) -> DataFrame:
-    """Two rows per record, ``team`` and ``opponent`` swapped, with all columns."""
+def sides(matches: DataFrame, per_record: bool = False) -> DataFrame:
+    """Two rows per record, ``team`` and ``opponent`` swapped, with all columns.
+
+    With ``per_record`` a record naming one team twice gives a single row, so
+    counts of "records where the team is team1 or team2" count it once.
+    """
     one = F.struct(F.col("team1").alias("team"), F.col("team2").alias("opponent"))
     two = F.struct(F.col("team2").alias("team"), F.col("team1").alias("opponent"))
-    return matches.select("*", F.inline(F.array(one, two)))
+    both = F.array(one, two)
+    return matches.select("*", F.inline(F.array_distinct(both) if per_record else both))
 
 
 def _is(c: str, other: str) -> F.Column:
     return F.coalesce(F.col(c) == F.col(other), F.lit(False))
 
 
-def team_matches(matches: DataFrame) -> DataFrame:
-    """One row per record and side with won, won_toss and no_result flags."""
-    return sides(matches).select(
+def team_matches(matches: DataFrame, per_record: bool = False) -> DataFrame:
+    """One row per record and side with won, won_toss and no_result flags.
+
+    ``per_record`` is as in :func:`sides`.
+    """
+    return sides(matches, per_record).select(
         "id", "team", "opponent", "season", "date", "venue",
         _is("winner", "team").alias("won"),
         _is("toss_winner", "team").alias("won_toss"),
@@ -37,7 +45,7 @@ def team_matches(matches: DataFrame) -> DataFrame:
 
 def team_stats(matches: DataFrame) -> DataFrame:
     """Played, wins, losses (a no-result is a loss), win % and toss record."""
-    t = team_matches(matches).where(F.col("team").isNotNull())
+    t = team_matches(matches, per_record=True).where(F.col("team").isNotNull())
     stats = t.groupBy("team").agg(
         F.count(F.lit(1)).alias("matches_played"),
         F.count_if("won").alias("wins"),
@@ -117,7 +125,7 @@ def head_to_head(matches: DataFrame, decided_only: bool = False) -> DataFrame:
 
 def toss_impact(current: DataFrame) -> DataFrame:
     """How each team's toss results line up with its match results."""
-    s = sides(current).where(F.col("team").isNotNull())
+    s = sides(current, per_record=True).where(F.col("team").isNotNull())
     counts = s.groupBy("team").agg(
         F.count(F.lit(1)).alias("played"),
         F.count_if(_is("toss_winner", "team") & _is("winner", "team")).alias("toss_and_match"),
@@ -181,7 +189,7 @@ def streaks(current: DataFrame) -> DataFrame:
     decided = current.where(
         F.col("date").isNotNull() & ((F.col("winner") == F.col("team1")) | (F.col("winner") == F.col("team2")))
     )
-    games = sides(decided).where(F.col("team").isNotNull()).select(
+    games = sides(decided, per_record=True).where(F.col("team").isNotNull()).select(
         "team", "date", "id", (F.col("winner") == F.col("team")).cast("int").alias("kind")
     )
     games = _islands(games, ["team", "date"], ["id"], "kind")
@@ -223,7 +231,7 @@ def streaks(current: DataFrame) -> DataFrame:
 
 def home_record(current: DataFrame) -> DataFrame:
     """Win % at home and away; home is the ground a team played at most."""
-    s = sides(current).where(F.col("team").isNotNull()).select(
+    s = sides(current, per_record=True).where(F.col("team").isNotNull()).select(
         "team", "venue", _is("winner", "team").alias("won")
     )
     home = (

@@ -68,7 +68,7 @@ def points_table(
         )
     if rules == "official":
         matches = matches.where(F.col("season") != 0)
-    t = team_matches(matches).where(F.col("team").isNotNull())
+    t = team_matches(matches, per_record=True).where(F.col("team").isNotNull())
     base = t.groupBy(*keys, "team").agg(
         F.count(F.lit(1)).alias("played"), F.count_if("won").alias("won"), F.count_if("no_result").alias("no_result")
     )
@@ -113,7 +113,7 @@ def _season_rank(points: DataFrame) -> F.Column:
 def standings(points: DataFrame, matches: DataFrame, top: int = 10, qualify: int = 4) -> DataFrame:
     """Every season's table ranked, with no-results and a qualified flag."""
     ranked = points.withColumn("rank", _season_rank(points)).where(F.col("rank") <= top)
-    nr = team_matches(matches).groupBy("season", "team").agg(F.count_if("no_result").alias("no_results"))
+    nr = team_matches(matches, per_record=True).groupBy("season", "team").agg(F.count_if("no_result").alias("no_results"))
     return ranked.join(nr, ["season", "team"], "left").select(
         "season", "rank", "team", "played", "won", "lost",
         F.coalesce(F.col("no_results"), F.lit(0)).cast("long").alias("no_results"),

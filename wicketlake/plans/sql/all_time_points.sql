@@ -6,7 +6,7 @@ fa AS (
     UNION ALL SELECT bowling_team, 0, 0, runs, balls FROM recb
   ) WHERE team IS NOT NULL GROUP BY team
 ),
-base AS (SELECT team, CAST(count(*) AS BIGINT) AS played, CAST(count(*) FILTER (WHERE won) AS BIGINT) AS won FROM tm WHERE team IS NOT NULL GROUP BY team)
+base AS (SELECT team, CAST(count(*) AS BIGINT) AS played, CAST(count(*) FILTER (WHERE won) AS BIGINT) AS won FROM tmr WHERE team IS NOT NULL GROUP BY team)
 SELECT base.team, played, won, played - won AS lost, 2 * won AS points,
   (round_even((coalesce(CAST(rf AS DOUBLE) / NULLIF(bf / 6.0, 0), 0.0) - coalesce(CAST(ra AS DOUBLE) / NULLIF(ba / 6.0, 0), 0.0)) * 1000.0, 0) / 1000.0 + 0.0) AS nrr
 FROM base LEFT JOIN fa USING (team)

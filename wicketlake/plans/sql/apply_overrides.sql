@@ -3,7 +3,7 @@
     CAST(count(*) FILTER (WHERE won) AS BIGINT) AS wins,
     CAST(count(*) FILTER (WHERE won_toss) AS BIGINT) AS toss_wins,
     CAST(count(*) FILTER (WHERE won_toss AND won) AS BIGINT) AS toss_and_match_wins
-  FROM tm WHERE team IS NOT NULL GROUP BY team
+  FROM tmr WHERE team IS NOT NULL GROUP BY team
 ),
 tstats AS (
   SELECT team, matches_played, wins, matches_played - wins AS losses,

@@ -76,4 +76,14 @@ tm AS (
          coalesce(winner = team2, false), coalesce(toss_winner = team2, false), winner IS NULL
   FROM m
 ),
+tmr AS (
+  SELECT id, team1 AS team, team2 AS opponent, season, "date", venue,
+         coalesce(winner = team1, false) AS won, coalesce(toss_winner = team1, false) AS won_toss,
+         winner IS NULL AS no_result
+  FROM m
+  UNION ALL
+  SELECT id, team2, team1, season, "date", venue,
+         coalesce(winner = team2, false), coalesce(toss_winner = team2, false), winner IS NULL
+  FROM m WHERE team2 IS DISTINCT FROM team1
+),
 msn AS (SELECT id, max("date") AS match_date, max(season) AS season FROM m GROUP BY id)

@@ -1,6 +1,6 @@
 , s AS (
   SELECT team1 AS team, venue, coalesce(winner = team1, false) AS won FROM cur
-  UNION ALL SELECT team2, venue, coalesce(winner = team2, false) FROM cur
+  UNION ALL SELECT team2, venue, coalesce(winner = team2, false) FROM cur WHERE team2 IS DISTINCT FROM team1
 ),
 h AS (SELECT team, venue AS home_venue FROM s WHERE team IS NOT NULL GROUP BY team, venue
       QUALIFY row_number() OVER (PARTITION BY team ORDER BY count(*) DESC, venue) = 1),

@@ -12,7 +12,7 @@ fa AS (
 ),
 base AS (
   SELECT season, team, CAST(count(*) AS BIGINT) AS played, CAST(count(*) FILTER (WHERE won) AS BIGINT) AS won
-  FROM tm WHERE team IS NOT NULL GROUP BY season, team
+  FROM tmr WHERE team IS NOT NULL GROUP BY season, team
 ),
 pts AS (
   SELECT base.season, base.team, played, won, played - won AS lost, 2 * won AS points,

@@ -1,5 +1,5 @@
 , rec AS (SELECT * FROM cur WHERE season <> 0),
-s AS (SELECT season, team1 AS team, winner FROM rec UNION ALL SELECT season, team2, winner FROM rec),
+s AS (SELECT season, team1 AS team, winner FROM rec UNION ALL SELECT season, team2, winner FROM rec WHERE team2 IS DISTINCT FROM team1),
 base AS (
   SELECT season, team, CAST(count(*) AS BIGINT) AS played,
     CAST(count(*) FILTER (WHERE winner = team) AS BIGINT) AS won,

@@ -3,7 +3,7 @@
   WHERE "date" IS NOT NULL AND (winner = team1 OR winner = team2)
   UNION ALL
   SELECT team2, "date", id, winner = team2 FROM cur
-  WHERE "date" IS NOT NULL AND (winner = team1 OR winner = team2)
+  WHERE "date" IS NOT NULL AND (winner = team1 OR winner = team2) AND team2 IS DISTINCT FROM team1
 ),
 isl AS (
   SELECT team, win,

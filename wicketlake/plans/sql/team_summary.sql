@@ -1,6 +1,6 @@
 , ts AS (
   SELECT team, CAST(count(*) AS BIGINT) AS played, CAST(count(*) FILTER (WHERE won) AS BIGINT) AS won
-  FROM tm WHERE team IS NOT NULL GROUP BY team
+  FROM tmr WHERE team IS NOT NULL GROUP BY team
 ),
 who AS (SELECT team FROM ts ORDER BY played DESC, team LIMIT 1),
 champ AS (

@@ -1,6 +1,6 @@
 , s AS (
   SELECT team1 AS team, team2 AS opponent, toss_winner, winner FROM cur
-  UNION ALL SELECT team2, team1, toss_winner, winner FROM cur
+  UNION ALL SELECT team2, team1, toss_winner, winner FROM cur WHERE team2 IS DISTINCT FROM team1
 ),
 c AS (
   SELECT team, CAST(count(*) AS BIGINT) AS played,

@@ -162,7 +162,7 @@ _MATCH_SCHEMA = ", ".join(
 
 def season_points(current: DataFrame) -> DataFrame:
     """Played, won, no-results and points (2 a win, 1 a no-result) per season and team."""
-    t = team_matches(current.where(F.col("season") != 0)).where(F.col("team").isNotNull())
+    t = team_matches(current.where(F.col("season") != 0), per_record=True).where(F.col("team").isNotNull())
     agg = t.groupBy("season", "team").agg(
         F.count(F.lit(1)).alias("played"), F.count_if("won").alias("won"), F.count_if("no_result").alias("no_result")
     )
