@@ -68,3 +68,14 @@ def test_records_naming_one_team_twice(spark, same_team_dir, name):
     got = spark_rows(df)
     want = duck_rows(duck(same_team_dir), STATEMENTS[name], df.columns)
     assert got == want, diff(got, want)
+
+
+def test_late_balls_do_not_depend_on_session_time_zone(spark, odd_dir, odd_con):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = jobs.late_arrivals(spark, odd_dir)
+        got = spark_rows(df)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == duck_rows(odd_con, STATEMENTS["late_arrivals"], df.columns)

@@ -558,10 +558,18 @@ def _model_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def train_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the winner model, save it with its rates, codes and holdout metrics."""
-    wm, metrics = winmodel.train_win_model(Feeds(spark, data_dir).matches)
-    path = wm.save(spark, _model_root(spark, data_dir), extras={"metrics": metrics})
-    return spark.read.parquet(f"{path}/metrics")
+    """Train the winner model, save it with its rates, codes and holdout metrics.
+
+    Training is seeded and keyed by a fingerprint of its input files, so when
+    a complete model for the same inputs is already saved its metrics are
+    returned instead of fitting the same 300 trees again.
+    """
+    root = _model_root(spark, data_dir)
+    done = latest_version(spark, root)
+    if done is None:
+        wm, metrics = winmodel.train_win_model(Feeds(spark, data_dir).matches)
+        done = wm.save(spark, root, extras={"metrics": metrics})
+    return spark.read.parquet(f"{done}/metrics")
 
 
 def saved_win_model(spark: SparkSession, data_dir: str) -> winmodel.WinModel:
