@@ -178,8 +178,9 @@ def season_backtest(matches: DataFrame, parallelism: int = 8, **params) -> DataF
         )
 
     try:
+        # Later seasons have the most history and the longest fits; start them first.
         with ThreadPoolExecutor(max(1, parallelism)) as pool:
-            frames = list(pool.map(one, seasons[1:]))
+            frames = list(pool.map(one, seasons[1:][::-1]))
         if not frames:
             return data.sparkSession.createDataFrame(
                 [], "season int, train_rows bigint, test_rows bigint, accuracy double, majority_rate double"
