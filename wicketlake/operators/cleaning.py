@@ -105,9 +105,9 @@ def resolve_latest(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     task.
     """
     cols = records.columns
-    latest = records.groupBy("id").agg(F.max("ingested_at").alias("__latest"))
+    latest = records.groupBy(F.col("id").alias("__id")).agg(F.max("ingested_at").alias("__latest"))
     newest = records.join(
-        latest, (records["id"] == latest["id"]) & (records["ingested_at"] == latest["__latest"]), "left_semi"
+        latest, (F.col("id") == F.col("__id")) & (F.col("ingested_at") == F.col("__latest")), "left_semi"
     ).dropDuplicates()
     counts = newest.groupBy("id").agg(F.count(F.lit(1)).alias("__n"))
     tagged = newest.join(counts, "id")
