@@ -26,8 +26,8 @@ def split_with_repeats(table: pa.Table) -> list[pa.Table]:
     return [first, second, pa.concat_tables([third, first.slice(0, min(50, a))])]
 
 
-def run(start, spark, landing, aliases, out, ckpt):
-    q = start(spark, landing, aliases, out, ckpt, trigger={"availableNow": True}, max_files_per_trigger=1)
+def run(start, spark, landing, aliases, out, ckpt, **options):
+    q = start(spark, landing, aliases, out, ckpt, trigger={"availableNow": True}, max_files_per_trigger=1, **options)
     q.awaitTermination()
     assert q.exception() is None
 
@@ -41,21 +41,24 @@ def odd(spark, odd_dir):
     return Feeds(spark, odd_dir)
 
 
-@pytest.mark.parametrize("kind", ["ingest", "tally", "innings"])
+@pytest.mark.parametrize("kind", ["ingest", "tally", "innings", "tally_compacted"])
 def test_ball_streams_survive_restart(spark, odd, odd_dir, scratch, kind):
     parts = split_with_repeats(pq.read_table(os.path.join(odd_dir, "deliveries.parquet")))
     landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
-    start = {"ingest": live.start_delivery_ingest, "tally": live.start_run_tally, "innings": live.start_innings_scores}[kind]
+    start = {"ingest": live.start_delivery_ingest, "tally": live.start_run_tally, "innings": live.start_innings_scores,
+             "tally_compacted": live.start_run_tally}[kind]
+    # Compacting after every second batch puts a base in the middle of the log.
+    options = {"compact_every": 2} if kind == "tally_compacted" else {}
     land(parts[0], landing, "part-0")
-    run(start, spark, landing, odd.aliases, out, ckpt)
+    run(start, spark, landing, odd.aliases, out, ckpt, **options)
     land(parts[1], landing, "part-1")
     land(parts[2], landing, "part-2")
-    run(start, spark, landing, odd.aliases, out, ckpt)
+    run(start, spark, landing, odd.aliases, out, ckpt, **options)
     batch = odd.deliveries
     if kind == "ingest":
         got, want = live.read_ingested(spark, out), batch
         cols = batch.columns
-    elif kind == "tally":
+    elif kind.startswith("tally"):
         got = live.run_tally(spark, out)
         want = batch.where(F.col("batsman").isNotNull()).groupBy(F.col("batsman").alias("player")).agg(
             F.sum("batsman_runs").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls"))
@@ -78,10 +81,10 @@ def test_points_stream_replaces_provisional_records(spark, odd, odd_dir, scratch
     parts = split_with_repeats(table.take(order))
     landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
     land(parts[0], landing, "part-0")
-    run(live.start_points_table, spark, landing, odd.aliases, out, ckpt)
+    run(live.start_points_table, spark, landing, odd.aliases, out, ckpt, compact_every=2)
     land(parts[1], landing, "part-1")
     land(parts[2], landing, "part-2")
-    run(live.start_points_table, spark, landing, odd.aliases, out, ckpt)
+    run(live.start_points_table, spark, landing, odd.aliases, out, ckpt, compact_every=2)
     current, _ = cleaning.resolve_latest(odd.matches)
     cols = ["season", "team", "played", "won", "no_result", "points"]
     assert rows(live.points_table(spark, out), cols) == rows(live.season_points(current), cols)

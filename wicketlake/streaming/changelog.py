@@ -1,55 +1,111 @@
 """An idempotent change log for ``foreachBatch`` sinks.
 
-Each micro-batch appends its changed rows tagged with the batch id and a
-fresh attempt id.  If a batch is replayed after a failure, its rows land
-again under a new attempt; readers keep one attempt per batch (the least
-committed one), so a replay never double counts.  The current value of a key
-is its row from the greatest batch.  Nothing is ever deleted or overwritten.
+Each micro-batch appends its changed rows under ``<root>/log``, tagged with
+the batch id and a fresh attempt id.  If a batch is replayed after a failure,
+its rows land again under a new attempt; readers keep one attempt per batch
+(the least committed one), so a replay never double counts.  The current
+value of a key is its row from the greatest batch.
+
+So that readers do not reduce an ever longer log, :func:`compact` writes the
+current rows, with the batch each came from, as a base version under
+``<root>/base`` named after the last batch it covers; readers start from the
+newest base and apply only later batches.  Nothing is ever deleted or
+overwritten: the log stays complete, and a base is only a shortcut.
 """
 
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketlake.sources.tables import exists
+from wicketlake.sources.tables import _fs, exists, mark_complete
 
 
 def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Append one micro-batch's rows under ``root``."""
     tagged = df.withColumns({"batch_id": F.lit(int(batch_id)).cast("long"), "attempt": F.lit(uuid.uuid4().hex)})
-    tagged.write.mode("append").partitionBy("batch_id").parquet(root)
+    tagged.write.mode("append").partitionBy("batch_id").parquet(f"{root}/log")
 
 
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
-    """All rows of one attempt per batch; None before the first batch lands."""
-    if not exists(spark, root):
+    """All log rows of one attempt per batch; None before the first batch lands."""
+    if not exists(spark, f"{root}/log"):
         return None
-    df = spark.read.parquet(root)
+    df = spark.read.parquet(f"{root}/log")
     first = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return df.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
+def _newest_base(spark: SparkSession, root: str) -> tuple[str, int] | None:
+    fs, p = _fs(spark, f"{root}/base")
+    if not fs.exists(p):
+        return None
+    names = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("b") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            names.append(name)
+    if not names:
+        return None
+    name = max(names)
+    return f"{root}/base/{name}", int(name[1:13])
+
+
+def _rows(spark: SparkSession, root: str, before_batch: int | None) -> DataFrame | None:
+    """Rows with their batch id: the newest usable base plus the later log batches."""
+    log = committed(spark, root)
+    if log is None:
+        return None
+    if before_batch is not None:
+        log = log.where(F.col("batch_id") < F.lit(int(before_batch)))
+    base = _newest_base(spark, root)
+    if base is None or (before_batch is not None and base[1] >= before_batch):
+        return log
+    path, upto = base
+    return spark.read.parquet(f"{path}/rows").unionByName(log.where(F.col("batch_id") > F.lit(upto)))
+
+
+def _latest_by_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def _latest_by_group(rows: DataFrame, group: list[str]) -> DataFrame:
+    newest = rows.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, [*group, "batch_id"], "left_semi")
+
+
 def latest_by_key(
     spark: SparkSession, root: str, keys: list[str], schema: str, before_batch: int | None = None
 ) -> DataFrame:
     """Each key's row from the greatest batch that wrote it (before ``before_batch`` if given)."""
-    rows = committed(spark, root)
+    rows = _rows(spark, root, before_batch)
     if rows is None:
         return spark.createDataFrame([], schema)
-    if before_batch is not None:
-        rows = rows.where(F.col("batch_id") < F.lit(int(before_batch)))
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return _latest_by_key(rows, keys).drop("batch_id")
 
 
 def latest_by_group(spark: SparkSession, root: str, group: list[str], schema: str) -> DataFrame:
     """Rows of each group as written by the greatest batch that wrote that group."""
-    rows = committed(spark, root)
+    rows = _rows(spark, root, None)
     if rows is None:
         return spark.createDataFrame([], schema)
-    newest = rows.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, [*group, "batch_id"], "left_semi").drop("batch_id")
+    return _latest_by_group(rows, group).drop("batch_id")
+
+
+def compact(spark: SparkSession, root: str, keys: list[str] | None = None, group: list[str] | None = None) -> None:
+    """Write the current rows (by ``keys`` or whole ``group``) as a new base version."""
+    log = committed(spark, root)
+    if log is None:
+        return
+    upto = log.agg(F.max("batch_id")).first()[0]
+    rows = _rows(spark, root, upto + 1)
+    current = _latest_by_key(rows, keys) if keys else _latest_by_group(rows, group or [])
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    path = f"{root}/base/b{int(upto):012d}-{stamp}-{uuid.uuid4().hex[:8]}"
+    current.write.mode("errorifexists").parquet(f"{path}/rows")
+    mark_complete(spark, path)

@@ -100,9 +100,16 @@ INNINGS_SCHEMA = (
 )
 
 
-def _start_aggregate(agg: DataFrame, table: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+COMPACT_EVERY = 10
+
+
+def _start_aggregate(
+    agg: DataFrame, table: str, checkpoint: str, trigger: dict | None, keys: list[str], compact_every: int
+) -> StreamingQuery:
     def sink(batch: DataFrame, batch_id: int) -> None:
         changelog.append_batch(batch, table, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            changelog.compact(batch.sparkSession, table, keys=keys)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint, trigger)
@@ -110,7 +117,7 @@ def _start_aggregate(agg: DataFrame, table: str, checkpoint: str, trigger: dict
 
 def start_run_tally(
     spark: SparkSession, source: str, aliases: DataFrame, table: str, checkpoint: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep every batter's runs and balls current; each batch writes changed batters."""
     raw = read_feed_stream(spark, source, RAW_DELIVERIES, max_files_per_trigger)
@@ -118,7 +125,7 @@ def start_run_tally(
     tally = balls.where(F.col("batsman").isNotNull()).groupBy(F.col("batsman").alias("player")).agg(
         F.sum("batsman_runs").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls")
     )
-    return _start_aggregate(tally, table, checkpoint, trigger)
+    return _start_aggregate(tally, table, checkpoint, trigger, ["player"], compact_every)
 
 
 def run_tally(spark: SparkSession, table: str) -> DataFrame:
@@ -127,7 +134,7 @@ def run_tally(spark: SparkSession, table: str) -> DataFrame:
 
 def start_innings_scores(
     spark: SparkSession, source: str, aliases: DataFrame, table: str, checkpoint: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Live scoreboard of every innings; each batch writes the innings it changed."""
     raw = read_feed_stream(spark, source, RAW_DELIVERIES, max_files_per_trigger)
@@ -139,7 +146,7 @@ def start_innings_scores(
         F.count_if(not_extra("wides", "noballs")).alias("legal_balls"),
         F.max("ingested_at").alias("last_ball_at"),
     )
-    return _start_aggregate(board, table, checkpoint, trigger)
+    return _start_aggregate(board, table, checkpoint, trigger, ["match_id", "inning"], compact_every)
 
 
 def innings_scores(spark: SparkSession, table: str) -> DataFrame:
@@ -171,7 +178,7 @@ def season_points(current: DataFrame) -> DataFrame:
 
 def start_points_table(
     spark: SparkSession, source: str, aliases: DataFrame, table: str, checkpoint: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep season standings current as match records stream in.
 
@@ -215,6 +222,9 @@ def start_points_table(
         # older standings stop being the newest for that season.
         points = season_points(touched).join(seasons, "season", "right")
         changelog.append_batch(points.select("season", "team", "played", "won", "no_result", "points"), points_log, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            changelog.compact(spark, records_log, keys=["id"])
+            changelog.compact(spark, points_log, group=["season"])
         batch.unpersist()
 
     writer = state.writeStream.outputMode("update").foreachBatch(sink)
