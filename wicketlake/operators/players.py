@@ -354,16 +354,17 @@ def team_leaders(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def distinct_batters_approx(matches: DataFrame, deliveries: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct batters per season.
+    """Estimated distinct batters per season with balls (0 when none has a name).
 
     Balls shrink to distinct (match, batter) pairs with a map-side partial
     aggregate, the pairs meet the match seasons on ``match_id``, and a
     HyperLogLog++ sketch per season is merged from per-task partial sketches,
     so no exact distinct count per season is ever gathered in one task.
     """
-    pairs = deliveries.where(F.col("batsman").isNotNull()).select("match_id", "batsman").distinct()
+    pairs = deliveries.select("match_id", "batsman").distinct()
+    named = F.when(F.col("batsman").isNotNull(), F.col("batsman"))
     return (
         ball_seasons(matches, pairs)
         .groupBy("season")
-        .agg(F.approx_count_distinct("batsman", rsd).cast("double").alias("approx_batters"))
+        .agg(F.approx_count_distinct(named, rsd).cast("double").alias("approx_batters"))
     )
