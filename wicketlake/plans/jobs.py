@@ -315,6 +315,16 @@ def team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.team_seasons(Feeds(spark, data_dir).matches)
 
 
+def team_seasons_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played and won per team and season, with 0/0 rows for seasons a team missed between its first and last."""
+    return teams.team_seasons(Feeds(spark, data_dir).matches, fill_gaps=True)
+
+
+def head_to_head_decided(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's record against every other team over decided matches only."""
+    return teams.head_to_head(Feeds(spark, data_dir).matches, decided_only=True)
+
+
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's record against every other team, zeros for pairs that never met."""
     return teams.head_to_head(Feeds(spark, data_dir).matches)
