@@ -54,3 +54,16 @@ def test_csv_and_parquet_read_alike(spark, odd_dir, scratch):
     assert spark_rows(csv.drop("ingested_at")) == spark_rows(blank_as_null.drop("ingested_at"))
     with pytest.raises(MissingColumnError):
         read_raw(spark, f"{odd_dir}/team_codes.parquet", RAW_MATCHES)
+
+
+def test_a_folder_of_csv_feeds_is_read_like_parquet(spark, odd_dir, scratch):
+    import shutil
+
+    from wicketlake.sources import RAW_MATCHES, read_raw, write_csv
+
+    write_csv(read_raw(spark, f"{odd_dir}/cricket_matches.parquet", RAW_MATCHES), f"{scratch}/cricket_matches.csv")
+    shutil.copy(f"{odd_dir}/team_aliases.parquet", f"{scratch}/team_aliases.parquet")
+    f = Feeds(spark, scratch, reuse_cleaned=False)
+    assert f.path("cricket_matches").endswith(".csv")
+    csv_stats = spark_rows(teams.team_stats(f.matches))
+    assert csv_stats == spark_rows(teams.team_stats(Feeds(spark, odd_dir, reuse_cleaned=False).matches))

@@ -6,7 +6,6 @@ cast to the declared types, so the two formats give the same DataFrame.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +54,16 @@ def read_lookup(spark: SparkSession, path: str, name: str, fmt: str | None = Non
     return read_raw(spark, path, LOOKUPS[name], fmt)
 
 
-def _table_path(data_dir: str, name: str) -> str:
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``<name>.parquet`` or ``<name>.csv`` in ``data_dir``, whichever exists (Parquet first)."""
+    from wicketlake.sources.tables import exists
+
+    base = data_dir.rstrip("/")
     for ext in (".parquet", ".csv"):
-        candidate = os.path.join(data_dir, name + ext)
-        if "://" in data_dir or os.path.exists(candidate):
+        candidate = f"{base}/{name}{ext}"
+        if exists(spark, candidate):
             return candidate
-    return os.path.join(data_dir, name + ".parquet")
+    return f"{base}/{name}.parquet"
 
 
 CLEANED_INPUTS = {"matches": ("cricket_matches", "team_aliases"), "deliveries": ("deliveries", "team_aliases")}
@@ -101,7 +104,7 @@ class Feeds:
         return self.spark.read.parquet(path) if path else None
 
     def path(self, name: str) -> str:
-        return _table_path(self.data_dir, name)
+        return _table_path(self.spark, self.data_dir, name)
 
     def _feed(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.path(name), FEEDS[name])
