@@ -88,3 +88,20 @@ def test_points_stream_replaces_provisional_records(spark, odd, odd_dir, scratch
     current, _ = cleaning.resolve_latest(odd.matches)
     cols = ["season", "team", "played", "won", "no_result", "points"]
     assert rows(live.points_table(spark, out), cols) == rows(live.season_points(current), cols)
+
+
+def test_live_tables_can_share_the_ingest_stream(spark, odd, odd_dir, scratch):
+    parts = split_with_repeats(pq.read_table(os.path.join(odd_dir, "deliveries.parquet")))
+    landing = os.path.join(scratch, "landing")
+    cleaned, tally = os.path.join(scratch, "cleaned"), os.path.join(scratch, "tally")
+    for i, part in enumerate(parts):
+        land(part, landing, f"part-{i}")
+        run(live.start_delivery_ingest, spark, landing, odd.aliases, cleaned, os.path.join(scratch, "ck1"))
+        q = live.start_run_tally(spark, cleaned, None, tally, os.path.join(scratch, "ck2"),
+                                 trigger={"availableNow": True}, max_files_per_trigger=2)
+        q.awaitTermination()
+        assert q.exception() is None
+    want = odd.deliveries.where(F.col("batsman").isNotNull()).groupBy(F.col("batsman").alias("player")).agg(
+        F.sum("batsman_runs").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls"))
+    cols = ["player", "runs", "balls"]
+    assert rows(live.run_tally(spark, tally), cols) == rows(want, cols)

@@ -91,6 +91,35 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+CLEAN_BALL_SCHEMA = (
+    "over int, ball int, batsman string, non_striker string, bowler string, is_super_over int, wide_runs int, "
+    "bye_runs int, legbye_runs int, noball_runs int, penalty_runs int, batsman_runs int, extra_runs int, "
+    "total_runs int, is_wicket int, player_dismissed string, dismissal_kind string, fielder string, "
+    "extras_type string, match_id bigint, inning int, batting_team string, bowling_team string, "
+    "ingested_at timestamp"
+)
+
+
+def _ball_stream(
+    spark: SparkSession, source: str, aliases: DataFrame | None, max_files_per_trigger: int | None
+) -> DataFrame:
+    """Cleaned balls as a stream.
+
+    With ``aliases`` the source is a landing folder of raw balls, which this
+    stream de-duplicates and cleans itself.  With ``aliases=None`` the source
+    is the table written by :func:`start_delivery_ingest`: its commit log lists
+    only committed files and its rows are already de-duplicated, so several
+    live tables can share one de-duplication state instead of keeping one each.
+    """
+    if aliases is not None:
+        raw = read_feed_stream(spark, source, RAW_DELIVERIES, max_files_per_trigger)
+        return clean_deliveries(drop_repeats(raw, "match_id"), aliases, dedup=False)
+    reader = spark.readStream.schema(CLEAN_BALL_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
 # ---------------------------------------------------------------- aggregates
 
 RUN_TALLY_SCHEMA = "player string, runs bigint, balls bigint"
@@ -116,12 +145,14 @@ def _start_aggregate(
 
 
 def start_run_tally(
-    spark: SparkSession, source: str, aliases: DataFrame, table: str, checkpoint: str,
+    spark: SparkSession, source: str, aliases: DataFrame | None, table: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Keep every batter's runs and balls current; each batch writes changed batters."""
-    raw = read_feed_stream(spark, source, RAW_DELIVERIES, max_files_per_trigger)
-    balls = clean_deliveries(drop_repeats(raw, "match_id"), aliases, dedup=False)
+    """Keep every batter's runs and balls current; each batch writes changed batters.
+
+    ``source`` and ``aliases`` are as in :func:`_ball_stream`.
+    """
+    balls = _ball_stream(spark, source, aliases, max_files_per_trigger)
     tally = balls.where(F.col("batsman").isNotNull()).groupBy(F.col("batsman").alias("player")).agg(
         F.sum("batsman_runs").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls")
     )
@@ -133,12 +164,14 @@ def run_tally(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_innings_scores(
-    spark: SparkSession, source: str, aliases: DataFrame, table: str, checkpoint: str,
+    spark: SparkSession, source: str, aliases: DataFrame | None, table: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Live scoreboard of every innings; each batch writes the innings it changed."""
-    raw = read_feed_stream(spark, source, RAW_DELIVERIES, max_files_per_trigger)
-    balls = clean_deliveries(drop_repeats(raw, "match_id"), aliases, dedup=False)
+    """Live scoreboard of every innings; each batch writes the innings it changed.
+
+    ``source`` and ``aliases`` are as in :func:`_ball_stream`.
+    """
+    balls = _ball_stream(spark, source, aliases, max_files_per_trigger)
     board = balls.groupBy("match_id", "inning").agg(
         F.min("batting_team").alias("batting_team"),
         F.sum("total_runs").cast("long").alias("runs"),
