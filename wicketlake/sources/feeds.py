@@ -67,6 +67,8 @@ def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 CLEANED_INPUTS = {"matches": ("cricket_matches", "team_aliases"), "deliveries": ("deliveries", "team_aliases")}
+# Bumped whenever the cleaning rules change, so stored tables of older rules are not reused.
+CLEANING_RULES = "1"
 
 
 class Feeds:
@@ -93,7 +95,7 @@ class Feeds:
         from wicketlake.sources.tables import input_fingerprint, workspace
 
         key = input_fingerprint(self.spark, [self.path(t) for t in CLEANED_INPUTS[name]])
-        return workspace(self.spark, self.data_dir, "cleaned", name, key)
+        return workspace(self.spark, self.data_dir, "cleaned", f"{name}-r{CLEANING_RULES}", key)
 
     def _stored(self, name: str) -> DataFrame | None:
         from wicketlake.sources.tables import latest_version
