@@ -561,10 +561,15 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.class_report(_rule_predictions(spark, data_dir))
 
 
+# Bumped whenever training rows, features or model settings change, so a
+# model saved under older rules is not reused.
+MODEL_RULES = "1"
+
+
 def _model_root(spark: SparkSession, data_dir: str) -> str:
     f = Feeds(spark, data_dir)
     key = input_fingerprint(spark, [f.path("cricket_matches"), f.path("team_aliases")])
-    return workspace(spark, data_dir, "models", "win_model", key)
+    return workspace(spark, data_dir, "models", f"win_model-r{MODEL_RULES}", key)
 
 
 def train_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
