@@ -37,11 +37,11 @@ def word_count(column: str) -> Column:
     return _count_words(utf8(column))
 
 
-def join_on_id(big: DataFrame, small: DataFrame, key: str, small_rows: int, how: str = "inner",
-               most_rows: int = 2_000_000) -> DataFrame:
-    """Join narrow rows to wide ones.  ``small`` (a few numbers a row) is sent to
-    every executor only up to ``most_rows`` rows; beyond, both sides are shuffled."""
-    return big.join(F.broadcast(small) if small_rows <= most_rows else small, key, how)
+def join_small(big: DataFrame, small: DataFrame, keys: str | list[str], size: int, how: str = "inner",
+               most: int = 64 << 20) -> DataFrame:
+    """Join light rows to wide ones.  ``small``, of ``size`` bytes, is sent to every
+    executor up to ``most`` bytes; beyond, Spark shuffles both sides."""
+    return big.join(F.broadcast(small) if size <= most else small, keys, how)
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

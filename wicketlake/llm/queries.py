@@ -10,6 +10,7 @@ from wicketlake.llm.exact_dedup import exact_duplicates
 from wicketlake.llm.mixing import mix_sources
 from wicketlake.llm.quality import ACCEPT, fit_quality, score_quality
 from wicketlake.llm.sharding import shard_documents
+from wicketlake.llm.suffix_dedup import remove_repeated_passages
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -56,3 +57,10 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equal texts and the document that stays of each."""
     return exact_duplicates(_read(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats documents with a smaller id, and a digest of the rest."""
+    left = remove_repeated_passages(_read(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
