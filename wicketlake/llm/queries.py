@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wicketlake.llm.decontamination import find_benchmark
 from wicketlake.llm.exact_dedup import exact_duplicates
 from wicketlake.llm.mixing import mix_sources
+from wicketlake.llm.ngram_join import similar_documents
 from wicketlake.llm.quality import ACCEPT, fit_quality, score_quality
 from wicketlake.llm.sharding import shard_documents
 from wicketlake.llm.suffix_dedup import remove_repeated_passages
@@ -64,3 +65,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     left = remove_repeated_passages(_read(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their word shingles."""
+    return similar_documents(_read(spark, data_dir, "documents"), words=4, percent=85)
