@@ -64,12 +64,12 @@ def names(data: np.ndarray, length: int) -> np.ndarray:
 
 def _pack(sorted_names: np.ndarray, skip: int) -> bytes:
     """Byte by byte, highest first, without the lowest ``skip``; sorted names compress well so."""
-    return sorted_names.astype(">u8").view(np.uint8).reshape(-1, 8).T[:8 - skip].tobytes()
+    return pa.compress(sorted_names.astype(">u8").view(np.uint8).reshape(-1, 8).T[:8 - skip].tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(packed: bytes, skip: int) -> np.ndarray:
-    planes = np.zeros((8, len(packed) // (8 - skip)), np.uint8)
-    planes[:8 - skip] = np.frombuffer(packed, np.uint8).reshape(8 - skip, -1)
+def _unpack(packed: bytes, n: int, skip: int) -> np.ndarray:
+    planes = np.zeros((8, n), np.uint8)
+    planes[:8 - skip] = np.frombuffer(pa.decompress(packed, n * (8 - skip), "zstd", asbytes=True), np.uint8).reshape(8 - skip, -1)
     return np.ascontiguousarray(planes.T).view(">u8").ravel().astype(np.uint64)
 
 
@@ -149,17 +149,21 @@ def _bits(parts: list[dict] | None) -> np.ndarray:
     return np.concatenate(found).astype(bool) if found else np.zeros(0, bool)
 
 
-_SENT = "range int, block long, names binary, docs binary"
+_SENT = "range int, block long, n int, names binary, least long, docs binary"
 
 
 def _sent(block: int, name: np.ndarray, ranges: int, skip: int, docs: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Sorted distinct names, one row for each range of names that has any."""
     part = ((name >> np.uint64(40)) * np.uint64(ranges)) >> np.uint64(24)
     cuts = np.searchsorted(part, np.arange(ranges + 1, dtype=np.uint64))
-    rows = [{"range": r, "block": block, "names": _pack(name[a:b], skip), "docs": b"" if docs is None else _pack(docs[a:b].view(np.uint64), 0)}
+    docs = np.zeros(len(name), np.int64) if docs is None else docs
+    least = int(docs.min()) if len(docs) else 0
+    rows = [{"range": r, "block": block, "n": int(b - a), "names": _pack(name[a:b], skip), "least": least,
+             "docs": _pack((docs[a:b] - least).view(np.uint64), 0)}
             for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
     if rows:
-        yield pa.RecordBatch.from_pylist(rows, pa.schema([("range", pa.int32()), ("block", pa.int64()), ("names", pa.binary()), ("docs", pa.binary())]))
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("range", pa.int32()), ("block", pa.int64()), ("n", pa.int32()), ("names", pa.binary()),
+                                                          ("least", pa.int64()), ("docs", pa.binary())]))
 
 
 def _send_samples(ranges: int):
@@ -187,9 +191,8 @@ def _compare(skip: int):
     block has it (samples), or has it in a smaller document (suffixes, which come with ids)."""
 
     def run(table: pa.Table) -> pa.Table:
-        packed = table.column("names").to_pylist()
-        name = np.concatenate([_unpack(p, skip) for p in packed])
-        sizes = [len(p) // (8 - skip) for p in packed]
+        sizes = table.column("n").to_pylist()
+        name = np.concatenate([_unpack(p, n, skip) for p, n in zip(table.column("names").to_pylist(), sizes, strict=True)])
         order = np.argsort(name, kind="stable")
         new = np.ones(len(name), bool)
         new[1:] = name[order[1:]] != name[order[:-1]]
@@ -197,7 +200,8 @@ def _compare(skip: int):
         if skip:
             found = (np.diff(np.append(first, len(name))) > 1)[group]
         else:
-            docs = np.concatenate([_unpack(d, 0) for d in table.column("docs").to_pylist()]).view(np.int64)[order]
+            packed = zip(table.column("docs").to_pylist(), sizes, table.column("least").to_pylist(), strict=True)
+            docs = np.concatenate([_unpack(d, n, 0).view(np.int64) + least for d, n, least in packed])[order]
             found = docs > np.minimum.reduceat(docs, first)[group]
         bits = np.zeros(len(name), bool)
         bits[order] = found
