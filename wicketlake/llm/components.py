@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from wicketlake.llm.columns import settle
 
 
-def _least(edges: DataFrame) -> DataFrame:
+#: Pairs that one task handles; a shrinking graph is worth fewer tasks.
+TASK_PAIRS = 200_000
+
+
+def _least(edges: DataFrame, tasks: int) -> DataFrame:
     """(a, b) pairs with the smallest of a and its neighbours b."""
     least = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return edges.join(least, "a")
+    return edges.join(least, "a").coalesce(tasks)
 
 
 def components(pairs: DataFrame) -> DataFrame:
@@ -29,9 +33,10 @@ def components(pairs: DataFrame) -> DataFrame:
         if now == before:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(
                 edges.select("b", "b").distinct())
-        before = now
+        before, tasks = now, 1 + now[0] // TASK_PAIRS
+        edges = edges.coalesce(tasks)
         both = edges.union(edges.select("b", "a"))
-        large = _least(both).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a > b").distinct()
-        known = _least(large)
+        large = _least(both, tasks).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a > b")
+        known = _least(large, tasks)
         small = known.select("b", "m").union(known.select("a", "m")).toDF("a", "b")
-        edges = settle(small.filter("a > b").distinct())
+        edges = settle(small.filter("a > b").distinct().coalesce(tasks))

@@ -24,7 +24,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketlake.llm.columns import join_small, settle, utf8
@@ -59,6 +59,10 @@ class Rule:
         """Size of the smallest set that a set of ``n`` can link with."""
         return -(-self.percent * n // 100)
 
+    def band(self, n: Column) -> Column:
+        """Number of the size band that holds ``n``."""
+        return F.size(F.filter(F.array(*map(F.lit, self.first)), lambda first: first <= n)) - 1
+
     def links(self, a: int, b: int, both: int) -> bool:
         return 100 * both >= self.percent * (a + b - both)
 
@@ -241,11 +245,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     texts = join_small(docs.select("doc_id", utf8("text").alias("text")), alone.select("doc_id"), "doc_id", firsts.count() * 16)
     pairs = (texts.select("doc_id", "text").mapInArrow(_shared_here(rule), "key long, a long, b long").repartition("key")
              .mapInArrow(_shared_anywhere, "a long, b long"))
-    groups = components(pairs).withColumnsRenamed({"id": "doc_id", "component_id": "candidates"})
-    sizes = groups.join(alone, "doc_id")
+    # Candidates share a size band as well, so each band of a group is a group of its own.
+    groups = (components(pairs).withColumnRenamed("id", "doc_id").join(alone, "doc_id")
+              .withColumn("band", F.explode(F.sequence(rule.band(F.ceil(F.col("n") * percent / 100)), rule.band(F.col("n")))))
+              .select("doc_id", "n", F.xxhash64("component_id", "band").alias("candidates")))
     needed = F.greatest(F.count("*") / GROUP_ROWS, F.sum("n") / GROUP_SHINGLES)
-    blocks = sizes.groupBy("candidates").agg(F.ceil(needed).cast("int").alias("blocks"))
-    placed = settle(groups.join(blocks, "candidates").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")))
+    blocks = groups.groupBy("candidates").agg(F.ceil(needed).cast("int").alias("blocks"), F.count("*").alias("of")).filter("of > 1")
+    placed = settle(groups.join(blocks, "candidates").select(
+        "doc_id", "candidates", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block")))
     key = F.struct("candidates", F.col("block").alias("x"), F.lit(0).alias("y")).alias("key")
     links = _links(rule, texts, placed.select("doc_id", F.col("doc_id").alias("known"), key))
     found = components(_in_large_groups(rule, texts, placed, links)).withColumnRenamed("id", "first")
