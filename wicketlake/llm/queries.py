@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from wicketlake.llm.decontamination import find_benchmark
 from wicketlake.llm.exact_dedup import exact_duplicates
+from wicketlake.llm.html_text import main_text
+from wicketlake.llm.language_id import identify_languages
+from wicketlake.llm.line_dedup import drop_template_lines
 from wicketlake.llm.mixing import mix_sources
 from wicketlake.llm.ngram_join import similar_documents
 from wicketlake.llm.quality import ACCEPT, fit_quality, score_quality
@@ -70,3 +73,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their word shingles."""
     return similar_documents(_read(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def lines_without_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines of templates that many documents share."""
+    left = drop_template_lines(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", F.col("lines.n").alias("n_lines"), F.size("lines.dropped").alias("n_dropped"), "text")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every web page."""
+    return identify_languages(_read(spark, data_dir, "pages"), _read(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    found = main_text(_read(spark, data_dir, "pages"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
