@@ -50,8 +50,9 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """Languages of ``docs`` (lang, text) and the log probability of each letter sequence in them."""
-    chosen = docs.filter("lang is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = (chosen.select("lang", utf8("text").alias("text")).mapInArrow(_counted, "lang string, gram long, n long")
+    chosen = docs.filter("lang is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    # At most ``sample`` ids are sent to the executors; texts stay where they are.
+    rows = (docs.filter("lang is not null").join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", utf8("text").alias("text")).mapInArrow(_counted, "lang string, gram long, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     langs = sorted(rows.lang.unique())
     counts = np.full((len(langs), GRAMS), 0.5)
