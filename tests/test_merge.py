@@ -64,3 +64,17 @@ def test_merge_job_on_real_tables_has_one_row_per_id(spark, odd_dir):
     assert cur.groupBy("id").count().where(F.col("count") > 1).count() == 0
     again = jobs.merge_match_updates(spark, odd_dir)
     assert as_set(again) == as_set(cur)
+
+
+def test_records_that_reach_the_feed_late_are_merged(spark, odd_dir, tmp_path):
+    from wicketlake.plans import jobs
+
+    raw = spark.read.parquet(f"{odd_dir}/cricket_matches.parquet")
+    middle = raw.selectExpr("percentile_approx(ingested_at, 0.5) m").first()["m"]
+    for name in ("now", "once"):
+        spark.read.parquet(f"{odd_dir}/team_aliases.parquet").write.parquet(f"{tmp_path}/{name}/team_aliases.parquet")
+    raw.where(F.col("ingested_at") >= middle).write.parquet(f"{tmp_path}/now/cricket_matches.parquet")
+    jobs.merge_match_updates(spark, f"{tmp_path}/now")
+    raw.where(F.col("ingested_at") < middle).write.mode("append").parquet(f"{tmp_path}/now/cricket_matches.parquet")
+    raw.write.parquet(f"{tmp_path}/once/cricket_matches.parquet")
+    assert as_set(jobs.merge_match_updates(spark, f"{tmp_path}/now")) == as_set(jobs.merge_match_updates(spark, f"{tmp_path}/once"))

@@ -105,3 +105,13 @@ def test_live_tables_can_share_the_ingest_stream(spark, odd, odd_dir, scratch):
         F.sum("batsman_runs").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls"))
     cols = ["player", "runs", "balls"]
     assert rows(live.run_tally(spark, tally), cols) == rows(want, cols)
+
+
+def test_readers_skip_an_attempt_that_never_finished(spark, scratch):
+    from wicketlake.streaming import changelog
+
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "player string, runs int")
+    changelog.append_batch(rows, scratch, 0)
+    # Made-up leftovers of a crash, with an id that sorts first.
+    rows.limit(1).selectExpr("*", "0L batch_id", "'0' attempt").write.mode("append").partitionBy("batch_id").parquet(f"{scratch}/log")
+    assert changelog.committed(spark, scratch).count() == 3

@@ -207,13 +207,21 @@ def batting_milestones(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def bowling_hauls(deliveries: DataFrame) -> DataFrame:
+def bowler_wickets(rules: str) -> F.Column:
+    """Wickets of a group of balls; ``official`` leaves out those no bowler is credited with."""
+    _check_rules(rules)
+    if rules == "simple":
+        return F.sum("is_wicket").cast("long")
+    return F.count_if((F.col("is_wicket") == 1) & ~F.col("dismissal_kind").isin(*NOT_BOWLER_WICKETS))
+
+
+def bowling_hauls(deliveries: DataFrame, rules: str = "simple") -> DataFrame:
     """Four-wicket and five-plus-wicket innings per bowler, and the best haul."""
     spells = (
         regular_innings(deliveries)
         .where(F.col("bowler").isNotNull())
         .groupBy("match_id", "inning", "bowler")
-        .agg(F.sum("is_wicket").cast("long").alias("wickets"))
+        .agg(bowler_wickets(rules).alias("wickets"))
     )
     return spells.groupBy(F.col("bowler").alias("player")).agg(
         F.count_if(F.col("wickets") == 4).alias("four_wicket_hauls"),
@@ -291,8 +299,13 @@ def batting_correlation(batting: DataFrame) -> DataFrame:
     return both.unionByName(mirrored).select(F.col("a").alias("x"), F.col("b").alias("y"), "r")
 
 
-def season_caps(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each season's top run scorer and top wicket taker, ties to the least name."""
+def season_caps(matches: DataFrame, deliveries: DataFrame, rules: str = "simple") -> DataFrame:
+    """Each season's top run scorer and top wicket taker, ties to the least name.
+
+    A season whose balls name no batter or no bowler has NULL in their columns.
+    """
+    deliveries = deliveries if rules == "simple" else without_super_overs(deliveries)
+    seasons = ball_seasons(matches, deliveries.select("match_id").distinct()).select("season").distinct()
     runs = ball_seasons(
         matches,
         deliveries.where(F.col("batsman").isNotNull())
@@ -303,7 +316,7 @@ def season_caps(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
         matches,
         deliveries.where(F.col("bowler").isNotNull())
         .groupBy("match_id", F.col("bowler").alias("player"))
-        .agg(F.sum("is_wicket").alias("n")),
+        .agg(bowler_wickets(rules).alias("n")),
     )
 
     def leader(per_match: DataFrame, name: str, tally: str) -> DataFrame:
@@ -313,7 +326,7 @@ def season_caps(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     orange = leader(runs, "orange_player", "orange_runs")
     purple = leader(wickets, "purple_player", "purple_wickets")
-    return orange.join(purple, "season", "full_outer").select(
+    return seasons.where(F.col("season") != 0).join(orange, "season", "left").join(purple, "season", "left").select(
         "season", "orange_player", "orange_runs", "purple_player", "purple_wickets"
     )
 

@@ -38,6 +38,7 @@ from wicketlake.sources.tables import latest_version, mark_complete, new_version
 MODEL_INPUTS = [f"{c}_code" for c in CODED_COLUMNS] + FEATURE_COLUMNS
 FEATURE_NAMES = CODED_COLUMNS + FEATURE_COLUMNS
 # Boosting settings: 300 trees, learning rate 0.05, depth 5, seed 42.
+ROWS_PER_TASK = 50_000
 DEFAULT_PARAMS = {"maxIter": 300, "stepSize": 0.05, "maxDepth": 5, "seed": 42}
 
 
@@ -48,6 +49,17 @@ def assemble(features: DataFrame, codes: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features").transform(coded)
 
 
+def stored(assembled: DataFrame) -> DataFrame:
+    """The assembled rows computed once, in as many partitions as their number is worth.
+
+    Boosting runs several small jobs for each tree, so neither the plan behind the
+    rows nor needless partitions may be repeated in each.
+    """
+    shared_root(assembled.sparkSession)
+    kept = assembled.checkpoint()
+    return kept.coalesce(1 + kept.count() // ROWS_PER_TASK)
+
+
 def fit(assembled: DataFrame, **params) -> GBTClassificationModel:
     settings = {**DEFAULT_PARAMS, **params}
     return GBTClassifier(labelCol="target", featuresCol="features", **settings).fit(assembled)
@@ -136,7 +148,7 @@ def train_win_model(matches: DataFrame, test_fraction: float = 0.05, seed: int =
     rows = training_rows(matches)
     codes = encode_labels(rows)
     split = split_rows(rows, test_fraction, seed).dropDuplicates(["id"])
-    data = assemble(match_features(rows), codes).join(split, "id")
+    data = stored(assemble(match_features(rows), codes).join(split, "id").select("split", "target", "features"))
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
     model = fit(train, **params)
@@ -162,7 +174,7 @@ def season_backtest(matches: DataFrame, parallelism: int = 8, **params) -> DataF
     rows = training_rows(matches)
     codes = encode_labels(rows)
     feats = match_features_prior(rows, with_date=True).withColumn("season", F.year("date"))
-    data = assemble(feats, codes).select("season", "target", "features").persist()
+    data = stored(assemble(feats, codes).select("season", "target", "features")).persist()
     seasons = sorted(r["season"] for r in data.select("season").distinct().collect())
 
     def one(season: int) -> DataFrame:

@@ -18,6 +18,7 @@ from wicketlake.operators import (
     evaluation,
     features,
     innings,
+    matchups,
     players,
     quality,
     teams,
@@ -25,10 +26,13 @@ from wicketlake.operators import (
     winmodel,
 )
 from wicketlake.sources import Feeds
+from wicketlake.sources.feeds import CLEANING_RULES, read_stored
 from wicketlake.streaming import live
 from wicketlake.sources.tables import (
     input_fingerprint,
     latest_version,
+    mark_complete,
+    new_version_path,
     read_snapshot,
     workspace,
     write_snapshot,
@@ -63,28 +67,28 @@ def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_match_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert newly landed records into the current matches table.
+    """Upsert the landed records into the current matches table.
 
-    The state is the current table plus the quarantine of conflicting ids.
-    Only records that landed at or after the newest landing already merged
-    are read as the new batch (the time filter reaches the scan); re-reading
-    a record merged before changes nothing.  Both tables are written as new
-    versions.
+    The state is the current table plus the quarantine of conflicting ids.  The
+    whole feed is merged into it each time, since a record may reach the feed long
+    after it landed; merging a record again changes nothing.  Both tables are parts
+    of one version with one commit marker.  Recoded team names belong to the alias
+    table and the cleaning rules, so a change of these starts a new state.
     """
     f = Feeds(spark, data_dir)
-    root = workspace(spark, data_dir, "tables")
-    try:
-        state_current = read_snapshot(spark, f"{root}/current_matches")
-        state_quarantine = read_snapshot(spark, f"{root}/quarantined_matches")
-    except FileNotFoundError:
+    rules = f"r{CLEANING_RULES}-{input_fingerprint(spark, [f.path('team_aliases')])}"
+    root = workspace(spark, data_dir, "tables", "match_state", rules)
+    before = latest_version(spark, root)
+    if before is None:
         current, quarantine = cleaning.resolve_latest(f.matches)
     else:
-        merged_up_to = state_current.unionByName(state_quarantine).agg(F.max("ingested_at")).first()[0]
-        batch = f.matches if merged_up_to is None else f.matches.where(F.col("ingested_at") >= F.lit(merged_up_to))
-        current, quarantine = cleaning.merge_match_updates(state_current, state_quarantine, batch)
-    write_snapshot(quarantine, f"{root}/quarantined_matches")
-    write_snapshot(current, f"{root}/current_matches")
-    return read_snapshot(spark, f"{root}/current_matches")
+        state = [spark.read.parquet(f"{before}/{part}") for part in ("current", "quarantine")]
+        current, quarantine = cleaning.merge_match_updates(*state, f.matches)
+    version = new_version_path(root)
+    quarantine.write.parquet(f"{version}/quarantine")
+    current.write.parquet(f"{version}/current")
+    mark_complete(spark, version)
+    return spark.read.parquet(f"{version}/current")
 
 
 def enrich_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +136,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored type, row count and NULL count of every column of both raw feeds."""
     f = Feeds(spark, data_dir)
     return quality.profile_columns(
-        {"cricket_matches": spark.read.parquet(f.path("cricket_matches")),
-         "deliveries": spark.read.parquet(f.path("deliveries"))}
+        {name: read_stored(spark, f.path(name)) for name in ("cricket_matches", "deliveries")}
     )
 
 
@@ -621,11 +624,56 @@ def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return winmodel.season_backtest(Feeds(spark, data_dir).matches)
 
 
+# ---------------------------------------------------------------- matchups
+
+def batter_vs_bowler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balls, runs and dismissals for every batter and bowler who met."""
+    return matchups.batter_vs_bowler(Feeds(spark, data_dir).deliveries)
+
+
+def bowler_economy_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Economy of every bowler in the powerplay, the middle overs and the death overs."""
+    return matchups.bowler_economy_by_phase(Feeds(spark, data_dir).deliveries)
+
+
+def dismissal_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dismissals by season, kind and credited player."""
+    f = Feeds(spark, data_dir)
+    return matchups.dismissal_breakdown(f.matches, f.deliveries)
+
+
+def fielding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catches, run-outs and stumpings of every fielder."""
+    return matchups.fielding_stats(Feeds(spark, data_dir).deliveries)
+
+
+def season_run_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs per over in first and second innings, season by season."""
+    f = Feeds(spark, data_dir)
+    return matchups.season_run_rate_trend(f.matches, f.deliveries)
+
+
+def umpire_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches stood by every umpire in every season."""
+    return matchups.umpire_matches(Feeds(spark, data_dir).current)
+
+
+def season_caps_official(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's top scorer and wicket taker by the scoring conventions."""
+    f = Feeds(spark, data_dir)
+    return players.season_caps(f.matches, f.deliveries, "official")
+
+
+def bowling_hauls_official(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four- and five-wicket innings per bowler, run-outs not credited."""
+    return players.bowling_hauls(Feeds(spark, data_dir).deliveries, "official")
+
+
 # ---------------------------------------------------------------- streams
 
 # Bumped whenever a stream's stateful logic changes, since a checkpoint only
 # resumes the plan that wrote it.
-STREAM_LAYOUT = "3"
+STREAM_LAYOUT = "4"
 
 
 def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:

@@ -31,6 +31,16 @@ def _conform(df: DataFrame, schema: FeedSchema) -> DataFrame:
     return df.select(*cols)
 
 
+def read_stored(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """A raw table as it is stored; ``fmt`` as in :func:`read_raw`."""
+    if (fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")) == "csv":
+        return spark.read.csv(
+            path, header=True, escape='"', multiLine=True,
+            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        )
+    return spark.read.parquet(path)
+
+
 def read_raw(spark: SparkSession, path: str, schema: FeedSchema, fmt: str | None = None) -> DataFrame:
     """Read one raw table by column name and cast it to ``schema``.
 
@@ -39,15 +49,7 @@ def read_raw(spark: SparkSession, path: str, schema: FeedSchema, fmt: str | None
     :class:`MissingColumnError` before any data is read.  CSV keeps leading
     and trailing spaces but, like most CSV readers, reads empty text as NULL.
     """
-    fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
-    if fmt == "csv":
-        df = spark.read.csv(
-            path, header=True, escape='"', multiLine=True,
-            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-        )
-    else:
-        df = spark.read.parquet(path)
-    return _conform(df, schema)
+    return _conform(read_stored(spark, path, fmt), schema)
 
 
 def read_lookup(spark: SparkSession, path: str, name: str, fmt: str | None = None) -> DataFrame:

@@ -25,17 +25,20 @@ from wicketlake.sources.tables import _fs, exists, mark_complete
 
 
 def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Append one micro-batch's rows under ``root``."""
-    tagged = df.withColumns({"batch_id": F.lit(int(batch_id)).cast("long"), "attempt": F.lit(uuid.uuid4().hex)})
+    """Append one micro-batch's rows under ``root``, then note that the attempt is complete."""
+    attempt = uuid.uuid4().hex
+    tagged = df.withColumns({"batch_id": F.lit(int(batch_id)).cast("long"), "attempt": F.lit(attempt)})
     tagged.write.mode("append").partitionBy("batch_id").parquet(f"{root}/log")
+    done = df.sparkSession.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string")
+    done.coalesce(1).write.mode("append").parquet(f"{root}/done")
 
 
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
-    """All log rows of one attempt per batch; None before the first batch lands."""
-    if not exists(spark, f"{root}/log"):
+    """All log rows of one complete attempt per batch; None before the first batch lands."""
+    if not exists(spark, f"{root}/done"):
         return None
     df = spark.read.parquet(f"{root}/log")
-    first = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    first = spark.read.parquet(f"{root}/done").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return df.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
