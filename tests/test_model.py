@@ -70,7 +70,7 @@ def test_metrics_formulas(spark):
 
 def test_season_backtest_trains_on_earlier_seasons(spark):
     matches = planted_matches(spark)
-    out = {r["season"]: r for r in winmodel.season_backtest(matches, parallelism=2, maxIter=5).collect()}
+    out = {r["season"]: r for r in winmodel.season_backtest(matches, maxIter=5).collect()}
     per_season = {r["s"]: r["n"] for r in matches.groupBy(F.year("date").alias("s")).agg(F.count(F.lit(1)).alias("n")).collect()}
     seasons = sorted(per_season)
     assert sorted(out) == seasons[1:]
