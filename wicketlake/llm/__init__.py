@@ -16,10 +16,3 @@ Every operator takes a DataFrame of documents and returns a DataFrame:
 ``queries`` has ready-made jobs of ``(spark, data_dir)``.  Nothing else in the
 library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Functions that run inside tasks are sent with the task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

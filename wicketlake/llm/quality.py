@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wicketlake.llm.boosting import Trees, fit_trees
 from wicketlake.llm.columns import utf8
+from wicketlake.operators.boosting import Trees, fit_trees
 
 #: Labelled documents that a model is fitted on, at most.
 SAMPLE = 20_000
