@@ -32,7 +32,7 @@ from wicketlake.llm.components import components
 from wicketlake.llm.shingles import _mixed, shingle_sets
 
 #: Documents and shingles that one task compares with each other.
-GROUP_ROWS, GROUP_SHINGLES = 2000, 2_000_000
+GROUP_ROWS, GROUP_SHINGLES = 8000, 5_000_000
 #: Signatures held while one task looks for documents that share them.
 HELD = 2_000_000
 
