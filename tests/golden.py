@@ -17,24 +17,24 @@ from wicketlake.sources.schemas import RAW_DELIVERIES, RAW_MATCHES, TEAM_ALIASES
 LANDED = datetime.datetime(2019, 5, 1, 12, 0, tzinfo=datetime.timezone.utc)
 
 ALIASES = [
-    ("Delhi Daredevils", "Delhi Capitals"),
-    ("Deccan Chargers", "Sunrisers Hyderabad"),
-    ("Kings XI Punjab", "Punjab Kings"),
-    ("Rising Pune Supergiant", "Rising Pune Supergiants"),
-    ("Pune Warriors", "Rising Pune Supergiants"),
+    ("Harbour Lanterns", "Harbour Herons"),
+    ("Quarry Foxes", "Quarry Otters"),
+    ("Quarry Otters", "Quarry Badgers"),
+    ("Old Mill Drummers", "Quarry Badgers"),
+    ("Saltmarsh Bells", "Saltmarsh Kites"),
 ]
 
 MATCH_COLS = "id long, season int, city string, date string, team1 string, team2 string, toss_winner string, toss_decision string, result string, winner string, result_margin string, venue string"
 MATCHES = [
-    (1, 2019, "Delhi", "2019-04-01", "Delhi Daredevils", "Mumbai Indians", "Mumbai Indians", "field", "runs", "Delhi Daredevils", "3", "North Ground, Delhi"),
-    (1, 2019, "Delhi", "2019-04-01", "Delhi Daredevils", "Mumbai Indians", "Mumbai Indians", "field", "runs", "Delhi Daredevils", "3", "North Ground, Delhi"),
-    (2, 2019, None, "2019-04-05", "Mumbai Indians", "Delhi Capitals", "Delhi Capitals", "field", "wickets", "Delhi Capitals", "10", "West Ground, Mumbai"),
-    (3, 2019, "Mumbai", "2019-04-09", "Mumbai Indians", "Kings XI Punjab", "Mumbai Indians", "bat", None, None, "NA", "West Ground, Mumbai"),
-    (4, 2020, "Mohali", "not-a-date", "Punjab Kings", "Mumbai Indians", "Mumbai Indians", "bat", "tie", "Mumbai Indians", "0", "Hill Ground"),
+    (1, 2019, "Delhi", "2019-04-01", "Harbour Lanterns", "Riverside Owls", "Riverside Owls", "field", "runs", "Harbour Lanterns", "3", "North Ground, Delhi"),
+    (1, 2019, "Delhi", "2019-04-01", "Harbour Lanterns", "Riverside Owls", "Riverside Owls", "field", "runs", "Harbour Lanterns", "3", "North Ground, Delhi"),
+    (2, 2019, None, "2019-04-05", "Riverside Owls", "Harbour Herons", "Harbour Herons", "field", "wickets", "Harbour Herons", "10", "West Ground, Mumbai"),
+    (3, 2019, "Mumbai", "2019-04-09", "Riverside Owls", "Old Mill Drummers", "Riverside Owls", "bat", None, None, "NA", "West Ground, Mumbai"),
+    (4, 2020, "Mohali", "not-a-date", "Quarry Badgers", "Riverside Owls", "Riverside Owls", "bat", "tie", "Riverside Owls", "0", "Hill Ground"),
 ]
 
 BALL_COLS = "match_id long, inning int, batting_team string, bowling_team string, over int, ball int, batsman string, non_striker string, bowler string, batsman_runs string, extra_runs string, total_runs string, extras_type string, is_wicket string, player_dismissed string, dismissal_kind string, fielder string"
-DD, MI, DC = "Delhi Daredevils", "Mumbai Indians", "Delhi Capitals"
+DD, MI, DC = "Harbour Lanterns", "Riverside Owls", "Harbour Herons"
 BALLS = [
     (1, 1, DD, MI, 1, 1, "D1", "D2", "M9", "4", "0", "4", None, "0", None, None, None),
     (1, 1, DD, MI, 1, 1, "D1", "D2", "M9", "4", "0", "4", None, "0", None, None, None),

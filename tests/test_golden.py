@@ -21,7 +21,7 @@ def test_cleaning_keeps_distinct_rows_and_parses(feeds):
     assert rows[4]["season"] == 0 and rows[4]["date"] is None
     assert rows[2]["city"] == "Unknown"
     assert rows[3]["winner"] is None and rows[3]["result_margin"] == 0.0 and rows[3]["match_result_type"] == "Unknown"
-    assert rows[1]["team1"] == "Delhi Capitals" and rows[3]["team2"] == "Punjab Kings"
+    assert rows[1]["team1"] == "Harbour Herons" and rows[3]["team2"] == "Quarry Badgers"
 
 
 def test_batting_stats(feeds):
@@ -49,24 +49,24 @@ def test_official_rules_drop_run_outs_and_byes(feeds):
 
 def test_team_stats(feeds):
     got = by_key(teams.team_stats(feeds[0]), "team")
-    assert got["Delhi Capitals"] == dict(team="Delhi Capitals", matches_played=2, wins=2, losses=0, win_pct=100.0, toss_wins=1, toss_and_match_wins=1)
-    assert got["Mumbai Indians"] == dict(team="Mumbai Indians", matches_played=4, wins=1, losses=3, win_pct=25.0, toss_wins=3, toss_and_match_wins=1)
-    assert got["Punjab Kings"] == dict(team="Punjab Kings", matches_played=2, wins=0, losses=2, win_pct=0.0, toss_wins=0, toss_and_match_wins=0)
+    assert got["Harbour Herons"] == dict(team="Harbour Herons", matches_played=2, wins=2, losses=0, win_pct=100.0, toss_wins=1, toss_and_match_wins=1)
+    assert got["Riverside Owls"] == dict(team="Riverside Owls", matches_played=4, wins=1, losses=3, win_pct=25.0, toss_wins=3, toss_and_match_wins=1)
+    assert got["Quarry Badgers"] == dict(team="Quarry Badgers", matches_played=2, wins=0, losses=2, win_pct=0.0, toss_wins=0, toss_and_match_wins=0)
 
 
 def test_points_table_2019(feeds):
     pts = tournament.points_table(*feeds).where("season = 2019")
     got = {r["team"]: (r["played"], r["won"], r["lost"], r["points"], r["nrr"]) for r in pts.collect()}
-    assert got == {"Delhi Capitals": (2, 2, 0, 4, 4.0), "Punjab Kings": (1, 0, 1, 0, 0.0), "Mumbai Indians": (3, 0, 3, 0, -4.0)}
+    assert got == {"Harbour Herons": (2, 2, 0, 4, 4.0), "Quarry Badgers": (1, 0, 1, 0, 0.0), "Riverside Owls": (3, 0, 3, 0, -4.0)}
 
 
 def test_team_win_rates_default_for_winless(feeds):
     rows = features.training_rows(feeds[0])
     got = {r["team"]: r["win_rate"] for r in features.team_win_rates(rows).collect()}
-    assert got["Delhi Capitals"] == 1.0 and got["Mumbai Indians"] == pytest.approx(1 / 3) and got["Punjab Kings"] == 0.5
+    assert got["Harbour Herons"] == 1.0 and got["Riverside Owls"] == pytest.approx(1 / 3) and got["Quarry Badgers"] == 0.5
 
 
 def test_derived_results_on_fixture(feeds):
     from wicketlake.operators import innings
     got = {r["match_id"]: (r["result"], r["margin"], r["winner"]) for r in innings.derive_results(feeds[1]).collect()}
-    assert got == {1: ("runs", 3, "Delhi Capitals"), 2: ("wickets", 10, "Delhi Capitals")}
+    assert got == {1: ("runs", 3, "Harbour Herons"), 2: ("wickets", 10, "Harbour Herons")}
