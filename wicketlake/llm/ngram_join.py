@@ -35,6 +35,8 @@ from wicketlake.llm.shingles import _mixed, shingle_sets
 GROUP_ROWS, GROUP_SHINGLES = 8000, 5_000_000
 #: Signatures held while one task looks for documents that share them.
 HELD = 2_000_000
+#: Common parts that every task knows; 9 bytes each.
+COMMON = 1 << 20
 
 
 class Rule:
@@ -48,7 +50,7 @@ class Rule:
             end = max(self.first[-1] + 1, self.first[-1] * 27 // 20)
             differ = int(self.most_different(end - 1, (end - 1) * 100 // percent))
             self.differ.append(differ)
-            self.parts.append(differ + 2 + differ // 32 if differ else 1)
+            self.parts.append(differ + 2 + differ // 4 if differ else 1)
             self.first.append(end)
 
     def most_different(self, a, b):
@@ -66,11 +68,14 @@ class Rule:
     def links(self, a: int, b: int, both: int) -> bool:
         return 100 * both >= self.percent * (a + b - both)
 
-    def signatures(self, shingles: np.ndarray) -> np.ndarray:
+    def signatures(self, shingles: np.ndarray, common: Common | None = None) -> np.ndarray:
         """One name for each part of the set, in every band in which it can have a partner.
 
-        A part without shingles is named only if the set has so many of them that all
-        parts it shares with a partner may be empty.
+        Linked sets share more parts than one.  So each set may leave out a few, if all
+        sets agree which parts go first: those without shingles, then the ones most
+        common in the corpus, then those with the fewest shingles.  The last part that
+        two linked sets share in this order is left out by neither.  Without ``common``
+        all parts with shingles are named.
         """
         n, out = len(shingles), []
         if not n:
@@ -78,16 +83,67 @@ class Rule:
         low = bisect.bisect_right(self.first, self.least_partner(n)) - 1
         for band in range(low, bisect.bisect_right(self.first, n)):
             parts = self.parts[band]
+            spare = parts - self.differ[band] - 1
             part = (shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
             start = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             names, own = np.bitwise_xor.reduceat(shingles, start), part[start]
-            if parts - len(start) >= parts - self.differ[band]:
+            spare -= parts - len(start)
+            if spare < 0:
                 own = np.append(own, np.setdiff1d(np.arange(parts, dtype=np.uint64), own))
                 names = np.append(names, np.zeros(parts - len(start), np.uint64))
-            out.append(_mixed(names + _mixed(own + np.uint64(band << 40))))
+            names = _mixed(names + _mixed(own + np.uint64(band << 40)))
+            if common and spare > 0:
+                held = np.diff(np.append(start, n))
+                names = names[np.lexsort((names, held, -common.rank(names)))[spare:]]
+            out.append(names)
         return np.concatenate(out)
 
 
+class Common:
+    """The parts that most documents have, and how common they are (powers of two)."""
+
+    def __init__(self, names: np.ndarray, counts: np.ndarray):
+        order = np.argsort(names)
+        self.names, self.power = names[order], np.log2(counts[order]).astype(np.int8)
+
+    def rank(self, names: np.ndarray) -> np.ndarray:
+        if not len(self.names):
+            return np.zeros(len(names), np.int8)
+        at = np.minimum(np.searchsorted(self.names, names), len(self.names) - 1)
+        return np.where(self.names[at] == names, self.power[at], 0)
+
+
+def _repeated_parts(rule: Rule):
+    """Parts that several documents of a task have, with their number."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def found() -> pa.RecordBatch:
+            name, n = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(name[n > 1].view(np.int64)), pa.array(n[n > 1])], ["name", "n"])
+
+        for batch in batches:
+            for shingles in shingle_sets(batch.column(0), rule.words):
+                held.append(rule.signatures(shingles))
+                size += len(held[-1])
+                if size >= HELD:
+                    yield found()
+                    size = 0
+        if held:
+            yield found()
+
+    return run
+
+
+def common_parts(rule: Rule, texts: DataFrame) -> Common:
+    """The ``COMMON`` most common parts.  They only decide which parts are left out, never which sets link."""
+    counts = texts.select("text").mapInArrow(_repeated_parts(rule), "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), "name").limit(COMMON).toArrow()
+    return Common(top.column("name").to_numpy().view(np.uint64), top.column("n").to_numpy())
+
+
 def _set_name(words: int):
     @F.arrow_udf("n long, name binary")
     def run(text: pa.Array) -> pa.Array:
@@ -111,7 +167,7 @@ def _first_of(name: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return name, ids, ids[np.flatnonzero(new)][np.cumsum(new) - 1], new
 
 
-def _shared_here(rule: Rule):
+def _shared_here(rule: Rule, common: Common):
     """Signatures with the smallest id that has them here, and the pairs found on the way.
 
     A signature leaves a task once, however many documents have it.
@@ -131,7 +187,7 @@ def _shared_here(rule: Rule):
         size = 0
         for batch in batches:
             for doc, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), rule.words), strict=True):
-                names = rule.signatures(shingles)
+                names = rule.signatures(shingles, common)
                 held.append((names, np.full(len(names), doc, np.int64)))
                 size += len(names)
                 if size >= HELD:
@@ -243,7 +299,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     firsts = settle(named.filter("n > 0").groupBy("name").agg(F.min("doc_id").alias("first"), F.first("n").alias("n")))
     alone = firsts.select(F.col("first").alias("doc_id"), "n")
     texts = join_small(docs.select("doc_id", utf8("text").alias("text")), alone.select("doc_id"), "doc_id", firsts.count() * 16)
-    pairs = (texts.select("doc_id", "text").mapInArrow(_shared_here(rule), "key long, a long, b long").repartition("key")
+    pairs = (texts.select("doc_id", "text").mapInArrow(_shared_here(rule, common_parts(rule, texts)), "key long, a long, b long").repartition("key")
              .mapInArrow(_shared_anywhere, "a long, b long"))
     # Candidates share a size band as well, so each band of a group is a group of its own.
     groups = (components(pairs).withColumnRenamed("id", "doc_id").join(alone, "doc_id")
