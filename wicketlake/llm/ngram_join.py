@@ -7,6 +7,8 @@ both sizes together.  The join rests on that bound:
 1. For each band of sizes, the space of shingles is cut into more parts than
    linked sets can differ in.  Some part is then the same in both, and so is the
    exclusive-or of its shingles.  Documents that share such a part are candidates.
+   There are more parts than needed, so each set leaves out its most common ones;
+   passages that many documents share then make few candidates.
 2. Candidates are compared in groups by sketches of 1024 bits, in which every
    shingle flips one bit.  The bits that differ never outnumber the shingles
    that differ, so a sketch rules pairs out without error.
