@@ -34,6 +34,38 @@ def test_player_filter_and_columns_reach_the_scan(spark, odd_dir):
     assert f.deliveries is not None
 
 
+BALL_SUMS = [
+    "derive_results", "match_summary", "result_agreement", "batter_innings", "batting_milestones", "score_records",
+    "chase_records",
+]
+
+
+@pytest.mark.parametrize("name", BALL_SUMS)
+def test_balls_are_summed_without_sorting(spark, odd_dir, name):
+    jobs.ingest_deliveries(spark, odd_dir)
+    lines = plan_of(getattr(jobs, name)(spark, odd_dir)).splitlines()
+    scans = [n for n, line in enumerate(lines) if "FileScan" in line and "_runs#" in line]
+    assert scans
+    for scan in scans:
+        # The nearest aggregate above a scan is the one that reads its rows.
+        assert "HashAggregate" in next(line for line in reversed(lines[:scan]) if "Aggregate" in line)
+
+
+def test_current_records_take_one_shuffle(spark, odd_dir):
+    jobs.ingest_matches(spark, odd_dir)
+    assert plan_of(Feeds(spark, odd_dir).current).count("Exchange") == 1
+
+
+def test_rivalries_build_no_grid_of_teams(spark, odd_dir):
+    plan = plan_of(jobs.rivalries(spark, odd_dir))
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_home_record_reads_matches_once(spark, odd_dir):
+    jobs.ingest_matches(spark, odd_dir)
+    assert plan_of(jobs.home_record(spark, odd_dir)).count("FileScan") == 1
+
+
 def test_ball_windows_are_partitioned_by_innings(spark, odd_dir):
     plan = plan_of(jobs.innings_progress(spark, odd_dir))
     assert "SinglePartition" not in plan and "Window" in plan

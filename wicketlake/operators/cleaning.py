@@ -100,19 +100,25 @@ def resolve_latest(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     Per id the records with the greatest ``ingested_at`` are kept; equal
     records count once.  An id whose latest landing holds one record goes to
     ``current``; one with several different records goes to ``quarantine``.
-    Only aggregates and joins on (id, landing time) are used, so an id that
-    landed very many times is reduced map-side instead of being sorted in one
-    task.
+    Records without an id or a landing time are left out.
+
+    One aggregate per id holds the least and the greatest of its latest
+    records, which differ when the landing is in conflict.  An id that landed
+    very many times is thus reduced map-side, and current records take a
+    single shuffle.
     """
-    cols = records.columns
-    latest = records.groupBy(F.col("id").alias("__id")).agg(F.max("ingested_at").alias("__latest"))
-    newest = records.join(
-        latest, (F.col("id") == F.col("__id")) & (F.col("ingested_at") == F.col("__latest")), "left_semi"
+    landed = records.where(F.col("id").isNotNull() & F.col("ingested_at").isNotNull())
+    record = F.struct(*records.columns).alias("record")
+    latest = landed.groupBy("id").agg(
+        F.min(F.struct((-F.unix_micros("ingested_at")).alias("newest_first"), record)).alias("least"),
+        F.max(F.struct("ingested_at", record)).alias("greatest"),
+    )
+    agrees = F.col("least.record") == F.col("greatest.record")
+    current = latest.where(agrees).select(*[F.col(f"greatest.record.{c}").alias(c) for c in records.columns])
+    conflicts = latest.where(~agrees).select(F.col("id").alias("__id"), F.col("greatest.ingested_at").alias("__latest"))
+    quarantine = records.join(
+        conflicts, (F.col("id") == F.col("__id")) & (F.col("ingested_at") == F.col("__latest")), "left_semi"
     ).dropDuplicates()
-    counts = newest.groupBy("id").agg(F.count(F.lit(1)).alias("__n"))
-    tagged = newest.join(counts, "id")
-    current = tagged.where(F.col("__n") == 1).select(*cols)
-    quarantine = tagged.where(F.col("__n") > 1).select(*cols)
     return current, quarantine
 
 

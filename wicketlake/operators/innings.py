@@ -63,19 +63,26 @@ def batting_order(current: DataFrame) -> DataFrame:
 
 
 def _innings_pivot(deliveries: DataFrame) -> DataFrame:
-    """Per match: runs, wickets, legal balls and batting side of innings 1 and 2."""
-    d = regular_innings(deliveries)
+    """Per match: runs, wickets, legal balls and batting side of innings 1 and 2.
+
+    Balls are summed per batting side first.  The least name is then taken over
+    those few rows, since an aggregate that holds text has to sort its input.
+    """
+    batted = regular_innings(deliveries).groupBy("match_id", "inning", "batting_team").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("total_runs").alias("runs"),
+        F.sum("is_wicket").alias("wickets"),
+        F.count_if(not_extra("wides", "noballs")).alias("legal_balls"),
+    )
     aggs = []
     for i in (1, 2):
         here = F.col("inning") == i
+        aggs.append(F.min(F.when(here, F.col("batting_team"))).alias(f"bat_{i}"))
         aggs += [
-            F.count_if(here).alias(f"rows_{i}"),
-            F.min(F.when(here, F.col("batting_team"))).alias(f"bat_{i}"),
-            F.coalesce(F.sum(F.when(here, F.col("total_runs"))), F.lit(0)).cast("long").alias(f"runs_{i}"),
-            F.coalesce(F.sum(F.when(here, F.col("is_wicket"))), F.lit(0)).cast("long").alias(f"wickets_{i}"),
-            F.count_if(here & not_extra("wides", "noballs")).alias(f"legal_balls_{i}"),
+            F.coalesce(F.sum(F.when(here, F.col(c))), F.lit(0)).cast("long").alias(f"{c}_{i}")
+            for c in ("rows", "runs", "wickets", "legal_balls")
         ]
-    return d.groupBy("match_id").agg(*aggs)
+    return batted.groupBy("match_id").agg(*aggs)
 
 
 def derive_results(deliveries: DataFrame) -> DataFrame:

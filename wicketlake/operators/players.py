@@ -149,18 +149,26 @@ def top_bowlers(bowling: DataFrame, k: int = 10) -> DataFrame:
 
 
 def batter_innings(deliveries: DataFrame) -> DataFrame:
-    """One line per batter and innings: runs, balls, boundaries, out or not."""
+    """One line per batter and innings: runs, balls, boundaries, out or not.
+
+    Balls are summed per batting side before the least team name is taken, so
+    that they are hashed instead of sorted.
+    """
     d = regular_innings(deliveries)
     lines = (
         d.where(F.col("batsman").isNotNull())
-        .groupBy("match_id", "inning", "batsman")
+        .groupBy("match_id", "inning", "batsman", "batting_team")
         .agg(
-            F.min("batting_team").alias("batting_team"),
-            F.sum("batsman_runs").cast("long").alias("runs"),
+            F.sum("batsman_runs").alias("runs"),
             F.count_if(not_extra("wides")).alias("balls"),
             F.count_if(F.col("batsman_runs") == 4).alias("fours"),
             F.count_if(F.col("batsman_runs") == 6).alias("sixes"),
         )
+        .groupBy("match_id", "inning", "batsman")
+        .agg(
+            F.min("batting_team").alias("batting_team"),
+            *[F.sum(c).cast("long").alias(c) for c in ("runs", "balls", "fours", "sixes")],
+        )
     )
     outs = (
         d.where((F.col("dismissal_kind") != "retired hurt") & (F.col("player_dismissed") != ""))
@@ -189,8 +197,10 @@ def batting_milestones(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     innings = (
         regular_innings(deliveries)
         .where(F.col("batsman").isNotNull())
+        .groupBy("match_id", "inning", "batsman", "batting_team")
+        .agg(F.sum("batsman_runs").alias("score"))
         .groupBy("match_id", "inning", "batsman")
-        .agg(F.sum("batsman_runs").cast("long").alias("score"), F.min("batting_team").alias("team"))
+        .agg(F.sum("score").cast("long").alias("score"), F.min("batting_team").alias("team"))
     )
     days = match_days(matches).select(F.col("id").alias("match_id"), "match_date")
     innings = innings.join(days, "match_id", "left")

@@ -96,6 +96,24 @@ def team_list(matches: DataFrame) -> DataFrame:
     return t.where(F.col("team").isNotNull()).select("team").distinct()
 
 
+def _met(matches: DataFrame) -> DataFrame:
+    pairs = team_matches(matches).where(F.col("team") != F.col("opponent"))
+    return pairs.groupBy("team", "opponent").agg(F.count(F.lit(1)).alias("played"), F.count_if("won").alias("won"))
+
+
+def _with_rates(pairs: DataFrame) -> DataFrame:
+    return pairs.select(
+        "team", "opponent", "played", "won",
+        (F.col("played") - F.col("won")).alias("lost"),
+        F.coalesce(round_half_even(ratio("won", "played") * 100, 1), F.lit(0.0)).alias("win_pct"),
+    )
+
+
+def met_opponents(matches: DataFrame) -> DataFrame:
+    """The rows of :func:`head_to_head` for pairs that met, without building the grid."""
+    return _with_rates(_met(matches))
+
+
 def head_to_head(matches: DataFrame, decided_only: bool = False) -> DataFrame:
     """Every ordered pair of different teams, zeros for pairs that never met.
 
@@ -110,17 +128,7 @@ def head_to_head(matches: DataFrame, decided_only: bool = False) -> DataFrame:
     grid = teams.crossJoin(teams.select(F.col("team").alias("opponent"))).where(
         F.col("team") != F.col("opponent")
     )
-    met = (
-        team_matches(matches)
-        .groupBy("team", "opponent")
-        .agg(F.count(F.lit(1)).alias("played"), F.count_if("won").alias("won"))
-    )
-    h2h = grid.join(met, ["team", "opponent"], "left").fillna(0, ["played", "won"])
-    return h2h.select(
-        "team", "opponent", "played", "won",
-        (F.col("played") - F.col("won")).alias("lost"),
-        F.coalesce(round_half_even(ratio("won", "played") * 100, 1), F.lit(0.0)).alias("win_pct"),
-    )
+    return _with_rates(grid.join(_met(matches), ["team", "opponent"], "left").fillna(0, ["played", "won"]))
 
 
 def toss_impact(current: DataFrame) -> DataFrame:
@@ -230,22 +238,25 @@ def streaks(current: DataFrame) -> DataFrame:
 
 
 def home_record(current: DataFrame) -> DataFrame:
-    """Win % at home and away; home is the ground a team played at most."""
-    s = sides(current, per_record=True).where(F.col("team").isNotNull()).select(
-        "team", "venue", _is("winner", "team").alias("won")
+    """Win % at home and away; home is the ground a team played at most.
+
+    Matches are counted once per team and ground; home and away both follow
+    from that small table.  Matches at an unnamed ground count as away.
+    """
+    grounds = sides(current, per_record=True).where(F.col("team").isNotNull()).groupBy("team", "venue").agg(
+        F.count(F.lit(1)).alias("played"), F.count_if(_is("winner", "team")).alias("won")
     )
-    home = (
-        s.groupBy("team", "venue").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("team").agg(first_in_order(["venue"], [-F.col("n"), F.col("venue")]).alias("h"))
-        .select("team", F.col("h.venue").alias("home_venue"))
+    rec = grounds.groupBy("team").agg(
+        first_in_order(["venue", "played", "won"], [-F.col("played"), F.col("venue")]).alias("home"),
+        F.sum("played").alias("played"), F.sum("won").alias("won"),
     )
-    at_home = F.coalesce(F.col("venue") == F.col("home_venue"), F.lit(False))
-    rec = s.join(home, "team").groupBy("team", "home_venue").agg(
-        F.count_if(at_home).alias("home_played"),
-        F.count_if(at_home & F.col("won")).alias("home_won"),
-        F.count_if(~at_home).alias("away_played"),
-        F.count_if(~at_home & F.col("won")).alias("away_won"),
+    named = F.col("home.venue").isNotNull()
+    rec = rec.select(
+        "team", "played", "won", F.col("home.venue").alias("home_venue"),
+        F.when(named, F.col("home.played")).otherwise(0).alias("home_played"),
+        F.when(named, F.col("home.won")).otherwise(0).alias("home_won"),
     )
+    rec = rec.withColumns({f"away_{c}": F.col(c) - F.col(f"home_{c}") for c in ("played", "won")})
     return rec.select(
         "team", "home_venue", "home_played", "home_won",
         round_half_even(ratio("home_won", "home_played") * 100, 1).alias("home_win_pct"),

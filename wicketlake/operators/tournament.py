@@ -337,9 +337,13 @@ def first_innings_quantiles(current: DataFrame, deliveries: DataFrame, accuracy:
 
 
 def _innings_lines(current: DataFrame, deliveries: DataFrame) -> DataFrame:
-    inn = regular_innings(deliveries).groupBy("match_id", "inning").agg(
-        F.sum("total_runs").cast("long").alias("runs"),
-        F.sum("is_wicket").cast("long").alias("wickets"),
+    # Balls are summed per pair of sides first; the least names are taken over the few rows left.
+    pairs = regular_innings(deliveries).groupBy("match_id", "inning", "batting_team", "bowling_team").agg(
+        F.sum("total_runs").alias("runs"), F.sum("is_wicket").alias("wickets")
+    )
+    inn = pairs.groupBy("match_id", "inning").agg(
+        F.sum("runs").cast("long").alias("runs"),
+        F.sum("wickets").cast("long").alias("wickets"),
         F.min("batting_team").alias("team"),
         F.min("bowling_team").alias("opponent"),
     )

@@ -340,7 +340,7 @@ def toss_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rivalries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's best, worst and most frequent opponent, and its level rivalries."""
-    return teams.rivalries(head_to_head(spark, data_dir))
+    return teams.rivalries(teams.met_opponents(Feeds(spark, data_dir).matches))
 
 
 def season_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
