@@ -70,3 +70,16 @@ def test_derived_results_on_fixture(feeds):
     from wicketlake.operators import innings
     got = {r["match_id"]: (r["result"], r["margin"], r["winner"]) for r in innings.derive_results(feeds[1]).collect()}
     assert got == {1: ("runs", 3, "Harbour Herons"), 2: ("wickets", 10, "Harbour Herons")}
+
+
+def test_total_records(spark):
+    # Invented teams; the second has no lowest innings.
+    sides = ("runs", "wickets", "opponent", "season", "match_id")
+    columns = ["team string"] + [f"{s}_{c} {'string' if c == 'opponent' else 'long'}" for s in ("high", "low") for c in sides]
+    rows = [
+        ("Herons", 210, 5, "Otters", 2019, 7, 90, 10, "Larks", 2020, 9),
+        ("Otters", 231, 6, "Herons", 2019, 8, None, None, None, None, None),
+        ("Larks", 231, 4, "Herons", 2021, 12, 90, 8, "Herons", 2018, 2),
+    ]
+    found = tournament.total_records(spark.createDataFrame(rows, ", ".join(columns))).collect()
+    assert [tuple(r) for r in found] == [("Larks", 231, 4, "Herons", 2021, 12, "Herons", 90, 10, "Larks", 2020, 9)]

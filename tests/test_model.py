@@ -46,6 +46,9 @@ def test_saved_model_scores_identically(spark, odd_dir, scratch):
     fixtures = cleaning.normalize_teams(f.fixtures, ("team1", "team2", "toss_winner"), f.aliases)
     fixtures = fixtures.where(F.col("team1") != F.col("team2"))
     first = spark_rows(wm.score(fixtures))
+    one = fixtures.orderBy("fixture_id").first()
+    alone = wm.score_match(spark, *[one[c] for c in ("team1", "team2", "toss_winner", "toss_decision", "venue")])
+    assert tuple(alone.first()) == tuple(wm.score(fixtures.where(F.col("fixture_id") == one["fixture_id"])).first())[1:]
     path = wm.save(spark, f"{scratch}/model")
     again = spark_rows(winmodel.WinModel.load(spark, f"{scratch}/model").score(fixtures))
     assert first == again and path.startswith(f"{scratch}/model/v")

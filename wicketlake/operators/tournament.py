@@ -369,6 +369,22 @@ def score_records(current: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def total_records(records: DataFrame) -> DataFrame:
+    """The highest and the lowest innings of all teams in one row, from :func:`score_records`."""
+    fields = ("runs", "wickets", "opponent", "season", "match_id")
+    best = records.agg(
+        first_in_order(["team", *[f"high_{c}" for c in fields]],
+                       [-F.col("high_runs"), F.col("high_wickets"), F.col("high_match_id")]).alias("high"),
+        # A team may lack a lowest innings; such teams come last.
+        first_in_order(["team", *[f"low_{c}" for c in fields]],
+                       [F.col("low_runs").isNull(), F.col("low_runs"), -F.col("low_wickets"), F.col("low_match_id")]).alias("low"),
+    )
+    return best.select(*[
+        column for side in ("high", "low")
+        for column in (F.col(f"{side}.team").alias(f"{side}_team"), *[F.col(f"{side}.{side}_{c}").alias(f"{side}_{c}") for c in fields])
+    ])
+
+
 def chase_records(current: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Highest successful chase and lowest total defended, in one aggregate."""
     lines = _innings_lines(current, deliveries)

@@ -141,6 +141,17 @@ class WinModel:
             round_half_even(F.greatest(F.col("p_team1"), 1 - F.col("p_team1")) * 100, 2).alias("confidence"),
         )
 
+    def score_match(
+        self, spark: SparkSession, team1: str, team2: str, toss_winner: str | None = None,
+        toss_decision: str | None = None, venue: str | None = None,
+    ) -> DataFrame:
+        """:meth:`score` for one match given by plain values, with current team names."""
+        match = spark.createDataFrame(
+            [(0, team1, team2, toss_winner, toss_decision, venue)],
+            "fixture_id long, team1 string, team2 string, toss_winner string, toss_decision string, venue string",
+        )
+        return self.score(match).drop("fixture_id")
+
 
 def train_win_model(matches: DataFrame, test_fraction: float = 0.05, seed: int = 7, **params) -> tuple[WinModel, DataFrame]:
     """Fit on the 'train' rows of the holdout split and measure on 'test'.

@@ -497,6 +497,11 @@ def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return tournament.score_records(f.current, f.deliveries)
 
 
+def total_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest and the lowest innings of the whole competition."""
+    return tournament.total_records(score_records(spark, data_dir))
+
+
 def chase_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest successful chase and lowest total defended."""
     f = Feeds(spark, data_dir)
