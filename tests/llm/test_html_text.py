@@ -16,6 +16,11 @@ def test_blocks_decode_text_and_ignore_markup():
     assert blocks("") == [] and blocks("<p>  <script>never closed") == []
 
 
+def test_text_after_custom_and_self_closed_elements_stays():
+    page = "<p>a<svg-icon name='x'></svg-icon> b</p><select-menu>c</select-menu><p>d<svg/> e<svg width='1' /> f<svg><text>no</text></svg> g</p>"
+    assert [t for t, _ in blocks(page)] == ["a b", "c", "d e f g"]
+
+
 def test_gradient_matches_differences():
     rng = np.random.default_rng(0)
     w, x = rng.normal(0, 0.5, (3 + 2 + 1, 8)), rng.normal(size=(4, 2, 3))
