@@ -81,3 +81,10 @@ def test_season_backtest_trains_on_earlier_seasons(spark):
         assert out[s]["test_rows"] == per_season[s]
         assert out[s]["train_rows"] == sum(n for t, n in per_season.items() if t < s)
         assert 0 <= out[s]["accuracy"] <= 1 and 0.5 <= out[s]["majority_rate"] <= 1
+
+
+def test_season_backtest_fits_the_learner_of_the_saved_model(spark, monkeypatch):
+    fitted, fit = [], winmodel.fit
+    monkeypatch.setattr(winmodel, "fit", lambda rows, **params: fitted.append(rows.count()) or fit(rows, **params))
+    out = winmodel.season_backtest(planted_matches(spark), maxIter=2).collect()
+    assert sorted(fitted) == sorted(r["train_rows"] for r in out) and fitted

@@ -7,10 +7,10 @@ built from, so scoring later rebuilds exactly the features it learned on.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketlake.functions import round_half_even
-from wicketlake.operators.boosting import fit_trees
 from wicketlake.operators.evaluation import classifier_metrics, majority_rate
 from wicketlake.operators.features import (
     CODED_COLUMNS,
@@ -41,8 +40,6 @@ MODEL_INPUTS = [f"{c}_code" for c in CODED_COLUMNS] + FEATURE_COLUMNS
 FEATURE_NAMES = CODED_COLUMNS + FEATURE_COLUMNS
 # Boosting settings: 300 trees, learning rate 0.05, depth 5, seed 42.
 ROWS_PER_TASK = 50_000
-# Match records that the backtest may hold in one task.
-HISTORY_ROWS = 2_000_000
 DEFAULT_PARAMS = {"maxIter": 300, "stepSize": 0.05, "maxDepth": 5, "seed": 42}
 
 
@@ -178,43 +175,31 @@ def train_win_model(matches: DataFrame, test_fraction: float = 0.05, seed: int =
     return wm, metrics
 
 
-def _season_predictions(settings: dict):
-    """Fit on a season's history and predict the season, inside one task."""
-
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["season", "id", "target"], kind="stable")
-        x, past = np.array(rows["inputs"].tolist(), np.float64), (rows["season"] < rows["tested"]).to_numpy()
-        model = fit_trees(x[past], rows["target"].to_numpy(np.float64)[past], rounds=settings["maxIter"],
-                          depth=settings["maxDepth"], rate=settings["stepSize"])
-        test = rows[~past]
-        return pd.DataFrame({"season": test["tested"], "train_rows": int(past.sum()), "actual": test["target"].astype(int),
-                             "predicted": (model.score(x[~past]) > 0.5).astype(int)})
-
-    return run
-
-
-def season_backtest(matches: DataFrame, **params) -> DataFrame:
+def season_backtest(matches: DataFrame, parallelism: int = 8, **params) -> DataFrame:
     """Train on all earlier seasons, test on the next, for every season.
 
-    Features are leak-free (:func:`match_features_prior`).  A fit needs a season's
-    whole history of match records, ten numbers each, and hundreds of passes over
-    it; every season is therefore fitted inside one task, all seasons side by side.
-    A league plays some hundred matches a season, so decades of history are a few
-    megabytes; :data:`HISTORY_ROWS` guards that bound.
+    Features are leak-free (:func:`match_features_prior`).  Each season is fitted by
+    the learner of :func:`train_win_model`, whose tasks share the history however long
+    it is.  The fits are independent Spark jobs, submitted from a few threads so that
+    small fits overlap.
     """
     rows = training_rows(matches)
     codes = encode_labels(rows)
     feats = match_features_prior(rows, with_date=True).withColumn("season", F.year("date"))
-    data = stored(assemble(feats, codes).select("season", "id", F.col("target").cast("int").alias("target"),
-                                                vector_to_array("features").alias("inputs")))
-    if data.count() > HISTORY_ROWS:
-        raise ValueError(f"season_backtest fits each season in one task; more than {HISTORY_ROWS} matches need train_win_model per season")
-    # One row per season; each season's rows go to the fits of all later seasons.
-    seasons = data.groupBy().agg(F.array_sort(F.collect_set("season")).alias("all"))
-    tested = F.explode(F.filter("all", lambda s: (s >= F.col("season")) & (s > F.col("all")[0]))).alias("tested")
-    found = data.join(F.broadcast(seasons)).select("season", "id", "target", "inputs", tested).groupBy("tested").applyInPandas(
-        _season_predictions({**DEFAULT_PARAMS, **params}), "season int, train_rows long, actual int, predicted int")
-    wins = F.avg("actual")
-    return found.groupBy("season").agg(
-        F.max("train_rows").alias("train_rows"), F.count(F.lit(1)).alias("test_rows"),
-        F.avg((F.col("actual") == F.col("predicted")).cast("double")).alias("accuracy"), F.greatest(wins, 1 - wins).alias("majority_rate"))
+    data = stored(assemble(feats, codes).select("season", "target", "features"))
+    sizes = {r["season"]: r["count"] for r in data.where("season is not null").groupBy("season").count().collect()}
+    seasons = sorted(sizes)
+
+    def one(season: int) -> DataFrame:
+        model = fit(data.where(F.col("season") < season), **params)
+        pred = holdout_predictions(model, data.where(F.col("season") == season))
+        return classifier_metrics(pred).crossJoin(majority_rate(pred)).select(
+            F.lit(season).cast("int").alias("season"), F.lit(sum(sizes[s] for s in seasons if s < season)).cast("long").alias("train_rows"),
+            F.col("rows").alias("test_rows"), "accuracy", "majority_rate")
+
+    # Later seasons have the most history and the longest fits; start them first.
+    with ThreadPoolExecutor(max(1, parallelism)) as pool:
+        frames = list(pool.map(one, seasons[1:][::-1]))
+    if not frames:
+        return data.sparkSession.createDataFrame([], "season int, train_rows long, test_rows long, accuracy double, majority_rate double")
+    return reduce(DataFrame.unionByName, frames)
