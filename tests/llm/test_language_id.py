@@ -1,6 +1,6 @@
 import random
 
-from wicketlake.llm.language_id import identify_languages
+from wicketlake.llm.language_id import identify_languages, learn_languages
 
 # Made-up languages with their own letters.
 LETTERS = {"aa": "abcdefgh", "bb": "ijklmnop", "cc": "abcdijkl"}
@@ -33,3 +33,9 @@ def test_without_known_languages_or_pages(spark):
     assert identify_languages(pages, docs).first().lang is None
     known = spark.createDataFrame([(1, "abc", "aa")], docs.schema)
     assert identify_languages(pages.limit(0), known).count() == 0
+
+
+def test_rare_languages_are_learned(spark):
+    rare = [f"r{n}" for n in range(12)]
+    docs = spark.createDataFrame([(i, text("aa", i, 20), x) for i, x in enumerate(["aa"] * 300 + rare)], "doc_id long, text string, lang string")
+    assert learn_languages(docs, sample=10)[0] == sorted(["aa", *rare])

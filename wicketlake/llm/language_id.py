@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wicketlake.llm.columns import settle, text_chunks, utf8
 
-#: Documents with a known language that letter sequences are learned from, at most.
+#: Documents of each language that letter sequences are learned from, about; all of a rarer one.
 SAMPLE = 4000
 GRAMS = 1 << 13
 #: Neighbouring letter sequences say much the same, so each counts for a part only.
@@ -49,10 +49,16 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
-    """Languages of ``docs`` (lang, text) and the log probability of each letter sequence in them."""
-    chosen = docs.filter("lang is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    # At most ``sample`` ids are sent to the executors; texts stay where they are.
-    rows = (docs.filter("lang is not null").join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", utf8("text").alias("text")).mapInArrow(_counted, "lang string, gram long, n long")
+    """Languages of all ``docs`` (doc_id, lang, text) and the log probability of each letter sequence in them.
+
+    Sequences are counted in about ``sample`` documents of each language, chosen by the
+    hash of doc_id, and in all documents of a language with fewer.
+    """
+    known = docs.filter("lang is not null")
+    # One row per language is sent to the executors; texts stay where they are.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("documents"))
+    chosen = known.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("documents") < sample * (1 << 30))
+    rows = (chosen.select("lang", utf8("text").alias("text")).mapInArrow(_counted, "lang string, gram long, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     langs = sorted(rows.lang.unique())
     counts = np.full((len(langs), GRAMS), 0.5)
