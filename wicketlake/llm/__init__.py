@@ -12,6 +12,8 @@ Every operator takes a DataFrame of documents and returns a DataFrame:
 * ``html_text``       - main text of web pages.
 * ``mixing``          - share of each source in a training mix.
 * ``sharding``        - shuffled, evenly filled shards.
+* ``run_collapse``    - stretches of words that repeat themselves.
+* ``clustering``      - vectors grouped around centroids.
 
 ``queries`` has ready-made jobs of ``(spark, data_dir)``.  Nothing else in the
 library depends on this package.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wicketlake.llm.clustering import cluster_vectors
 from wicketlake.llm.decontamination import find_benchmark
 from wicketlake.llm.exact_dedup import exact_duplicates
 from wicketlake.llm.html_text import main_text
@@ -90,3 +91,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     found = main_text(_read(spark, data_dir, "pages"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of forty centroids of every vector."""
+    return cluster_vectors(_read(spark, data_dir, "embeddings"))
