@@ -12,6 +12,7 @@ Every operator takes a DataFrame of documents and returns a DataFrame:
 * ``html_text``       - main text of web pages.
 * ``mixing``          - share of each source in a training mix.
 * ``sharding``        - shuffled, evenly filled shards.
+* ``passage_dedup``   - word passages that start earlier in the corpus.
 * ``run_collapse``    - stretches of words that repeat themselves.
 * ``clustering``      - vectors grouped around centroids.
 

@@ -13,6 +13,7 @@ from wicketlake.llm.language_id import identify_languages
 from wicketlake.llm.line_dedup import drop_template_lines
 from wicketlake.llm.mixing import mix_sources
 from wicketlake.llm.ngram_join import similar_documents
+from wicketlake.llm.passage_dedup import remove_earlier_passages
 from wicketlake.llm.quality import ACCEPT, fit_quality, score_quality
 from wicketlake.llm.sharding import shard_documents
 from wicketlake.llm.suffix_dedup import remove_repeated_passages
@@ -96,3 +97,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest of forty centroids of every vector."""
     return cluster_vectors(_read(spark, data_dir, "embeddings"))
+
+
+def earlier_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages that start earlier, and a digest of the rest."""
+    left = remove_earlier_passages(_read(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
