@@ -36,7 +36,7 @@ from wicketlake.llm.words import Words, read_words
 WINDOW = 20
 ANCHOR = 8
 #: Text whose anchors, and later passages, one task compares.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 3_000_000
 #: An anchor that more blocks have is dealt out window by window.
 MANY_BLOCKS = 64
 #: Answers up to this size are sent to every executor.
