@@ -34,7 +34,7 @@ def planted_matches(spark, n=600):
 
 
 def test_planted_signal_is_learned(spark):
-    wm, metrics = winmodel.train_win_model(planted_matches(spark), test_fraction=0.3, maxIter=10)
+    wm, metrics = winmodel.train_win_model(planted_matches(spark), test_fraction=0.3, trees=10)
     m = metrics.first()
     assert m["test_rows"] > 100 and m["train_rows"] + m["test_rows"] == 600
     assert 0 <= m["accuracy"] <= 1 and m["accuracy"] > m["majority_rate"] + 0.1
@@ -42,7 +42,7 @@ def test_planted_signal_is_learned(spark):
 
 def test_saved_model_scores_identically(spark, odd_dir, scratch):
     f = Feeds(spark, odd_dir)
-    wm, _ = winmodel.train_win_model(f.matches, maxIter=5)
+    wm, _ = winmodel.train_win_model(f.matches, trees=5)
     fixtures = cleaning.normalize_teams(f.fixtures, ("team1", "team2", "toss_winner"), f.aliases)
     fixtures = fixtures.where(F.col("team1") != F.col("team2"))
     first = spark_rows(wm.score(fixtures))
@@ -71,20 +71,32 @@ def test_metrics_formulas(spark):
     assert evaluation.classifier_metrics(none).first()["f1"] == 0.0
 
 
-def test_season_backtest_trains_on_earlier_seasons(spark):
+def test_season_backtest_trains_on_earlier_seasons(spark, monkeypatch):
+    fitted, fit = [], winmodel.fit
+    monkeypatch.setattr(winmodel, "fit", lambda rows, **params: fitted.append(rows.count()) or fit(rows, **params))
     matches = planted_matches(spark)
-    out = {r["season"]: r for r in winmodel.season_backtest(matches, maxIter=5).collect()}
+    predictions = winmodel.backtest_predictions(matches, trees=20).cache()
+    out = {r["season"]: r for r in winmodel.season_backtest(predictions).collect()}
     per_season = {r["s"]: r["n"] for r in matches.groupBy(F.year("date").alias("s")).agg(F.count(F.lit(1)).alias("n")).collect()}
     seasons = sorted(per_season)
-    assert sorted(out) == seasons[1:]
+    assert sorted(out) == seasons[1:] and sorted(fitted) == sorted(r["train_rows"] for r in out.values())
     for s in seasons[1:]:
         assert out[s]["test_rows"] == per_season[s]
         assert out[s]["train_rows"] == sum(n for t, n in per_season.items() if t < s)
-        assert 0 <= out[s]["accuracy"] <= 1 and 0.5 <= out[s]["majority_rate"] <= 1
-
-
-def test_season_backtest_fits_the_learner_of_the_saved_model(spark, monkeypatch):
-    fitted, fit = [], winmodel.fit
-    monkeypatch.setattr(winmodel, "fit", lambda rows, **params: fitted.append(rows.count()) or fit(rows, **params))
-    out = winmodel.season_backtest(planted_matches(spark), maxIter=2).collect()
-    assert sorted(fitted) == sorted(r["train_rows"] for r in out) and fitted
+        own = [r for r in predictions.where(F.col("season") == s).collect()]
+        assert out[s]["accuracy"] == pytest.approx(sum((r.p_team1 > 0.5) == (r.actual == 1) for r in own) / len(own))
+        ones = sum(r.actual for r in own) / len(own)
+        assert out[s]["majority_rate"] == pytest.approx(max(ones, 1 - ones))
+    bands = winmodel.confidence_check(predictions).collect()
+    tested = sum(r["test_rows"] for r in out.values())
+    assert sum(b.matches for b in bands) == tested
+    assert sum(b.matches * b.correct_pct for b in bands) == pytest.approx(100 * sum(r["test_rows"] * r["accuracy"] for r in out.values()))
+    assert all(b.confidence_from <= b.mean_confidence <= b.confidence_from + 10 for b in bands)
+    assert winmodel.backtest_predictions(matches.limit(0)).count() == 0
+
+
+def test_confidence_bands(spark):
+    rows = [(2020, 9, 1, 0.5), (2020, 9, 0, 0.5), (2020, 9, 1, 0.6), (2020, 9, 0, 0.05), (2020, 9, 1, 1.0), (2020, 9, 1, 0.31)]
+    bands = winmodel.confidence_check(spark.createDataFrame(rows, "season int, train_rows long, actual int, p_team1 double"))
+    got = {r.confidence_from: (r.matches, r.mean_confidence, r.correct_pct) for r in bands.collect()}
+    assert got == {50: (2, 50.0, 50.0), 60: (2, pytest.approx(64.5), 50.0), 90: (2, 97.5, 100.0)}

@@ -1,6 +1,6 @@
 """The match-winner model: gradient-boosted trees on the ten match features.
 
-Training, evaluation and batch scoring are Spark ML stages over DataFrames.
+Each fit is one Spark stage (:mod:`~wicketlake.operators.trees`), scoring a column.
 A trained model is saved together with the rate tables and label codes it was
 built from, so scoring later rebuilds exactly the features it learned on.
 """
@@ -9,11 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,45 +29,37 @@ from wicketlake.operators.features import (
     training_rows,
     venue_rate_lookup,
 )
+from wicketlake.operators.trees import ROWS_PER_TASK, BoostedTrees, fit_trees, probability_by
 from wicketlake.sources.tables import latest_version, mark_complete, new_version_path, shared_root
 
 # The ten inputs in the order the model learns them, and their display names.
 MODEL_INPUTS = [f"{c}_code" for c in CODED_COLUMNS] + FEATURE_COLUMNS
 FEATURE_NAMES = CODED_COLUMNS + FEATURE_COLUMNS
 # Boosting settings: 300 trees, learning rate 0.05, depth 5, seed 42.
-ROWS_PER_TASK = 50_000
-DEFAULT_PARAMS = {"maxIter": 300, "stepSize": 0.05, "maxDepth": 5, "seed": 42}
+DEFAULT_PARAMS = {"trees": 300, "rate": 0.05, "depth": 5, "seed": 42}
 
 
 def assemble(features: DataFrame, codes: DataFrame) -> DataFrame:
-    """Codes used as plain numbers plus the seven rates and flags, as one vector."""
+    """Codes used as plain numbers plus the seven rates and flags, as one array."""
     coded = apply_codes(features, codes)
-    coded = coded.withColumns({c: F.col(c).cast("double") for c in MODEL_INPUTS})
-    return VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features").transform(coded)
+    return coded.withColumn("features", F.array(*[F.col(c).cast("double") for c in MODEL_INPUTS]))
 
 
 def stored(assembled: DataFrame) -> DataFrame:
-    """The assembled rows computed once, in as many partitions as their number is worth.
-
-    Boosting runs several small jobs for each tree, so neither the plan behind the
-    rows nor needless partitions may be repeated in each.
-    """
+    """The assembled rows computed once, so that no fit repeats the plan behind them."""
     shared_root(assembled.sparkSession)
-    kept = assembled.checkpoint()
-    return kept.coalesce(1 + kept.count() // ROWS_PER_TASK)
+    return assembled.checkpoint()
 
 
-def fit(assembled: DataFrame, **params) -> GBTClassificationModel:
-    settings = {**DEFAULT_PARAMS, **params}
-    return GBTClassifier(labelCol="target", featuresCol="features", **settings).fit(assembled)
+def fit(assembled: DataFrame, **params) -> BoostedTrees:
+    return fit_trees(assembled, **{**DEFAULT_PARAMS, **params})
 
 
-def probability_of_team1(model: GBTClassificationModel, assembled: DataFrame) -> DataFrame:
-    scored = model.transform(assembled)
-    return scored.withColumn("p_team1", vector_to_array("probability")[1])
+def probability_of_team1(model: BoostedTrees, assembled: DataFrame) -> DataFrame:
+    return assembled.withColumn("p_team1", model.probability(F.col("features")))
 
 
-def holdout_predictions(model: GBTClassificationModel, assembled: DataFrame) -> DataFrame:
+def holdout_predictions(model: BoostedTrees, assembled: DataFrame) -> DataFrame:
     """(actual, predicted) with class 1 when its probability exceeds 0.5."""
     s = probability_of_team1(model, assembled)
     return s.select(
@@ -84,7 +72,7 @@ def holdout_predictions(model: GBTClassificationModel, assembled: DataFrame) ->
 class WinModel:
     """A fitted model with the rate tables and codes its features come from."""
 
-    model: GBTClassificationModel
+    model: BoostedTrees
     team_rates: DataFrame
     venue_rates: DataFrame
     h2h_rates: DataFrame
@@ -95,7 +83,7 @@ class WinModel:
     def save(self, spark: SparkSession, root: str, extras: dict[str, DataFrame] | None = None) -> str:
         """Write model, rates, codes and ``extras`` as a new complete version."""
         path = new_version_path(root)
-        self.model.write().save(f"{path}/model")
+        self.model.frame(spark).write.parquet(f"{path}/model")
         parts = {p: getattr(self, p) for p in self.PARTS} | (extras or {})
         for name, df in parts.items():
             df.write.mode("errorifexists").parquet(f"{path}/{name}")
@@ -112,14 +100,14 @@ class WinModel:
     @classmethod
     def load_version(cls, spark: SparkSession, path: str) -> "WinModel":
         parts = {p: spark.read.parquet(f"{path}/{p}") for p in cls.PARTS}
-        return cls(GBTClassificationModel.load(f"{path}/model"), **parts)
+        return cls(BoostedTrees.read(spark.read.parquet(f"{path}/model")), **parts)
 
     def features(self, rows: DataFrame, keep: list[str]) -> DataFrame:
         return features_from_rates(rows, self.team_rates, self.venue_rates, self.h2h_rates, keep)
 
     def importance(self, spark: SparkSession) -> DataFrame:
-        weights = self.model.featureImportances.toArray().tolist()
-        return spark.createDataFrame(list(zip(FEATURE_NAMES, [float(w) for w in weights])),
+        weights = self.model.importance(len(FEATURE_NAMES)).tolist()
+        return spark.createDataFrame(list(zip(FEATURE_NAMES, weights)),
                                      "feature string, importance double")
 
     def score(self, fixtures: DataFrame) -> DataFrame:
@@ -175,31 +163,46 @@ def train_win_model(matches: DataFrame, test_fraction: float = 0.05, seed: int =
     return wm, metrics
 
 
-def season_backtest(matches: DataFrame, parallelism: int = 8, **params) -> DataFrame:
-    """Train on all earlier seasons, test on the next, for every season.
+def backtest_predictions(matches: DataFrame, **params) -> DataFrame:
+    """(season, train_rows, actual, p_team1) of every row that a model of earlier seasons can be tested on.
 
-    Features are leak-free (:func:`match_features_prior`).  Each season is fitted by
-    the learner of :func:`train_win_model`, whose tasks share the history however long
-    it is.  The fits are independent Spark jobs, submitted from a few threads so that
-    small fits overlap.
+    Features are leak-free (:func:`match_features_prior`).  Each season has a model of its
+    own, fitted on all rows of the seasons before it.  Fits run side by side as far as the
+    cluster has room for all their tasks.
     """
     rows = training_rows(matches)
-    codes = encode_labels(rows)
     feats = match_features_prior(rows, with_date=True).withColumn("season", F.year("date"))
-    data = stored(assemble(feats, codes).select("season", "target", "features"))
-    sizes = {r["season"]: r["count"] for r in data.where("season is not null").groupBy("season").count().collect()}
+    data = stored(assemble(feats, encode_labels(rows)).where("season is not null").select("season", "target", "features"))
+    sizes = {r["season"]: r["count"] for r in data.groupBy("season").count().collect()}
     seasons = sorted(sizes)
+    history = {s: sum(sizes[t] for t in seasons if t < s) for s in seasons[1:]}
+    # Later seasons have the most history and the longest fits; start them first.
+    room = data.sparkSession.sparkContext.defaultParallelism // (1 + sum(sizes.values()) // ROWS_PER_TASK)
+    with ThreadPoolExecutor(max(1, room)) as pool:
+        models = dict(zip(seasons[:0:-1], pool.map(lambda s: fit(data.where(F.col("season") < s), **params), seasons[:0:-1])))
+    tested = data.where(F.col("season").isin(list(models))).withColumn("p_team1", probability_by(models, F.col("season"), F.col("features")))
+    known = data.sparkSession.createDataFrame(list(history.items()), "season int, train_rows long")
+    return tested.join(known, "season").select("season", "train_rows", F.col("target").cast("int").alias("actual"), "p_team1")
 
-    def one(season: int) -> DataFrame:
-        model = fit(data.where(F.col("season") < season), **params)
-        pred = holdout_predictions(model, data.where(F.col("season") == season))
-        return classifier_metrics(pred).crossJoin(majority_rate(pred)).select(
-            F.lit(season).cast("int").alias("season"), F.lit(sum(sizes[s] for s in seasons if s < season)).cast("long").alias("train_rows"),
-            F.col("rows").alias("test_rows"), "accuracy", "majority_rate")
 
-    # Later seasons have the most history and the longest fits; start them first.
-    with ThreadPoolExecutor(max(1, parallelism)) as pool:
-        frames = list(pool.map(one, seasons[1:][::-1]))
-    if not frames:
-        return data.sparkSession.createDataFrame([], "season int, train_rows long, test_rows long, accuracy double, majority_rate double")
-    return reduce(DataFrame.unionByName, frames)
+def season_backtest(predictions: DataFrame) -> DataFrame:
+    """Accuracy of each season's model on its season, next to the share of the commoner result.
+
+    ``predictions`` are those of :func:`backtest_predictions`.
+    """
+    right = (F.col("p_team1") > 0.5).cast("int") == F.col("actual")
+    share = F.avg("actual")
+    return predictions.groupBy("season", "train_rows").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.avg(right.cast("int")).alias("accuracy"), F.greatest(share, 1 - share).alias("majority_rate"))
+
+
+def confidence_check(predictions: DataFrame) -> DataFrame:
+    """How often predictions of each confidence came true, in bands of ten points.
+
+    ``predictions`` are those of :func:`backtest_predictions`; nothing is rescaled.
+    """
+    confidence = F.greatest("p_team1", 1 - F.col("p_team1")) * 100
+    right = (F.col("p_team1") > 0.5).cast("int") == F.col("actual")
+    band = F.least(F.floor(confidence / 10) * 10, F.lit(90)).cast("int")
+    return predictions.groupBy(band.alias("confidence_from")).agg(
+        F.count(F.lit(1)).alias("matches"), F.avg(confidence).alias("mean_confidence"), (F.avg(right.cast("int")) * 100).alias("correct_pct"))

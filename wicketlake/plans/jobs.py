@@ -571,7 +571,7 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Bumped whenever training rows, features or model settings change, so a
 # model saved under older rules is not reused.
-MODEL_RULES = "1"
+MODEL_RULES = "2"
 
 
 def _model_root(spark: SparkSession, data_dir: str) -> str:
@@ -624,9 +624,22 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_win_model(spark, data_dir).importance(spark)
 
 
+def _backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest predictions of these inputs, computed once and saved like the model."""
+    root = f"{_model_root(spark, data_dir)}/backtest"
+    if latest_version(spark, root) is None:
+        write_snapshot(winmodel.backtest_predictions(Feeds(spark, data_dir).matches), root)
+    return read_snapshot(spark, root)
+
+
 def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all earlier seasons, test on the next, for every season, with leak-free features."""
-    return winmodel.season_backtest(Feeds(spark, data_dir).matches)
+    return winmodel.season_backtest(_backtest(spark, data_dir))
+
+
+def confidence_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the backtest's predictions of each confidence came true."""
+    return winmodel.confidence_check(_backtest(spark, data_dir))
 
 
 # ---------------------------------------------------------------- matchups
