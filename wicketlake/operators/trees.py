@@ -3,9 +3,9 @@
 Boosting needs the sums of all rows for every level of every tree.  Started as
 Spark jobs, hundreds of trees would spend their time on scheduling, so the tasks
 of a single barrier stage keep their rows in memory and send each other their
-histograms instead.  Each task then picks the same splits.  Rows are spread over
-as many tasks as their number is worth and the cluster runs at once; there is no
-limit on their number.
+histograms instead.  Each task then picks the same splits.  There is no limit on the
+number of rows, but an exchange between tasks takes Spark about a second, so a stage
+has few and large tasks, and mostly one.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Rows that one task holds while the cluster has room for more tasks.
-ROWS_PER_TASK = 1_000_000
+#: Rows that one task holds (about a gigabyte) while the cluster has room for more tasks.
+ROWS_PER_TASK = 5_000_000
 #: Values between which each feature may be cut, and values that a task sends to find them.
 BINS = 64
 POINTS = 1024
@@ -119,35 +119,38 @@ def _boosted(x: np.ndarray, y: np.ndarray, trees: int, rate: float, depth: int,
     counts = _sent_by_all(np.array([n, y.sum()]))
     cuts = _cuts(x, counts[:, 0])
     rows, ones = counts.sum(0)
-    binned = np.stack([np.searchsorted(c, x[:, f]) for f, c in enumerate(cuts)], 1)
+    binned = np.stack([np.searchsorted(c, x[:, f]).astype(np.uint8) for f, c in enumerate(cuts)])
     limits = np.stack([np.append(c, np.full(BINS - len(c), np.inf)) for c in cuts])
     inner, leaves, random = 2 ** depth - 1, 2 ** depth, np.random.default_rng(seed)
     start = np.log((ones + 0.5) / (rows - ones + 0.5))
     yield np.zeros(inner, int), np.full(inner, np.inf), np.full(leaves, start), np.zeros(inner)
-    margin, slots = np.full(n, start), np.arange(width) * BINS
+    margin, each = np.full(n, start), np.arange(n)
     for _ in range(trees if 0 < ones < rows else 0):
         chance = 1 / (1 + np.exp(-margin))
-        values = np.stack([np.ones(n), y - chance, chance * (1 - chance)])
-        feature, threshold, gain = np.zeros(inner, int), np.full(inner, np.inf), np.zeros(inner)
+        values = (None, y - chance, chance * (1 - chance))  # count, slope and curve of the loss
+        feature, cut, gain = np.zeros(inner, int), np.full(inner, BINS), np.zeros(inner)
         node, order = np.zeros(n, np.int64), random.permutation(width)  # of equal splits, not always the first feature's
         for level in range(depth):
-            above, nodes = 2 ** level - 1, 2 ** level
-            cell = ((node - above)[:, None] * (width * BINS) + slots + binned).ravel()
-            own = np.stack([np.bincount(cell, np.repeat(v, width), nodes * width * BINS) for v in values])
-            below = _sent_by_all(own).sum(0).reshape(3, nodes, width, BINS)[:, :, order].cumsum(3)
-            rest = below[:, :, :, -1:] - below
-            saved = [slope ** 2 / (curve + ridge) for _, slope, curve in (below, rest, below[:, :, :, -1:])]
-            saved = np.where((below[0] >= least) & (rest[0] >= least), saved[0] + saved[1] - saved[2], 0).reshape(nodes, -1)
-            best = saved.argmax(1)
-            gain[above:above + nodes] = saved[np.arange(nodes), best]
-            split = above + np.flatnonzero(gain[above:above + nodes] > 1e-9)
-            feature[split] = order[best[split - above] // BINS]
-            threshold[split] = limits[feature[split], best[split - above] % BINS]
-            node = 2 * node + 1 + (x[np.arange(n), feature[node]] > threshold[node])
-        _, slope, curve = _sent_by_all(np.stack([np.bincount(node - inner, v, leaves) for v in values])).sum(0)
+            first, nodes = 2 ** level - 1, np.arange(2 ** level)
+            own = np.zeros((3, len(nodes), width, BINS))
+            for place, f in enumerate(order):
+                cell = (node - first) * BINS + binned[f]
+                for total, value in zip(own, values):
+                    total[:, place] = np.bincount(cell, value, len(nodes) * BINS).reshape(-1, BINS)
+            below = _sent_by_all(own).sum(0).cumsum(3)
+            whole = below[:, :, :, -1:]
+            rest = whole - below
+            saved = [slope ** 2 / (curve + ridge) for _, slope, curve in (below, rest, whole)]
+            saved = np.where((below[0] >= least) & (rest[0] >= least), saved[0] + saved[1] - saved[2], 0).reshape(len(nodes), -1)
+            best = np.where(saved.max(1) > 1e-9, saved.argmax(1), BINS - 1)  # without a split all rows go the lower way
+            at = first + nodes
+            gain[at], feature[at], cut[at] = saved[nodes, best], order[best // BINS], best % BINS
+            node = 2 * node + 1 + (binned[feature[node], each] > cut[node])
+        parts = below[1:, nodes, best // BINS, best % BINS]
+        slope, curve = np.stack([parts, whole[1:, :, 0, 0] - parts], 2).reshape(2, -1)
         leaf = rate * slope / (curve + ridge)
         margin += leaf[node - inner]
-        yield feature, threshold, leaf, gain
+        yield feature, np.where(cut < BINS - 1, limits[feature, np.minimum(cut, BINS - 1)], np.inf), leaf, gain
 
 
 def fit_trees(rows: DataFrame, trees: int = 300, rate: float = 0.05, depth: int = 5, seed: int = 42, least: int = 10, ridge: float = 1.0) -> BoostedTrees:
