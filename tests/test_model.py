@@ -47,8 +47,15 @@ def test_saved_model_scores_identically(spark, odd_dir, scratch):
     fixtures = fixtures.where(F.col("team1") != F.col("team2"))
     first = spark_rows(wm.score(fixtures))
     one = fixtures.orderBy("fixture_id").first()
-    alone = wm.score_match(spark, *[one[c] for c in ("team1", "team2", "toss_winner", "toss_decision", "venue")])
-    assert tuple(alone.first()) == tuple(wm.score(fixtures.where(F.col("fixture_id") == one["fixture_id"])).first())[1:]
+    alone = wm.score_match(f.aliases, *[one[c] for c in ("team1", "team2", "toss_winner", "toss_decision", "venue")])
+    assert tuple(alone.first())[5:] == tuple(wm.score(fixtures.where(F.col("fixture_id") == one["fixture_id"])).first())[4:]
+    alias = f.aliases.first()
+    with pytest.raises(ValueError):
+        wm.score_match(f.aliases, alias["old_name"], alias["old_name"])
+    assert wm.score_match(f.aliases, "Unseen A", "Unseen B").first()["toss_winner"] is None
+    moved = wm.explain(fixtures).groupBy("fixture_id").agg((F.sum("contribution") + F.first("neutral_p")).alias("p"), F.count("*").alias("n")).collect()
+    assert {r.n for r in moved} == {10}
+    assert {r.fixture_id: r.p for r in moved} == pytest.approx({r[0]: r[3] for r in first}, abs=1e-6)
     path = wm.save(spark, f"{scratch}/model")
     again = spark_rows(winmodel.WinModel.load(spark, f"{scratch}/model").score(fixtures))
     assert first == again and path.startswith(f"{scratch}/model/v")

@@ -1,6 +1,7 @@
 """Boosted trees: splits are learned, and the number of tasks changes nothing but rounding."""
 
 import random
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -42,3 +43,21 @@ def test_one_class_and_no_rows(spark):
     ones = spark.createDataFrame([([1.0, float(i)], 1) for i in range(20)], "features array<double>, target int")
     assert fit_trees(ones, trees=3).margin(np.zeros((1, 2)))[0] > 3
     assert fit_trees(ones.limit(0), trees=3).margin(np.zeros((1, 2)))[0] == 0
+
+
+def test_contributions_match_all_orders_of_switching():
+    random = np.random.default_rng(8)
+    shape = (6, 7)
+    model = BoostedTrees(random.integers(0, 4, shape), random.random(shape), random.normal(size=(6, 8)), np.ones(shape))
+    neutral, rows = np.full(4, 0.5), random.random((5, 4))
+    rows[0, 2] = 0.5
+    expected = np.zeros(rows.shape)
+    for n, row in enumerate(rows):
+        for order in permutations(range(4)):
+            now = neutral.copy()
+            for f in order:
+                before = 1 / (1 + np.exp(-model.margin(now[None])[0]))
+                now[f] = row[f]
+                expected[n, f] += (1 / (1 + np.exp(-model.margin(now[None])[0])) - before) / 24
+    got = model.contributions(rows, neutral)
+    assert got == pytest.approx(expected, abs=1e-12) and got[0, 2] == 0

@@ -13,6 +13,7 @@ from __future__ import annotations
 from base64 import b64decode, b64encode
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import factorial
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,47 @@ class BoostedTrees:
         """Probability of class 1 for a column of feature arrays."""
         return probability_by({0: self}, F.lit(0), features)
 
+    def contributions(self, x: np.ndarray, neutral: np.ndarray) -> np.ndarray:
+        """How much each feature moves the probability of class 1 of each row of ``x`` away from ``neutral``'s.
+
+        These are Shapley values: the change when a feature switches from its neutral value
+        to its own, averaged over all orders of switching.  A leaf is reached by all choices
+        of switched features that agree with its path, so each leaf is added once to a table
+        of features that must be switched, must not be, or do not matter; the table then
+        unfolds into the probability of every choice.
+        """
+        width, inner, leaves = x.shape[1], self.feature.shape[1], self.leaf.shape[1]
+        path = [np.arange(inner, inner + leaves)]
+        for _ in range(self.depth):
+            path.append((path[-1] - 1) // 2)
+        upper = [below % 2 == 0 for below in path[:-1]]
+        trees, ends = np.arange(len(self.leaf))[:, None], np.arange(leaves)
+
+        def agrees(row: np.ndarray) -> np.ndarray:
+            """Whether each feature's value lets ``row`` pass to each leaf."""
+            above, fits = row[self.feature] > self.threshold, np.ones((len(self.leaf), leaves, width), bool)
+            for node, up in zip(path[1:], upper):
+                fits[trees, ends, self.feature[:, node]] &= above[:, node] == up
+            return fits
+
+        unswitched, place = agrees(neutral), 3 ** np.arange(width)[::-1]
+        switched = np.indices((2,) * (width - 1)).sum(0)
+        weight = np.array([factorial(n) * factorial(width - n - 1) / factorial(width) for n in range(width)])[switched]
+        out = np.zeros(x.shape)
+        for n, row in enumerate(x):
+            own = agrees(row)
+            reached = (own | unswitched).all(2)
+            kind = np.where(own & unswitched, 0, np.where(own, 1, 2)) @ place
+            table = np.bincount(kind[reached], self.leaf[reached], 3 ** width).reshape((3,) * width)
+            for axis in range(width):
+                free, must, never = np.moveaxis(table, axis, 0)
+                table = np.stack([free + never, free + must], axis)
+            chance = 1 / (1 + np.exp(-table))
+            for f in range(width):
+                without, with_it = np.moveaxis(chance, f, 0)
+                out[n, f] = ((with_it - without) * weight).sum()
+        return out
+
     def frame(self, spark: SparkSession) -> DataFrame:
         """One row per tree, which :meth:`read` turns into a model again."""
         rows = [(n, *(part[n].tolist() for part in (self.feature, self.threshold, self.leaf, self.gain))) for n in range(len(self.leaf))]

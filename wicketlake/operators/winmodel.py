@@ -10,10 +10,13 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketlake.functions import round_half_even
+from wicketlake.operators.cleaning import normalize_teams
 from wicketlake.operators.evaluation import classifier_metrics, majority_rate
 from wicketlake.operators.features import (
     CODED_COLUMNS,
@@ -116,26 +119,54 @@ class WinModel:
         Fixtures must name two different teams.  A missing toss gives 0 for
         both toss features, and unseen teams or grounds take code 0.
         """
-        no_toss = F.col("toss_winner").isNull()
-        rows = fixtures.withColumn("toss_decision", F.when(~no_toss, F.col("toss_decision")))
-        feats = self.features(rows, ["fixture_id", "team1", "team2", "venue"])
-        p = probability_of_team1(self.model, assemble(feats, self.codes))
+        p = probability_of_team1(self.model, self._inputs(fixtures))
         return p.select(
             "fixture_id", "team1", "team2", "p_team1",
             F.when(F.col("p_team1") > 0.5, F.col("team1")).otherwise(F.col("team2")).alias("predicted_winner"),
             round_half_even(F.greatest(F.col("p_team1"), 1 - F.col("p_team1")) * 100, 2).alias("confidence"),
         )
 
+    def explain(self, fixtures: DataFrame) -> DataFrame:
+        """How much each of the ten features moves the probability of each fixture that :meth:`score` takes.
+
+        Contributions start from a match of which nothing is known and add up to p_team1.
+        """
+        model, unknown = self.model, np.array([0.0] * 3 + [0.5] * 5 + [0.0] * 2)
+
+        @F.arrow_udf("array<double>")
+        def moved(x: pa.Array) -> pa.Array:
+            rows, same = np.unique(x.flatten().to_numpy().reshape(-1, len(unknown)), axis=0, return_inverse=True)
+            return pa.array(model.contributions(rows, unknown)[same.ravel()].tolist(), pa.list_(pa.float64()))
+
+        neutral = float(1 / (1 + np.exp(-model.margin(unknown[None])[0])))
+        each = self._inputs(fixtures).select("fixture_id", moved("features").alias("moved"))
+        names = F.array(*[F.lit(name) for name in FEATURE_NAMES])
+        return each.select("fixture_id", F.inline(F.arrays_zip(names.alias("feature"), F.col("moved").alias("contribution")))).withColumn("neutral_p", F.lit(neutral))
+
+    def _inputs(self, fixtures: DataFrame) -> DataFrame:
+        """The model's inputs for fixtures; without a toss winner the decision says nothing."""
+        rows = fixtures.withColumn("toss_decision", F.when(F.col("toss_winner").isNotNull(), F.col("toss_decision")))
+        return assemble(self.features(rows, ["fixture_id", "team1", "team2", "venue"]), self.codes)
+
     def score_match(
-        self, spark: SparkSession, team1: str, team2: str, toss_winner: str | None = None,
+        self, aliases: DataFrame, team1: str, team2: str, toss_winner: str | None = None,
         toss_decision: str | None = None, venue: str | None = None,
     ) -> DataFrame:
-        """:meth:`score` for one match given by plain values, with current team names."""
-        match = spark.createDataFrame(
+        """:meth:`score` for one match given by plain values; ``aliases`` give former teams their current names.
+
+        Raises ValueError if both names stand for one team.
+        """
+        names = ("team1", "team2", "toss_winner")
+        match = aliases.sparkSession.createDataFrame(
             [(0, team1, team2, toss_winner, toss_decision, venue)],
             "fixture_id long, team1 string, team2 string, toss_winner string, toss_decision string, venue string",
         )
-        return self.score(match).drop("fixture_id")
+        match = normalize_teams(match, names, aliases)
+        current = match.first()
+        if current["team1"] == current["team2"]:
+            raise ValueError(f"{team1!r} and {team2!r} are one team")
+        values = [F.lit(current[c]).cast("string").alias(c) for c in ("team1", "team2", "toss_winner", "toss_decision", "venue")]
+        return self.score(match).select(*values, "predicted_winner", "confidence")
 
 
 def train_win_model(matches: DataFrame, test_fraction: float = 0.05, seed: int = 7, **params) -> tuple[WinModel, DataFrame]:

@@ -17,9 +17,11 @@ from wicketlake.operators import (
     cleaning,
     evaluation,
     features,
+    forecast,
     innings,
     matchups,
     players,
+    projections,
     quality,
     teams,
     tournament,
@@ -619,6 +621,45 @@ def predict_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(spark, f"{root}/fixture_predictions")
 
 
+def _scored_fixtures(f: Feeds) -> DataFrame:
+    """Upcoming fixtures of two different teams, with current names."""
+    return cleaning.normalize_teams(f.fixtures, ("team1", "team2", "toss_winner"), f.aliases).where(~F.col("team1").eqNullSafe(F.col("team2")))
+
+
+def explain_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each of the ten features moves the predicted probability of every fixture."""
+    return saved_win_model(spark, data_dir).explain(_scored_fixtures(Feeds(spark, data_dir)))
+
+
+def season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected points and playoff chance of every team over the upcoming fixtures."""
+    return forecast.season_forecast(predict_fixtures(spark, data_dir))
+
+
+def predict_match(
+    spark: SparkSession, data_dir: str, team1: str | None = None, team2: str | None = None,
+    toss_winner: str | None = None, toss_decision: str | None = None, venue: str | None = None,
+) -> DataFrame:
+    """Winner and confidence of one match given by plain values; without teams, of the latest match played."""
+    f = Feeds(spark, data_dir)
+    if team1 is None or team2 is None:
+        latest = f.current.where("team1 != team2").orderBy(F.col("date").desc_nulls_last(), F.col("id").desc()).first()
+        team1, team2, toss_winner, toss_decision, venue = (latest[c] for c in ("team1", "team2", "toss_winner", "toss_decision", "venue"))
+    return saved_win_model(spark, data_dir).score_match(f.aliases, team1, team2, toss_winner, toss_decision, venue)
+
+
+def chase_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each chase succeeds, after every over, learned from earlier seasons."""
+    f = Feeds(spark, data_dir)
+    return projections.chase_win_probability(f.matches, f.deliveries)
+
+
+def projected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-innings total to expect after every over, with a likely range, learned from earlier seasons."""
+    f = Feeds(spark, data_dir)
+    return projections.projected_totals(f.matches, f.deliveries)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of each of the ten features in the saved winner model."""
     return saved_win_model(spark, data_dir).importance(spark)
