@@ -318,17 +318,44 @@ def venue_scoring(current: DataFrame, deliveries: DataFrame, bands: DataFrame |
     )
 
 
+def first_innings_totals(current: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Runs of every first innings, with the ground and season of its current record."""
+    totals = deliveries.where(F.col("inning") == 1).groupBy("match_id").agg(F.sum("total_runs").cast("long").alias("total"))
+    return totals.join(current.select(F.col("id").alias("match_id"), "venue", "season"), "match_id")
+
+
+def season_summaries(totals: DataFrame, size: int = 2000) -> DataFrame:
+    """A mergeable quantile sketch of the first-innings totals of every ground and season.
+
+    ``size`` is the sketch's: at 2000 ranks are off by far less than 1%, however many
+    sketches are merged, and fewer totals than that are kept exactly.
+    """
+    return totals.where((F.col("season") != 0) & F.col("total").isNotNull()).groupBy("venue", "season").agg(
+        F.count(F.lit(1)).alias("innings"), F.kll_sketch_agg_bigint("total", size).alias("sketch"))
+
+
+def venue_score_spans(summaries: DataFrame, size: int = 2000) -> DataFrame:
+    """Low, usual and high first-innings total of every ground over every span of its seasons.
+
+    Only :func:`season_summaries` is read, whose rows are bounded by grounds and seasons.
+    """
+    ends = summaries.select("venue", F.col("season").alias("last_season"))
+    spans = summaries.select("venue", F.col("season").alias("first_season")).join(ends, "venue").where("first_season <= last_season")
+    inside = spans.join(summaries, "venue").where("season BETWEEN first_season AND last_season")
+    merged = inside.groupBy("venue", "first_season", "last_season").agg(
+        F.sum("innings").alias("innings"), F.kll_merge_agg_bigint("sketch", size).alias("sketch"))
+    ranks = {"p10_runs": 0.1, "median_runs": 0.5, "p90_runs": 0.9}
+    return merged.select("venue", "first_season", "last_season", "innings",
+                         *[F.kll_sketch_get_quantile_bigint("sketch", F.lit(r)).alias(name) for name, r in ranks.items()])
+
+
 def first_innings_quantiles(current: DataFrame, deliveries: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of first-innings totals per ground.
 
     ``percentile_approx`` keeps a mergeable quantile summary per task, so a
     busy ground is summarised map-side; rank error is at most n / accuracy.
     """
-    totals = (
-        regular_innings(deliveries).where(F.col("inning") == 1)
-        .groupBy("match_id").agg(F.sum("total_runs").cast("long").alias("total"))
-    )
-    per_match = totals.join(current.select(F.col("id").alias("match_id"), "venue"), "match_id")
+    per_match = first_innings_totals(current, deliveries)
     q = per_match.groupBy("venue").agg(
         F.count(F.lit(1)).alias("innings"),
         F.percentile_approx("total", [0.5, 0.9], accuracy).alias("q"),
@@ -336,7 +363,8 @@ def first_innings_quantiles(current: DataFrame, deliveries: DataFrame, accuracy:
     return q.select("venue", "innings", F.col("q")[0].alias("median_runs"), F.col("q")[1].alias("p90_runs"))
 
 
-def _innings_lines(current: DataFrame, deliveries: DataFrame) -> DataFrame:
+def innings_lines(current: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One row per innings with its sides, runs and wickets, and its match's season, winner and result."""
     # Balls are summed per pair of sides first; the least names are taken over the few rows left.
     pairs = regular_innings(deliveries).groupBy("match_id", "inning", "batting_team", "bowling_team").agg(
         F.sum("total_runs").alias("runs"), F.sum("is_wicket").alias("wickets")
@@ -353,7 +381,7 @@ def _innings_lines(current: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def score_records(current: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Highest and lowest innings per team, with wickets, opponent and season."""
-    lines = _innings_lines(current, deliveries).where(F.col("team").isNotNull())
+    lines = innings_lines(current, deliveries).where(F.col("team").isNotNull())
     payload = ["runs", "wickets", "opponent", "season", "match_id"]
     high = lines.groupBy("team").agg(
         first_in_order(payload, [-F.col("runs"), F.col("wickets"), F.col("match_id"), F.col("inning")]).alias("h")
@@ -387,7 +415,7 @@ def total_records(records: DataFrame) -> DataFrame:
 
 def chase_records(current: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Highest successful chase and lowest total defended, in one aggregate."""
-    lines = _innings_lines(current, deliveries)
+    lines = innings_lines(current, deliveries)
     wins = F.coalesce(F.col("winner") == F.col("team"), F.lit(False))
     chase = (F.col("inning") == 2) & (F.col("result") == "wickets") & wins
     defend = (F.col("inning") == 1) & (F.col("result") == "runs") & wins

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketlake.operators import (
+    cards,
     cleaning,
     evaluation,
     features,
@@ -23,6 +24,7 @@ from wicketlake.operators import (
     players,
     projections,
     quality,
+    ratings,
     teams,
     tournament,
     winmodel,
@@ -728,6 +730,39 @@ def bowling_hauls_official(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.bowling_hauls(Feeds(spark, data_dir).deliveries, "official")
 
 
+def match_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the full scorecard of every match; a re-run replaces the table."""
+    root = workspace(spark, data_dir, "match_scorecards")
+    write_snapshot(cards.match_scorecards(Feeds(spark, data_dir).deliveries), root)
+    return read_snapshot(spark, root)
+
+
+def record_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every innings that holds one of the competition's records."""
+    f = Feeds(spark, data_dir)
+    return cards.record_book(f.current, f.deliveries)
+
+
+def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chance against an average one after every season, by whom it beat and lost to."""
+    return ratings.team_strength(Feeds(spark, data_dir).current)
+
+
+def run_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that each player added or saved against what the state of the innings promised."""
+    return ratings.run_values(Feeds(spark, data_dir).deliveries)
+
+
+def venue_score_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low, usual and high first-innings total of every ground over every span of seasons, from stored summaries."""
+    f = Feeds(spark, data_dir)
+    inputs = [f.path(t) for t in ("cricket_matches", "deliveries", "team_aliases")]
+    root = workspace(spark, data_dir, "season_summaries", input_fingerprint(spark, inputs))
+    if latest_version(spark, root) is None:
+        write_snapshot(tournament.season_summaries(tournament.first_innings_totals(f.current, f.deliveries)), root)
+    return tournament.venue_score_spans(read_snapshot(spark, root))
+
+
 # ---------------------------------------------------------------- streams
 
 # Bumped whenever a stream's stateful logic changes, since a checkpoint only
