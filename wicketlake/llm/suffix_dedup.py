@@ -35,9 +35,14 @@ LENGTH = 50
 COVER = (3, 6, 7, 12, 14)
 PERIOD = 21
 SAMPLED = LENGTH - PERIOD + 1
+#: Names of longer strings are made from those of their first and last 27 bytes.
+BASE = 27
 #: Text whose names one task sorts.
 RANGE_BYTES = 16_000_000
 
+#: Low bits and bytes that names of samples, which only lead to the passages to compare, go without.
+SPARED, SPARED_BYTES = np.uint64(16), 2
+
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -52,14 +57,15 @@ def _name(*parts: np.ndarray) -> np.ndarray:
     return out
 
 
-def names(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit name for the string of ``length`` (28 to 54) bytes at each position."""
-    if len(data) < length:
+def names(data: np.ndarray) -> np.ndarray:
+    """A 64-bit name for the string of 27 bytes at each position."""
+    if len(data) < BASE:
         return np.zeros(0, np.uint64)
-    name = data.astype(np.uint64) + np.uint64(1)
-    for third in (1, 3, 9):
+    name = data.astype(np.uint64)
+    name = name[:-2] | (name[1:-1] << np.uint64(8)) | (name[2:] << np.uint64(16))
+    for third in (3, 9):
         name = _name(name[:-2 * third], name[third:-third], name[2 * third:])
-    return _name(name[:len(name) - length + 27], name[length - 27:])
+    return name
 
 
 def _pack(sorted_names: np.ndarray, skip: int) -> bytes:
@@ -79,6 +85,10 @@ class Block:
     def __init__(self, ids: np.ndarray, offsets: np.ndarray, data: np.ndarray):
         self.ids, self.offsets, self.data = ids, offsets, data
         self.doc = np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(offsets))
+        self.name = names(data)
+
+    def _names(self, at: np.ndarray, length: int) -> np.ndarray:
+        return _name(self.name[at], self.name[at + length - BASE])
 
     def _fits(self, at: np.ndarray, length: int) -> np.ndarray:
         return at[at + length <= self.offsets[1:][self.doc[at]]]
@@ -94,7 +104,7 @@ class Block:
         """Sampled positions and their names."""
         place = (np.arange(len(self.data)) - self.offsets[self.doc]) % PERIOD
         at = self._fits(np.flatnonzero(np.isin(np.arange(PERIOD), COVER)[place]), SAMPLED)
-        return at, names(self.data, SAMPLED)[at] >> np.uint64(24) << np.uint64(24)
+        return at, self._names(at, SAMPLED) >> SPARED << SPARED
 
     def near_shared(self, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions whose string of 50 bytes has a sampled string that two documents share, and
@@ -108,7 +118,7 @@ class Block:
         marks[at[order[shared[group]]] + 1] = 1
         marks = np.cumsum(marks)
         near = self._fits(np.flatnonzero(marks[PERIOD:-1] > marks[:len(self.data)]), LENGTH)
-        return near, names(self.data, LENGTH)[near]
+        return near, self._names(near, LENGTH)
 
     def repeats(self, at: np.ndarray, name: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """Which bytes go.  ``earlier`` tells for each name, in order, if another block has it in a smaller document."""
@@ -169,7 +179,7 @@ def _sent(block: int, name: np.ndarray, ranges: int, skip: int, docs: np.ndarray
 def _send_samples(ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, block in _blocks(batches):
-            yield from _sent(row["block"], np.unique(block.sampled()[1]), ranges, 3, None)
+            yield from _sent(row["block"], np.unique(block.sampled()[1]), ranges, SPARED_BYTES, None)
 
     return run
 
@@ -256,6 +266,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     blocks = settle(marked.filter("copy is null").select("doc_id", "text")
                     .mapInArrow(_packed_blocks, "block long, ids binary, offsets binary, text binary"))
     ranges = max(1, math.ceil((light.agg(F.sum("n")).first()[0] or 0) / RANGE_BYTES))
-    blocks = _answered(blocks, blocks.mapInArrow(_send_samples(ranges), _SENT), 3, "shared")
+    blocks = _answered(blocks, blocks.mapInArrow(_send_samples(ranges), _SENT), SPARED_BYTES, "shared")
     blocks = _answered(blocks, blocks.mapInArrow(_send_suffixes(ranges), _SENT), 0, "earlier")
     return blocks.mapInArrow(_kept, "doc_id long, n_bytes long, spans array<array<bigint>>, kept binary").unionByName(later)
