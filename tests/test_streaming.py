@@ -1,7 +1,9 @@
 """Live jobs: the final tables equal the batch results, across batches and a restart."""
 
 import os
+import types
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -90,6 +92,26 @@ def test_points_stream_replaces_provisional_records(spark, odd, odd_dir, scratch
     assert rows(live.points_table(spark, out), cols) == rows(live.season_points(current), cols)
 
 
+def test_later_records_take_the_old_result_back():
+    state = types.SimpleNamespace(exists=False, get=None)
+
+    def update(value):
+        state.exists, state.get = True, value
+
+    state.update = update
+    columns = ["id", "landed", "hash", "season", "team1", "team2", "winner"]
+
+    def changes(*rows):
+        out = live._replace_record((1,), iter([pd.DataFrame(rows, columns=columns)]), state)
+        return [r for frame in out for r in frame.itertuples(index=False, name=None)]
+
+    assert changes((1, 10, 7, 2020, "A", "B", None)) == [(2020, "A", 1, 0, 1), (2020, "B", 1, 0, 1)]
+    assert changes((1, 10, 7, 2020, "A", "B", None), (1, 5, 6, 2020, "A", "B", "B")) == []  # a repeat and an older one
+    assert changes((1, 20, 8, 2020, "A", "B", "A")) == [(2020, "A", -1, 0, -1), (2020, "B", -1, 0, -1), (2020, "A", 1, 1, 0), (2020, "B", 1, 0, 0)]
+    assert changes((1, 20, 9, 2020, "A", "B", "B")) == [(2020, "A", -1, -1, 0), (2020, "B", -1, 0, 0)]  # two records of one moment
+    assert changes((1, 30, 4, 2021, "A", "A", "A")) == [(2021, "A", 1, 1, 0)]
+
+
 def test_live_tables_can_share_the_ingest_stream(spark, odd, odd_dir, scratch):
     parts = split_with_repeats(pq.read_table(os.path.join(odd_dir, "deliveries.parquet")))
     landing = os.path.join(scratch, "landing")

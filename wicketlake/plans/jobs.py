@@ -767,7 +767,7 @@ def venue_score_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Bumped whenever a stream's stateful logic changes, since a checkpoint only
 # resumes the plan that wrote it.
-STREAM_LAYOUT = "4"
+STREAM_LAYOUT = "5"
 
 
 def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:

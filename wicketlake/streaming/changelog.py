@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,11 +79,6 @@ def _latest_by_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def _latest_by_group(rows: DataFrame, group: list[str]) -> DataFrame:
-    newest = rows.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, [*group, "batch_id"], "left_semi")
-
-
 def latest_by_key(
     spark: SparkSession, root: str, keys: list[str], schema: str, before_batch: int | None = None
 ) -> DataFrame:
@@ -92,22 +89,27 @@ def latest_by_key(
     return _latest_by_key(rows, keys).drop("batch_id")
 
 
-def latest_by_group(spark: SparkSession, root: str, group: list[str], schema: str) -> DataFrame:
-    """Rows of each group as written by the greatest batch that wrote that group."""
+def _totals(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Changes added up by ``keys``; sums that have come back to zero are left out."""
+    sums = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    total = rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in sums], F.max("batch_id").alias("batch_id"))
+    return total.where(reduce(or_, (F.col(c) != 0 for c in sums)))
+
+
+def totals(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
+    """The sums of all changes, for logs whose batches hold what to add to each key."""
     rows = _rows(spark, root, None)
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    return _latest_by_group(rows, group).drop("batch_id")
+    return spark.createDataFrame([], schema) if rows is None else _totals(rows, keys).drop("batch_id")
 
 
-def compact(spark: SparkSession, root: str, keys: list[str] | None = None, group: list[str] | None = None) -> None:
-    """Write the current rows (by ``keys`` or whole ``group``) as a new base version."""
+def compact(spark: SparkSession, root: str, keys: list[str] | None = None, sums_by: list[str] | None = None) -> None:
+    """Write the current rows (the latest by ``keys``, or totals by ``sums_by``) as a new base version."""
     log = committed(spark, root)
     if log is None:
         return
     upto = log.agg(F.max("batch_id")).first()[0]
     rows = _rows(spark, root, upto + 1)
-    current = _latest_by_key(rows, keys) if keys else _latest_by_group(rows, group or [])
+    current = _latest_by_key(rows, keys) if keys else _totals(rows, sums_by or [])
     stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
     path = f"{root}/base/b{int(upto):012d}-{stamp}-{uuid.uuid4().hex[:8]}"
     current.write.mode("errorifexists").parquet(f"{path}/rows")

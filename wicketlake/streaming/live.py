@@ -12,9 +12,13 @@ log, so a replayed batch is never counted twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from wicketlake.operators.cleaning import CLEAN_MATCH_COLUMNS, clean_deliveries, clean_matches
 from wicketlake.operators.players import not_extra
@@ -189,17 +193,6 @@ def innings_scores(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------- live standings
 
 POINTS_SCHEMA = "season int, team string, played bigint, won bigint, no_result bigint, points bigint"
-_MATCH_SCHEMA = ", ".join(
-    f"{c} {t}" for c, t in [
-        ("id", "bigint"), ("season", "int"), ("city", "string"), ("date", "date"), ("team1", "string"),
-        ("team2", "string"), ("toss_winner", "string"), ("toss_decision", "string"), ("result", "string"),
-        ("dl_applied", "int"), ("winner", "string"), ("result_margin", "double"), ("eliminator", "string"),
-        ("method", "string"), ("umpire1", "string"), ("umpire2", "string"), ("venue", "string"),
-        ("ingested_at", "timestamp"), ("match_result_type", "string"),
-    ]
-)
-
-
 def season_points(current: DataFrame) -> DataFrame:
     """Played, won, no-results and points (2 a win, 1 a no-result) per season and team."""
     t = team_matches(current.where(F.col("season") != 0), per_record=True).where(F.col("team").isNotNull())
@@ -209,61 +202,59 @@ def season_points(current: DataFrame) -> DataFrame:
     return agg.withColumn("points", 2 * F.col("won") + F.col("no_result"))
 
 
+_RECORD = "landed bigint, hash bigint, season int, team1 string, team2 string, winner string"
+
+
+def _shares(record: tuple, sign: int) -> list[tuple]:
+    """What a match's current record adds to the standings; nothing if records conflict."""
+    _, _, season, team1, team2, winner, conflict = record
+    if conflict or not season:
+        return []
+    teams = [t for t in dict.fromkeys((team1, team2)) if t is not None]
+    return [(season, t, sign, sign * (winner == t), sign * (winner is None)) for t in teams]
+
+
+def _replace_record(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the latest record of one match; take back what the one before it added, and add what it adds."""
+    old = now = tuple(state.get) if state.exists else None
+    for batch in batches:
+        for landed, digest, season, *names in batch.drop(columns="id").itertuples(index=False, name=None):
+            if now is None or landed > now[0]:
+                now = (int(landed), int(digest), int(season), *(None if pd.isna(n) else n for n in names), False)
+            elif landed == now[0] and digest != now[1]:
+                now = (*now[:-1], True)
+    if now != old:
+        state.update(now)
+        yield pd.DataFrame((_shares(old, -1) if old else []) + _shares(now, 1), columns=["season", "team", "played", "won", "no_result"])
+
+
 def start_points_table(
     spark: SparkSession, source: str, aliases: DataFrame, table: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep season standings current as match records stream in.
 
-    A streaming aggregate keyed by match id holds, per id, the latest record
-    seen so far and whether another different record shares its landing time
-    (the record with the highest and with the lowest hash at the greatest
-    ``ingested_at``).  Each batch appends the changed ids to a record log and
-    rewrites the standings of the seasons those ids belong to, before and
-    after the change, from the current records.
+    The stream's state holds the latest record of each match id and whether another
+    record landed at the same moment.  A later record takes the old result back and adds
+    the new one, so a batch reads its own records only, and writes one row of changes for
+    each team and season it touches.  Repeats of a record change nothing.
     """
-    raw = read_feed_stream(spark, source, RAW_MATCHES, max_files_per_trigger)
-    records = clean_matches(drop_repeats(raw, "id"), aliases, dedup=False)
-    rec = F.struct(*[F.col(c) for c in CLEAN_MATCH_COLUMNS])
-    h = row_hash(CLEAN_MATCH_COLUMNS)
-    latest = records.groupBy("id").agg(
-        F.max(F.struct(F.col("ingested_at").alias("t"), h.alias("h"), rec.alias("r"))).alias("hi"),
-        F.max(F.struct(F.col("ingested_at").alias("t"), F.bitwise_not(h).alias("h"), rec.alias("r"))).alias("lo"),
-    )
-    state = latest.select(
-        (F.col("hi.r") != F.col("lo.r")).alias("conflict"),
-        *[F.col(f"hi.r.{c}").alias(c) for c in CLEAN_MATCH_COLUMNS],
-    )
-    records_log, points_log = f"{table}/records", f"{table}/points"
-
-    def current_records() -> DataFrame:
-        log = changelog.latest_by_key(spark, records_log, ["id"], "id bigint, conflict boolean, " + _MATCH_SCHEMA.split(", ", 1)[1])
-        return log.where(~F.col("conflict")).select(*CLEAN_MATCH_COLUMNS)
+    records = clean_matches(read_feed_stream(spark, source, RAW_MATCHES, max_files_per_trigger), aliases, dedup=False)
+    records = records.select("id", F.coalesce(F.unix_micros("ingested_at"), F.lit(-1)).alias("landed"), row_hash(CLEAN_MATCH_COLUMNS).alias("hash"),
+                             F.coalesce("season", F.lit(0)).alias("season"), "team1", "team2", "winner")
+    changes = records.groupBy("id").applyInPandasWithState(
+        _replace_record, "season int, team string, played bigint, won bigint, no_result bigint", f"{_RECORD}, conflict boolean", "update", "NoTimeout")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        before = changelog.committed(spark, records_log)
-        changed_ids = batch.select("id")
-        seasons = batch.select("season")
-        if before is not None:
-            old = changelog.latest_by_key(spark, records_log, ["id"], "id bigint", before_batch=batch_id)
-            seasons = seasons.unionByName(old.join(changed_ids, "id", "left_semi").select("season"))
-        seasons = seasons.distinct()
-        changelog.append_batch(batch, records_log, batch_id)
-        touched = current_records().join(seasons, "season", "left_semi")
-        # A season left without teams still gets one row (team NULL), so its
-        # older standings stop being the newest for that season.
-        points = season_points(touched).join(seasons, "season", "right")
-        changelog.append_batch(points.select("season", "team", "played", "won", "no_result", "points"), points_log, batch_id)
+        added = batch.groupBy("season", "team").agg(*[F.sum(c).alias(c) for c in ("played", "won", "no_result")])
+        changelog.append_batch(added, table, batch_id)
         if (batch_id + 1) % compact_every == 0:
-            changelog.compact(spark, records_log, keys=["id"])
-            changelog.compact(spark, points_log, group=["season"])
-        batch.unpersist()
+            changelog.compact(spark, table, sums_by=["season", "team"])
 
-    writer = state.writeStream.outputMode("update").foreachBatch(sink)
-    return _start(writer, checkpoint, trigger)
+    return _start(changes.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 
 def points_table(spark: SparkSession, table: str) -> DataFrame:
-    rows = changelog.latest_by_group(spark, f"{table}/points", ["season"], POINTS_SCHEMA)
-    return rows.where(F.col("team").isNotNull())
+    """Standings as of the last batch."""
+    sums = changelog.totals(spark, table, ["season", "team"], POINTS_SCHEMA.rsplit(",", 1)[0])
+    return sums.withColumn("points", 2 * F.col("won") + F.col("no_result"))
