@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wicketlake.operators import (
     cards,
+    careers,
     cleaning,
     evaluation,
     features,
@@ -730,6 +731,13 @@ def bowling_hauls_official(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.bowling_hauls(Feeds(spark, data_dir).deliveries, "official")
 
 
+def update_career_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add newly landed balls to the stored careers; each load's players with their figures after it."""
+    root = workspace(spark, data_dir, f"careers-r{CLEANING_RULES}")
+    careers.apply_loads(spark, Feeds(spark, data_dir).deliveries, root)
+    return careers.career_updates(spark, root)
+
+
 def match_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full scorecard of every match; a re-run replaces the table."""
     root = workspace(spark, data_dir, "match_scorecards")

@@ -105,17 +105,22 @@ def write_snapshot(
     return path
 
 
-def latest_version(spark: SparkSession, table_root: str) -> str | None:
+def complete_versions(spark: SparkSession, table_root: str) -> list[str]:
+    """The folders of all complete versions of a table, oldest first."""
     fs, p = _fs(spark, table_root)
     if not fs.exists(p):
-        return None
+        return []
     names = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_VERSION_PREFIX):
             if fs.exists(status.getPath().suffix("/_SUCCESS")):
                 names.append(name)
-    return f"{table_root.rstrip('/')}/{max(names)}" if names else None
+    return [f"{table_root.rstrip('/')}/{name}" for name in sorted(names)]
+
+
+def latest_version(spark: SparkSession, table_root: str) -> str | None:
+    return next(reversed(complete_versions(spark, table_root)), None)
 
 
 def read_snapshot(spark: SparkSession, table_root: str, fmt: str = "parquet") -> DataFrame:
