@@ -61,3 +61,18 @@ def test_pages_without_text(spark):
     got = {r.page_id: r.main_text for r in main_text(pages).collect()}
     assert got == {1: "Title\n\nSome long text of the article", 2: "", 3: ""}
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_articles_in_unnamed_and_unknown_elements(spark):
+    """Hand-written layouts that practice pages do not have as such."""
+    body = [prose(i, 60) for i in range(4)]
+    article = f"<h1>{prose(9, 6)}</h1>" + "".join(f"<p>{p}</p>" for p in body)
+    expected = "\n\n".join([prose(9, 6), *body])
+    around = "<header><a href='/'>Home</a></header><nav><ul><li>News</li><li>Sport</li></ul></nav>{}<div class='comments'><p>Nice read</p></div><footer>All rights reserved</footer>"
+    layouts = ["<div>{}</div>", "<div class='article-body'>{}</div>", "<div class='x1y2 css-9z'><div>{}</div></div>", "<section id='story'>{}</section>",
+               "<table><tr><td>{}</td></tr></table>", "{}", "<div class='wrapper'><div class='story-text'>{}</div></div>"]
+    pages = spark.createDataFrame([(n, around.format(layout.format(article))) for n, layout in enumerate(layouts)] + [(99, around.format("<div>" + "<p>word</p>" * 60_000 + "</div>"))],
+                                  "page_id long, html string")
+    got = {r.page_id: r.main_text for r in main_text(pages).collect()}
+    assert {n: got[n] for n in range(len(layouts))} == dict.fromkeys(range(len(layouts)), expected)
+    assert got[99].count("word") > 59_000

@@ -4,7 +4,8 @@ A page is read as a sequence of text blocks.  A bidirectional LSTM sees for each
 block the path of tags above it and its hashed words, and decides with the whole
 page in view which blocks belong to the article.  It learns from practice pages:
 passages of real pages laid out anew between menus, notices, forms and the like,
-so that the right answer is known.
+so that the right answer is known.  Articles there often stand in elements without a
+telling name, and names that practice pages do not use tell nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from wicketlake.llm.recurrent import Labeller
 
 #: Pages whose passages practice pages are made from, at most.
 SAMPLE = 300
-PATH_WIDTH, WORD_WIDTH = 96, 16
+WORD_WIDTH = 16
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -84,27 +85,36 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...]]]:
     return out
 
 
+_ARTICLE = ['<article>', '<main>', '<div class="content">', '<div class="post entry">', '<main><article class="article">', '<div id="main">',
+            '<div>', '<div><div>', '<section>', '<div><section><div>', '<table><tr><td>', '']
+_OTHER = """<nav> <header> <footer> <aside> <form> <nav><ul><li> <footer><p> <header><h1> <aside><h2> <aside><p> <form><label> <form><p>
+    <div|class="ad"> <div|class="ads|banner"> <div|class="advert"> <div|class="sidebar"> <div|class="menu"> <div|class="cookie|notice"> <div|class="notice">
+    <div|class="comments"><p> <section|class="comments"><article> <div|class="comment"> <section|id="comments"><div|class="comment"><p>
+    <div|class="footer"> <div|class="header"> <div|class="nav"> <div|class="share|social"> <div|class="related"><ul><li> <div|class="newsletter"><p>
+    <div|class="popup"> <div|class="promo"> <div|class="breadcrumb"> <aside|class="sidebar"><ul><li> <div|role="navigation">
+    <div|class="masthead"> <div|class="navbar"><ul><li> <div|class="subscribe"> <div|class="signup|form"> <div|class="consent"> <div|class="sponsored">
+    <div|class="recommended"><ul><li> <div|class="pagination"> <div|class="widget"> <div|class="login"> <div|class="search"> <div|class="replies"><p>
+    <div|class="modal"> <div|class="copyright"> <div|class="toolbar"> <div|class="links"><ul><li>""".split()
+
+
+#: Names on paths that mean something: those of practice pages.
+_KNOWN = {name: n for n, name in enumerate(sorted({name for opening in (*_ARTICLE, *_OTHER, "<h1><h2><p><li><blockquote><pre><td><tr><table><b><a>")
+                                                   for _, path in blocks(re.sub(r"\|", " ", opening) + "x") for name in path}))}
+
+
 def _vectors(page: list[tuple[str, tuple[str, ...]]], paths: dict) -> np.ndarray:
     """One row for each block: names on its path, hashed words and length."""
-    out = np.zeros((len(page), PATH_WIDTH + WORD_WIDTH + 1), np.float32)
+    out = np.zeros((len(page), len(_KNOWN) + WORD_WIDTH + 1), np.float32)
     for n, (text, path) in enumerate(page):
         if path not in paths:
-            paths[path] = np.minimum(np.bincount([crc32(p.encode()) % PATH_WIDTH for p in path] or [0], minlength=PATH_WIDTH), 1)
+            paths[path] = [_KNOWN[name] for name in set(path) if name in _KNOWN]
         words = text.encode().split()
-        out[n, :PATH_WIDTH] = paths[path]
-        out[n, PATH_WIDTH:-1] = np.bincount([crc32(w) % WORD_WIDTH for w in words], minlength=WORD_WIDTH) / (len(words) or 1)
+        out[n, paths[path]] = 1
+        out[n, len(_KNOWN):-1] = np.bincount([crc32(w) % WORD_WIDTH for w in words], minlength=WORD_WIDTH) / (len(words) or 1)
         out[n, -1] = np.log1p(len(words)) / 5
     return out
 
 
-_ARTICLE = ['<article>', '<main>', '<div class="content">', '<div class="post entry">', '<main><article class="article">', '<div id="main">']
-_OTHER = """<nav> <header> <footer> <aside> <form> <nav><ul><li> <footer><p> <header><h1> <aside><h2> <aside><p> <form><label> <form><p>
-    <div|class="ad"> <div|class="ads|banner"> <div|class="advert"> <div|class="sidebar"> <div|class="menu"> <div|class="cookie|notice"> <div|class="notice">
-    <div|class="comments"><p> <section|class="comments"><article> <div|class="comment"> <section|id="comments"><div|class="comment"><p>
-    <div|class="footer"> <div|class="header"> <div|class="nav"> <div|class="share|social"> <div|class="related"><ul><li> <div|class="newsletter"><p>
-    <div|class="popup"> <div|class="promo"> <div|class="breadcrumb"> <aside|class="sidebar"><ul><li> <div|role="navigation">""".split()
-
-
 def practice_page(passages: list[str], rng: random.Random) -> tuple[str, list[int]]:
     """A page laid out from ``passages``, and for each of its blocks whether it is of the article."""
 
@@ -146,17 +156,20 @@ def fit_labeller(passages: list[str], pages: int = 700, seed: int = 3) -> Labell
         page = blocks(html)
         sequences.append(_vectors(page, paths))
         truth.append(np.array(labels, np.float32))
-    return Labeller(PATH_WIDTH + WORD_WIDTH + 1).fit(sequences, truth)
+    return Labeller(len(_KNOWN) + WORD_WIDTH + 1).fit(sequences, truth)
 
 
 def main_text(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """The rows of ``pages`` with ``main_text``: the blocks of the article, joined by blank lines.
 
     A page without an article, or null, has an empty text.  The model is fitted on
-    passages of at most ``sample`` pages, those with the smallest hash of page_id.
+    passages of at most ``sample`` pages, those with the smallest hash of page_id.  Every row is
+    read alone, so repeated rows have equal texts.
     """
-    chosen = pages.filter("html is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
-    passages = [text[:2000] for r in chosen.select(F.substring("html", 1, 50_000).alias("html")).collect() for text, _ in blocks(r.html)]
+    # Ids are chosen first, so that no task sends pages that another one's push out.
+    ids = [r.page_id for r in pages.filter("html is not null").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()]
+    chosen = pages.filter(F.col("page_id").isin(ids) & F.col("html").isNotNull()).select("page_id", "html").limit(sample).collect()
+    passages = [text for r in sorted(chosen, key=lambda r: (r.page_id, r.html)) for text, _ in blocks(r.html)]
     model = fit_labeller(passages)
 
     @F.arrow_udf("string")

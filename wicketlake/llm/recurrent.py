@@ -9,8 +9,10 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _forward(w: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, list]:
-    """Hidden states for x (time, sequence, feature); w holds input, state and bias rows."""
+def _forward(w: np.ndarray, x: np.ndarray, keep: bool = True) -> tuple[np.ndarray, list]:
+    """Hidden states for x (time, sequence, feature); w holds input, state and bias rows.
+
+    With ``keep`` also what :func:`_backward` needs of every step."""
     size = w.shape[1] // 4
     h = c = np.zeros((x.shape[1], size), np.float32)
     given = x @ w[:x.shape[2]] + w[-1]
@@ -23,7 +25,8 @@ def _forward(w: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, list]:
         c = f * c + i * g
         h = o * np.tanh(c)
         out[t] = h
-        steps.append((i, f, o, g, c, before, last))
+        if keep:
+            steps.append((i, f, o, g, c, before, last))
     return out, steps
 
 
@@ -67,10 +70,10 @@ class Labeller:
         self.w = [rng.normal(0, 0.15, (width + size + 1, 4 * size)).astype(np.float32) for _ in range(2)]
         self.w.append(rng.normal(0, 0.15, (2 * size + 1, 1)).astype(np.float32))
 
-    def _run(self, sequences: list[np.ndarray]):
+    def _run(self, sequences: list[np.ndarray], keep: bool = True):
         there, back, mask = _padded(sequences)
-        a, steps_a = _forward(self.w[0], there)
-        b, steps_b = _forward(self.w[1], back)
+        a, steps_a = _forward(self.w[0], there, keep)
+        b, steps_b = _forward(self.w[1], back, keep)
         states = np.concatenate([a, _turned(b, mask)], 2)
         return _sigmoid(states @ self.w[2][:-1] + self.w[2][-1])[:, :, 0], states, mask, (there, steps_a), (back, steps_b)
 
@@ -106,7 +109,7 @@ class Labeller:
             while count < len(order) and len(sequences[order[count]]) * (count + 1) <= most:
                 count += 1
             part, order = order[:count], order[count:]
-            p = self._run([sequences[n] for n in part])[0]
+            p = self._run([sequences[n] for n in part], keep=False)[0]
             for k, n in enumerate(part):
                 out[n] = p[:len(sequences[n]), k]
         return out
