@@ -33,3 +33,8 @@ def test_an_update_reads_only_balls_that_landed_later(spark, small_dir, scratch,
     late = balls.limit(5).withColumn("ingested_at", F.expr("timestamp '2040-01-01 08:00:00'"))
     careers.apply_loads(spark, balls.unionByName(late), scratch)
     assert seen == [5]
+
+
+def test_no_balls_give_no_careers(spark, small_dir, scratch):
+    careers.apply_loads(spark, Feeds(spark, small_dir).deliveries.limit(0), scratch)
+    assert careers.career_updates(spark, scratch).count() == 0

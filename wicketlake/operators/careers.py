@@ -74,7 +74,11 @@ def apply_loads(spark: SparkSession, deliveries: DataFrame, root: str) -> None:
 
 def career_updates(spark: SparkSession, root: str) -> DataFrame:
     """The figures of every player after each load that has a ball of theirs, by the simple formulas."""
-    states = spark.read.parquet(*[f"{version}/states" for version in complete_versions(spark, root)])
+    done = complete_versions(spark, root)
+    if done:
+        states = spark.read.parquet(*[f"{version}/states" for version in done])
+    else:  # no ball has landed yet
+        states = spark.createDataFrame([], "load_date date, player string, " + ", ".join(f"{c} long" for c in SUMS))
     batted, bowled = F.col("balls_faced") > 0, F.col("balls_bowled") > 0
     overs = F.col("legal_balls") / F.lit(6.0)
     batting = {"total_runs": F.col("total_runs"), "balls_faced": F.col("balls_faced"),
