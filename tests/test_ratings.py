@@ -103,3 +103,26 @@ def test_merged_summaries_keep_the_rank_bound(spark):
         for value, share in ((r.p10_runs, 0.1), (r.median_runs, 0.5), (r.p90_runs, 0.9)):
             rank, slack = math.ceil(share * len(own)), max(1, 0.01 * len(own))
             assert own.index(value) + 1 - slack <= rank <= len(own) - own[::-1].index(value) + slack
+
+
+def test_player_ratings_solve_the_penalised_squares(spark):
+    """Made-up balls; the same sum is minimised by a dense solver."""
+    rnd = random.Random(4)
+    grounds = {i: f"Ground {i % 3}" for i in range(12)}
+    rows = [(rnd.randrange(13), f"P{int(rnd.random() ** 2 * 9)}", f"P{5 + int(rnd.random() * 6)}", rnd.choice([0, 0, 1, 1, 2, 4, 6]),
+             rnd.choice([None, None, "wides", "legbyes"]), int(rnd.random() < 0.1)) for _ in range(3000)]
+    rows += [(1, None, "P5", 4, None, 0), (1, "P1", None, 4, None, 0), (2, "Once", "P5", 6, None, 0)]
+    balls = spark.createDataFrame(rows, "match_id long, batsman string, bowler string, batsman_runs int, extras_type string, is_super_over int")
+    current = spark.createDataFrame(list(grounds.items()), "id long, venue string")
+    used = [(("batsman", b), ("bowler", w), ("venue", grounds[m]), runs) for m, b, w, runs, extra, late in rows
+            if m in grounds and b and w and extra != "wides" and not late]
+    names = sorted({n for *ball, _ in used for n in ball})
+    x, y = np.zeros((len(used), len(names))), np.array([ball[3] for ball in used], float)
+    for i, (*ball, _) in enumerate(used):
+        x[i, [names.index(n) for n in ball]] = 1
+    for penalty in (100.0, 3.0):
+        effects = np.linalg.solve(x.T @ x + penalty * np.eye(len(names)), x.T @ (y - y.mean()))
+        got = {(r.kind, r.name): r for r in ratings.player_ratings(current, balls, penalty).collect()}
+        assert {n: r.rate for n, r in got.items()} == pytest.approx(dict(zip(names, 100 * (y.mean() + effects))), abs=1e-6)
+        assert {n: r.balls for n, r in got.items()} == dict(zip(names, x.sum(0)))
+    assert ratings.player_ratings(current, balls.limit(0)).count() == 0

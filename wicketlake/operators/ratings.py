@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wicketlake.operators.players import not_extra
+from wicketlake.operators.players import not_extra, without_super_overs
+from wicketlake.sources.tables import shared_root
 
 
 def paired_ratings(won: np.ndarray) -> np.ndarray:
@@ -80,3 +81,42 @@ def run_values(deliveries: DataFrame) -> DataFrame:
     gained = F.col("runs") + F.col("balls") * (F.coalesce(F.col("then_worth"), F.lit(0.0)) - F.col("worth"))
     return alike.join(worth, ["bowled", "down"]).join(then, ["then_bowled", "then_down"], "left").groupBy("role", "player").agg(
         F.sum("balls").alias("balls"), F.sum(F.when(F.col("role") == "batting", gained).otherwise(-gained)).alias("runs_added"))
+
+
+def player_ratings(current: DataFrame, deliveries: DataFrame, penalty: float = 100.0) -> DataFrame:
+    """Runs per 100 balls to expect of every batsman, off every bowler and at every venue in average company.
+
+    A ball's runs off the bat are the mean of all balls plus the effects of its batsman, bowler
+    and venue.  The effects leave the smallest sum of squared errors plus ``penalty`` times their
+    own squares, which draws names with few balls towards the average.
+
+    Balls are added up by the pairs of names that met.  Conjugate gradients then solve for all
+    effects; each step is one join of the pairs with the effects' table, kept as a checkpoint.
+    """
+    shared_root(current.sparkSession)
+    faced = without_super_overs(deliveries).where(not_extra("wides") & F.col("batsman").isNotNull() & F.col("bowler").isNotNull())
+    met = (faced.groupBy("match_id", "batsman", "bowler").agg(F.count(F.lit(1)).alias("balls"), F.sum("batsman_runs").alias("runs"))
+           .join(current.select(F.col("id").alias("match_id"), "venue"), "match_id")
+           .groupBy("batsman", "bowler", "venue").agg(F.sum("balls").alias("balls"), F.sum("runs").alias("runs")).checkpoint())
+    mean = met.agg(F.sum("runs") / F.sum("balls")).first()[0] or 0.0
+    names = [F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("name")) for kind in ("batsman", "bowler", "venue")]
+    pairs = F.array(*[F.struct(a.alias("of"), b.alias("other")) for a in names for b in names if a is not b])
+    pairs = met.select(F.inline(pairs), "balls").groupBy("of", "other").agg(F.sum("balls").alias("together")).checkpoint()
+
+    weight = F.col("balls") + F.lit(float(penalty))
+    state = met.select(F.explode(F.array(*names)).alias("of"), "balls", "runs").groupBy("of").agg(F.sum("balls").alias("balls"), F.sum("runs").alias("runs"))
+    error = F.col("runs") - mean * F.col("balls")
+    state = state.select("of", "balls", F.lit(0.0).alias("effect"), error.alias("error"), (error / weight).alias("step")).checkpoint()
+    squares = F.sum(F.col("error") * F.col("error") / weight)
+    size = state.agg(squares).first()[0] or 0.0
+    enough = size * 1e-20
+    while size > enough:
+        # What a step changes in the sums of every name: through its own balls, and through those of the names it met.
+        others = pairs.join(state.select(F.col("of").alias("other"), "step"), "other").groupBy("of").agg(F.sum(F.col("together") * F.col("step")).alias("others"))
+        state = state.join(others, "of").withColumn("change", weight * F.col("step") + F.col("others")).drop("others").checkpoint(eager=False)
+        length = size / state.agg(F.sum(F.col("step") * F.col("change"))).first()[0]
+        state = state.select("of", "balls", (F.col("effect") + length * F.col("step")).alias("effect"),
+                             (F.col("error") - length * F.col("change")).alias("error"), "step")
+        before, size = size, state.agg(squares).first()[0]
+        state = state.withColumn("step", F.col("error") / weight + size / before * F.col("step"))
+    return state.select("of.kind", "of.name", "balls", (100 * (mean + F.col("effect"))).alias("rate"))

@@ -23,6 +23,7 @@ from wicketlake.operators import (
     innings,
     matchups,
     players,
+    playoffs,
     projections,
     quality,
     ratings,
@@ -761,6 +762,17 @@ def run_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.run_values(Feeds(spark, data_dir).deliveries)
 
 
+def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring rates of batters, bowlers and grounds, adjusted for the opponents met and the grounds played on."""
+    f = Feeds(spark, data_dir)
+    return ratings.player_ratings(f.current, f.deliveries)
+
+
+def playoff_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which teams are sure of a playoff place, or out of reach of one, after every match day."""
+    return playoffs.playoff_race(Feeds(spark, data_dir).current)
+
+
 def venue_score_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low, usual and high first-innings total of every ground over every span of seasons, from stored summaries."""
     f = Feeds(spark, data_dir)
