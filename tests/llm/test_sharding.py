@@ -26,9 +26,27 @@ def test_fewer_rows_than_shards_and_no_rows(spark):
     assert shard_documents(documents(spark, [])).count() == 0
 
 
+def test_places_depend_on_the_rows_alone(spark):
+    docs = documents(spark, [prose(i % 390, 12) for i in range(400)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    places = []
+    try:
+        for tasks in (3, 8, 20):
+            spark.conf.set("spark.sql.shuffle.partitions", tasks)
+            rows = shard_documents(docs.repartition(tasks), shards=5, bucket_bytes=3000).collect()
+            places.append({r.doc_id: tuple(r.placed) for r in rows})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert places[0] == places[1] == places[2] and len(places[0]) == 400
+    assert {r.doc_id: tuple(r.placed) for r in shard_documents(docs, shards=5, bucket_bytes=3000, seed=5).collect()} != places[0]
+
+
 def test_written_shards_hold_all_documents(spark, scratch):
     docs = documents(spark, [prose(i, 9) for i in range(50)])
-    write_shards(docs, f"{scratch}/shards", shards=4)
+    write_shards(docs, f"{scratch}/shards", shards=4, bucket_bytes=400)
     back = spark.read.parquet(f"{scratch}/shards")
     assert sorted(r.doc_id for r in back.select("doc.doc_id").collect()) == list(range(50))
     assert back.select("shard").distinct().count() == 4
+    for shard in range(4):
+        slots = [r.slot for r in back.filter(f"shard = {shard}").collect()]
+        assert sorted(slots) == list(range(len(slots)))
