@@ -24,6 +24,17 @@ def test_groups_match_brute_force(spark):
         assert r.text_sha256 == sha256(lower(t)).hexdigest()
 
 
+def test_repeated_ids_share_a_verdict(spark):
+    docs = documents(spark, ["one", "ONE", "two"])
+    rows = exact_duplicates(docs.unionByName(docs)).select("doc_id", "keep_id", "group_size", "kept").collect()
+    assert sorted(map(tuple, rows)) == [(0, 1, 4, False)] * 2 + [(1, 1, 4, True)] * 2 + [(2, 2, 2, True)] * 2
+
+
+def test_no_task_holds_a_group(spark):
+    plan = exact_duplicates(documents(spark, ["a", "b"] * 20))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "collect" not in plan
+
+
 def test_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
 

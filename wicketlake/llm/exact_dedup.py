@@ -3,7 +3,8 @@
 A text that a third of all rows share would send a third of all rows to one
 task.  Misra-Gries counters find every digest that frequent in one pass; their
 exact counts and winners are a small table that is joined where the rows are.
-Only the other digests, each bounded in number, are shuffled and grouped.
+Only the other digests are shuffled; each task adds up its own copies first, and
+the groups are joined back to their rows, so no task holds a group.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,9 +68,10 @@ def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     winners = settle(rows.join(F.broadcast(frequent_digests(rows, counters)), "digest")
                      .groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
     split = F.broadcast(winners)
-    group = Window.partitionBy("digest")
-    rare = rows.join(split, "digest", "left_anti").select(
-        "digest", "doc_id", F.max("doc_id").over(group).alias("keep_id"), F.count("*").over(group).alias("group_size"))
+    rare = rows.join(split, "digest", "left_anti")
+    copied = rare.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).filter("group_size > 1")
+    rare = rare.join(copied, "digest", "left").select("digest", "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
+                                                      F.coalesce("group_size", F.lit(1)).alias("group_size"))
     found = rows.join(split, "digest").select("digest", "doc_id", "keep_id", "group_size").unionByName(rare)
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                         F.lower(F.hex("digest")).alias("text_sha256"))
