@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from wicketlake.operators.forecast import PLAYOFF_PLACES
 
+#: Tasks that seasons are dealt to.
+SEASON_TASKS = 64
+
 
 def overfull(games: np.ndarray, room: np.ndarray) -> tuple[int, list[int]]:
     """How many points are left over if teams may take no more than ``room``, however their ``games``
@@ -143,5 +146,6 @@ def playoff_race(current: DataFrame, places: int = PLAYOFF_PLACES) -> DataFrame:
     points = F.when(F.col("winner") == F.col("team1"), 2).when(F.col("winner") == F.col("team2"), 0).otherwise(1)
     results = current.where((F.col("season") != 0) & (F.col("team1") != F.col("team2")))
     counted = results.groupBy("season", "date", "team1", "team2", points.alias("points1")).agg(F.count(F.lit(1)).alias("n"))
-    return counted.groupBy("season").applyInArrow(
+    # Seasons are few rows but much work; a set number of tasks keeps Spark from merging them into one.
+    return counted.repartition(SEASON_TASKS, "season").groupBy("season").applyInArrow(
         _season_race(places), "season int, date date, team string, played long, points long, to_play long, fate string")
