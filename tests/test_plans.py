@@ -2,9 +2,10 @@
 
 import pytest
 
-from wicketlake.operators import players
+from wicketlake.operators import cards, cleaning, players
 from wicketlake.plans import jobs
 from wicketlake.sources import Feeds
+from wicketlake.sources.schemas import FEEDS, LOOKUPS
 
 BATCH_JOBS = [
     "batting_stats", "bowling_stats", "team_stats", "points_table", "points_table_official", "standings",
@@ -69,3 +70,31 @@ def test_home_record_reads_matches_once(spark, odd_dir):
 def test_ball_windows_are_partitioned_by_innings(spark, odd_dir):
     plan = plan_of(jobs.innings_progress(spark, odd_dir))
     assert "SinglePartition" not in plan and "Window" in plan
+
+
+@pytest.fixture()
+def landed_dir(spark, scratch):
+    """Empty feeds that no ingest has cleaned yet."""
+    for schema in (FEEDS["cricket_matches"], FEEDS["deliveries"], LOOKUPS["team_aliases"]):
+        spark.createDataFrame([], schema.struct).write.parquet(f"{scratch}/{schema.name}.parquet")
+    return scratch
+
+
+# Jobs over balls that are not cleaned yet, with the times they read them.
+BALL_PASSES = {
+    "record_book": 2,
+}
+
+
+@pytest.mark.parametrize("name", BALL_PASSES)
+def test_landed_balls_are_shuffled_without_unused_columns(spark, landed_dir, name):
+    job = {"match_scorecards": lambda *at: cards.match_scorecards(Feeds(*at).deliveries)}.get(name) or getattr(jobs, name)
+    lines = plan_of(job(spark, landed_dir)).splitlines()
+    assert sum("FileScan" in line and "non_striker" in line for line in lines) == BALL_PASSES[name]
+    assert not any("Exchange" in line and "non_striker" in line for line in lines)
+
+
+def test_rows_that_differ_in_an_unused_column_or_by_a_null_are_no_repeats(spark):
+    rows = [(1, 1, 0, "A", None), (1, 1, 0, None, "A"), (1, 1, 0, "A", "A"), (1, 1, 0, "A", "A"), (1, 1, 0, None, None)]
+    balls = spark.createDataFrame(rows, "match_id long, inning int, over int, bowler string, fielder string")
+    assert cleaning.drop_repeats(balls, "match_id", "inning", "over").select("match_id").count() == 4

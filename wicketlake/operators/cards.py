@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wicketlake.operators.players import NOT_BOWLER_RUNS, batter_innings, bowler_wickets, not_extra, regular_innings
-from wicketlake.operators.tournament import innings_lines
+from wicketlake.operators.players import NOT_BOWLER_RUNS, batter_innings, bowler_wicket, bowler_wickets, not_extra, regular_innings
 
 
 def match_scorecards(deliveries: DataFrame) -> DataFrame:
@@ -29,22 +28,28 @@ def record_book(current: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     Matches without a winner and successful chases cannot be the lowest total.
     """
-    d = regular_innings(deliveries)
-    lines = innings_lines(current, d).where(F.col("team").isNotNull())
-    chased = (F.col("inning") == 2) & F.coalesce(F.col("winner") == F.col("team"), F.lit(False))
-    seasons = current.select(F.col("id").alias("match_id"), "season")
-
-    def held(rows: DataFrame, record: str, holder: str, value: str, least: bool = False) -> DataFrame:
-        best = rows.agg((F.min if least else F.max)(value).alias(value))
-        wickets = F.col("wickets") if holder == "team" else F.lit(None).cast("long")
-        return rows.join(best, value).select(
-            F.lit(record).alias("record"), F.col(holder).alias("holder"), F.col(value).alias("value"), wickets.alias("wickets"), "season", "match_id", "inning")
-
-    def best_player(player: str, value: F.Column, record: str) -> DataFrame:
-        rows = d.where(F.col(player).isNotNull()).groupBy("match_id", "inning", player).agg(value.cast("long").alias("n"))
-        return held(rows.join(seasons, "match_id"), record, player, "n")
-
-    return (held(lines, "highest_total", "team", "runs")
-            .unionByName(held(lines.where(F.col("winner").isNotNull() & ~chased), "lowest_total", "team", "runs", least=True))
-            .unionByName(best_player("batsman", F.sum("batsman_runs"), "highest_score"))
-            .unionByName(best_player("bowler", bowler_wickets("official"), "most_wickets")))
+    innings = ["match_id", "inning"]
+    sums = [F.sum(c).cast("long").alias(c) for c in ("runs", "wickets")]
+
+    def share(side: str, name: str, runs: F.Column, wickets: F.Column) -> F.Column:
+        return F.struct(F.lit(side).alias("side"), F.col(name).alias("name"), runs.alias("runs"), wickets.alias("wickets"))
+
+    added = regular_innings(deliveries).select(*innings, F.inline(F.array(
+        share("team", "batting_team", F.col("total_runs"), F.col("is_wicket")),
+        share("batter", "batsman", F.col("batsman_runs"), F.lit(0)),
+        share("bowler", "bowler", F.lit(0), bowler_wicket("official")),
+    ))).groupBy(*innings, "side", "name").agg(*sums)
+    team, bowler = F.col("side") == "team", F.col("side") == "bowler"
+    # A total belongs to the whole innings, and to the least name if its balls name several teams.
+    lines = added.groupBy(*innings, "side", F.when(~team, F.col("name")).alias("player")).agg(*sums, F.min("name").alias("holder"))
+    records = current.select(F.col("id").alias("match_id"), "season", "winner")
+    lines = lines.where(F.col("holder").isNotNull()).join(records, "match_id")
+    chased = (F.col("inning") == 2) & F.coalesce(F.col("winner") == F.col("holder"), F.lit(False))
+    highest = F.when(team, "highest_total").when(bowler, "most_wickets").otherwise("highest_score")
+    claims = lines.select("holder", F.when(team, F.col("wickets")).alias("wickets"), "season", *innings, F.inline(F.array(
+        F.struct(highest.alias("record"), F.when(bowler, F.col("wickets")).otherwise(F.col("runs")).alias("rank")),
+        F.struct(F.when(team & F.col("winner").isNotNull() & ~chased, "lowest_total").alias("record"), (-F.col("runs")).alias("rank")),
+    ))).where(F.col("record").isNotNull())
+    best = claims.groupBy("record").agg(F.max("rank").alias("rank"))
+    value = F.when(F.col("record") == "lowest_total", -F.col("rank")).otherwise(F.col("rank"))
+    return claims.join(F.broadcast(best), ["record", "rank"]).select("record", "holder", value.alias("value"), "wickets", "season", *innings)

@@ -217,6 +217,25 @@ def batting_milestones(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def bowler_wicket(rules: str) -> F.Column:
+    """What a ball adds to its bowler's wickets; ``official`` leaves out those no bowler is credited with."""
+    _check_rules(rules)
+    if rules == "simple":
+        return F.col("is_wicket")
+    return ((F.col("is_wicket") == 1) & ~F.col("dismissal_kind").isin(*NOT_BOWLER_WICKETS)).cast("int")
+
+
+def tallies(deliveries: DataFrame, rules: str = "simple") -> DataFrame:
+    """Two rows a ball: the batter's runs (``bats``) and the bowler's wickets as ``n``, with player and team.
+
+    Both sides come from one pass over the balls.
+    """
+    return deliveries.select("match_id", F.inline(F.array(
+        F.struct(F.lit(True).alias("bats"), F.col("batting_team").alias("team"), F.col("batsman").alias("player"), F.col("batsman_runs").alias("n")),
+        F.struct(F.lit(False).alias("bats"), F.col("bowling_team").alias("team"), F.col("bowler").alias("player"), bowler_wicket(rules).alias("n")),
+    )))
+
+
 def bowler_wickets(rules: str) -> F.Column:
     """Wickets of a group of balls; ``official`` leaves out those no bowler is credited with."""
     _check_rules(rules)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
-from wicketlake.operators.cleaning import CLEAN_MATCH_COLUMNS, clean_deliveries, clean_matches
+from wicketlake.operators.cleaning import CLEAN_MATCH_COLUMNS, clean_deliveries, clean_matches, drop_repeats, row_hash
 from wicketlake.operators.players import not_extra
 from wicketlake.operators.teams import team_matches
 from wicketlake.sources.feeds import _conform
@@ -45,28 +45,6 @@ def read_feed_stream(spark: SparkSession, path: str, schema: FeedSchema, max_fil
     return _conform(reader.parquet(path), schema)
 
 
-def drop_repeats(raw: DataFrame, key: str) -> DataFrame:
-    """Streaming removal of exact repeats with a compact state.
-
-    The state holds, per distinct row, its ``key`` column and two 64-bit
-    hashes of every column together with its NULL flag (so values moving
-    between columns do not collide), instead of the whole row.  Two rows are
-    taken as repeats when they share the key and both hashes: different rows
-    collide only with probability about 2**-128 within one key.  No watermark
-    is set, so a repeat is caught however late it lands.
-    """
-    tagged = raw.withColumns({"__h1": row_hash(raw.columns), "__h2": row_hash(raw.columns, salt="second")})
-    return tagged.dropDuplicates([key, "__h1", "__h2"]).drop("__h1", "__h2")
-
-
-def row_hash(columns: list[str], salt: str | None = None) -> F.Column:
-    """A 64-bit hash of the values and NULL flags of ``columns``."""
-    parts = [F.lit(salt)] if salt else []
-    for c in columns:
-        parts += [F.col(c), F.col(c).isNull()]
-    return F.xxhash64(*parts)
-
-
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
