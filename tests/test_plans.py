@@ -83,6 +83,7 @@ def landed_dir(spark, scratch):
 # Jobs over balls that are not cleaned yet, with the times they read them.
 BALL_PASSES = {
     "record_book": 2,
+    "team_leaders": 1,
 }
 
 

@@ -362,37 +362,29 @@ def season_caps(matches: DataFrame, deliveries: DataFrame, rules: str = "simple"
 
 def team_leaders(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each team's top scorer, top wicket taker and best individual season."""
-    bat = (
-        deliveries.where(F.col("batsman").isNotNull())
-        .groupBy("match_id", F.col("batting_team").alias("team"), F.col("batsman").alias("player"))
-        .agg(F.sum("batsman_runs").alias("runs"))
-    )
-    bowl = (
-        deliveries.where(F.col("bowler").isNotNull())
-        .groupBy(F.col("bowling_team").alias("team"), F.col("bowler").alias("player"))
-        .agg(F.sum("is_wicket").cast("long").alias("wickets"))
-    )
-    career = bat.groupBy("team", "player").agg(F.sum("runs").cast("long").alias("runs"))
-    scorer = career.groupBy("team").agg(first_in_order(["player", "runs"], [-F.col("runs"), F.col("player")]).alias("b")).select(
-        "team", F.col("b.player").alias("top_scorer"), F.col("b.runs").alias("top_scorer_runs")
-    )
-    taker = bowl.groupBy("team").agg(first_in_order(["player", "wickets"], [-F.col("wickets"), F.col("player")]).alias("b")).select(
-        "team", F.col("b.player").alias("top_wicket_taker"), F.col("b.wickets").alias("top_wickets")
-    )
-    seasons = ball_seasons(matches, bat).groupBy("team", "player", "season").agg(F.sum("runs").cast("long").alias("runs"))
-    best = seasons.groupBy("team").agg(
-        first_in_order(["player", "season", "runs"], [-F.col("runs"), F.col("player"), F.col("season")]).alias("b")
-    ).select(
-        "team", F.col("b.player").alias("best_season_player"), F.col("b.season").alias("best_season"),
-        F.col("b.runs").alias("best_season_runs"),
+    keys = ["bats", "team", "player"]
+    per_match = tallies(deliveries).where(F.col("team").isNotNull()).groupBy("match_id", *keys).agg(F.sum("n").alias("n"))
+    # Balls of a match without a record have no season, but count for careers.
+    seasons = match_days(matches).select(F.col("id").alias("match_id"), "season")
+    by_season = per_match.join(seasons, "match_id", "left").groupBy(*keys, "season").agg(F.sum("n").cast("long").alias("n"))
+    careers = by_season.groupBy(*keys).agg(
+        F.sum("n").cast("long").alias("total"),
+        first_in_order(["season", "n"], [-F.col("n"), F.col("season")], F.col("season").isNotNull()).alias("best"),
+    ).select(*keys, "total", "best.season", "best.n")
+    bats, named = F.col("bats"), F.col("player").isNotNull()
+    career_order = [-F.col("total"), F.col("player")]
+    leaders = careers.groupBy("team").agg(
+        first_in_order(["player", "total"], career_order, bats & named).alias("scorer"),
+        first_in_order(["player", "total"], career_order, ~bats & named).alias("taker"),
+        first_in_order(["player", "season", "n"], [-F.col("n"), F.col("player"), F.col("season")],
+                       bats & named & F.col("season").isNotNull()).alias("best"),
     )
-    teams = (
-        deliveries.select(F.col("batting_team").alias("team"))
-        .unionByName(deliveries.select(F.col("bowling_team").alias("team")))
-        .where(F.col("team").isNotNull())
-        .distinct()
+    return leaders.select(
+        "team", F.col("scorer.player").alias("top_scorer"), F.col("scorer.total").alias("top_scorer_runs"),
+        F.col("taker.player").alias("top_wicket_taker"), F.col("taker.total").alias("top_wickets"),
+        F.col("best.player").alias("best_season_player"), F.col("best.season").alias("best_season"),
+        F.col("best.n").alias("best_season_runs"),
     )
-    return teams.join(scorer, "team", "left").join(taker, "team", "left").join(best, "team", "left")
 
 
 def distinct_batters_approx(matches: DataFrame, deliveries: DataFrame, rsd: float = 0.01) -> DataFrame:
