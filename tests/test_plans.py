@@ -84,6 +84,7 @@ def landed_dir(spark, scratch):
 BALL_PASSES = {
     "record_book": 2,
     "team_leaders": 1,
+    "season_report": 2,
 }
 
 

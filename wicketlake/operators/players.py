@@ -334,29 +334,16 @@ def season_caps(matches: DataFrame, deliveries: DataFrame, rules: str = "simple"
     A season whose balls name no batter or no bowler has NULL in their columns.
     """
     deliveries = deliveries if rules == "simple" else without_super_overs(deliveries)
-    seasons = ball_seasons(matches, deliveries.select("match_id").distinct()).select("season").distinct()
-    runs = ball_seasons(
-        matches,
-        deliveries.where(F.col("batsman").isNotNull())
-        .groupBy("match_id", F.col("batsman").alias("player"))
-        .agg(F.sum("batsman_runs").alias("n")),
-    )
-    wickets = ball_seasons(
-        matches,
-        deliveries.where(F.col("bowler").isNotNull())
-        .groupBy("match_id", F.col("bowler").alias("player"))
-        .agg(bowler_wickets(rules).alias("n")),
-    )
+    per_match = tallies(deliveries, rules).groupBy("match_id", "bats", "player").agg(F.sum("n").alias("n"))
+    totals = ball_seasons(matches, per_match).where(F.col("season") != 0).groupBy("season", "bats", "player").agg(F.sum("n").cast("long").alias("n"))
 
-    def leader(per_match: DataFrame, name: str, tally: str) -> DataFrame:
-        totals = per_match.where(F.col("season") != 0).groupBy("season", "player").agg(F.sum("n").cast("long").alias("n"))
-        best = totals.groupBy("season").agg(first_in_order(["player", "n"], [-F.col("n"), F.col("player")]).alias("b"))
-        return best.select("season", F.col("b.player").alias(name), F.col("b.n").alias(tally))
+    def leader(side: F.Column) -> F.Column:
+        return first_in_order(["player", "n"], [-F.col("n"), F.col("player")], side & F.col("player").isNotNull())
 
-    orange = leader(runs, "orange_player", "orange_runs")
-    purple = leader(wickets, "purple_player", "purple_wickets")
-    return seasons.where(F.col("season") != 0).join(orange, "season", "left").join(purple, "season", "left").select(
-        "season", "orange_player", "orange_runs", "purple_player", "purple_wickets"
+    best = totals.groupBy("season").agg(leader(F.col("bats")).alias("orange"), leader(~F.col("bats")).alias("purple"))
+    return best.select(
+        "season", F.col("orange.player").alias("orange_player"), F.col("orange.n").alias("orange_runs"),
+        F.col("purple.player").alias("purple_player"), F.col("purple.n").alias("purple_wickets"),
     )
 
 
