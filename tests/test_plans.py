@@ -85,6 +85,7 @@ BALL_PASSES = {
     "record_book": 2,
     "team_leaders": 1,
     "season_report": 2,
+    "match_scorecards": 1,
 }
 
 

@@ -5,22 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wicketlake.operators.players import NOT_BOWLER_RUNS, batter_innings, bowler_wicket, bowler_wickets, not_extra, regular_innings
+from wicketlake.operators.players import NOT_BOWLER_RUNS, bowler_wicket, not_extra, regular_innings
 
 
 def match_scorecards(deliveries: DataFrame) -> DataFrame:
-    """One row per line of a card: batters with how they got out, bowlers by the scoring conventions, and extras."""
-    d = regular_innings(deliveries)
+    """One row per line of a card: batters with how they got out, bowlers by the scoring conventions, and extras.
+
+    A ball adds to several lines, all in one pass over the balls.
+    """
     innings = ["match_id", "inning"]
-    kinds = d.where(F.col("dismissal_kind") != "retired hurt").groupBy(*innings, F.col("player_dismissed").alias("batsman")).agg(F.min("dismissal_kind").alias("kind"))
-    batting = batter_innings(d).join(kinds, [*innings, "batsman"], "left").select(
-        *innings, F.lit("batting").alias("card"), F.col("batsman").alias("player"), "runs", "balls", F.lit(None).cast("long").alias("wickets"),
-        F.when(F.col("out"), F.col("kind")).otherwise("not out").alias("how_out"))
+    none, no_text = F.lit(0), F.lit(None).cast("string")
+    out = (F.col("dismissal_kind") != "retired hurt") & (F.col("player_dismissed") != "")
     charged = F.col("total_runs") - F.when(F.col("extras_type").isin(*NOT_BOWLER_RUNS), F.col("extra_runs")).otherwise(0)
-    bowling = d.where(F.col("bowler").isNotNull()).groupBy(*innings, F.lit("bowling").alias("card"), F.col("bowler").alias("player")).agg(
-        F.sum(charged).cast("long").alias("runs"), F.count_if(not_extra("wides", "noballs")).alias("balls"), bowler_wickets("official").alias("wickets"))
-    extras = d.groupBy(*innings, F.lit("extras").alias("card")).agg(F.sum("extra_runs").cast("long").alias("runs"))
-    return batting.unionByName(bowling, allowMissingColumns=True).unionByName(extras, allowMissingColumns=True)
+
+    def line(card, player, runs, balls, wickets, kind=no_text, own=1):
+        fields = {"card": card, "player": player, "runs": runs, "balls": balls, "wickets": wickets, "kind": kind, "own": F.lit(own)}
+        return F.struct(*[c.alias(name) for name, c in fields.items()])
+
+    added = regular_innings(deliveries).select(*innings, F.inline(F.array(
+        line(F.lit("batting"), F.col("batsman"), F.col("batsman_runs"), not_extra("wides").cast("int"), none),
+        # Who is out may not be the ball's batter; it has a line only if it batted.
+        line(F.when(out, "batting"), F.col("player_dismissed"), none, none, none, F.col("dismissal_kind"), own=0),
+        line(F.lit("bowling"), F.col("bowler"), charged, not_extra("wides", "noballs").cast("int"), bowler_wicket("official")),
+        line(F.lit("extras"), no_text, F.col("extra_runs"), none, none),
+    ))).where(F.col("card").isNotNull() & (F.col("player").isNotNull() | (F.col("card") == "extras")))
+    sums = [F.sum(c).alias(c) for c in ("runs", "balls", "wickets", "own")]
+    # Numbers are summed per kind first; the least text is taken over the few rows left.
+    lines = added.groupBy(*innings, "card", "player", "kind").agg(*sums).groupBy(*innings, "card", "player").agg(*sums, F.min("kind").alias("kind"))
+    return lines.where(F.col("own") > 0).select(
+        *innings, "card", "player", "runs", F.when(F.col("card") != "extras", F.col("balls")).alias("balls"),
+        F.when(F.col("card") == "bowling", F.col("wickets")).alias("wickets"),
+        F.when(F.col("card") == "batting", F.coalesce("kind", F.lit("not out"))).alias("how_out"))
 
 
 def record_book(current: DataFrame, deliveries: DataFrame) -> DataFrame:
