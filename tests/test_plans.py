@@ -86,6 +86,7 @@ BALL_PASSES = {
     "team_leaders": 1,
     "season_report": 2,
     "match_scorecards": 1,
+    "season_caps": 1,
 }
 
 
