@@ -87,6 +87,7 @@ BALL_PASSES = {
     "season_report": 2,
     "match_scorecards": 1,
     "season_caps": 1,
+    "season_caps_official": 1,
 }
 
 
