@@ -88,6 +88,7 @@ BALL_PASSES = {
     "match_scorecards": 1,
     "season_caps": 1,
     "season_caps_official": 1,
+    "score_records": 1,
 }
 
 

@@ -383,17 +383,16 @@ def score_records(current: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Highest and lowest innings per team, with wickets, opponent and season."""
     lines = innings_lines(current, deliveries).where(F.col("team").isNotNull())
     payload = ["runs", "wickets", "opponent", "season", "match_id"]
-    high = lines.groupBy("team").agg(
-        first_in_order(payload, [-F.col("runs"), F.col("wickets"), F.col("match_id"), F.col("inning")]).alias("h")
-    )
     won_chase = (F.col("inning") == 2) & F.coalesce(F.col("winner") == F.col("team"), F.lit(False))
-    low = lines.where(F.col("winner").isNotNull() & ~won_chase).groupBy("team").agg(
-        first_in_order(payload, [F.col("runs"), -F.col("wickets"), F.col("match_id"), F.col("inning")]).alias("l")
+    best = lines.groupBy("team").agg(
+        first_in_order(payload, [-F.col("runs"), F.col("wickets"), F.col("match_id"), F.col("inning")]).alias("h"),
+        first_in_order(payload, [F.col("runs"), -F.col("wickets"), F.col("match_id"), F.col("inning")],
+                       F.col("winner").isNotNull() & ~won_chase).alias("l"),
     )
-    return high.join(low, "team", "left").select(
+    return best.select(
         "team",
-        *[F.col(f"h.{c}").alias(f"high_{c}") for c in ("runs", "wickets", "opponent", "season", "match_id")],
-        *[F.col(f"l.{c}").alias(f"low_{c}") for c in ("runs", "wickets", "opponent", "season", "match_id")],
+        *[F.col(f"h.{c}").alias(f"high_{c}") for c in payload],
+        *[F.col(f"l.{c}").alias(f"low_{c}") for c in payload],
     )
 
 
