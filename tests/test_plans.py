@@ -89,6 +89,7 @@ BALL_PASSES = {
     "season_caps": 1,
     "season_caps_official": 1,
     "score_records": 1,
+    "player_seasons": 1,
 }
 
 
