@@ -90,6 +90,7 @@ BALL_PASSES = {
     "season_caps_official": 1,
     "score_records": 1,
     "player_seasons": 1,
+    "points_table": 1,
 }
 
 
