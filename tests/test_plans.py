@@ -91,6 +91,7 @@ BALL_PASSES = {
     "score_records": 1,
     "player_seasons": 1,
     "points_table": 1,
+    "result_agreement": 1,
 }
 
 
