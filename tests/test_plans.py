@@ -92,6 +92,7 @@ BALL_PASSES = {
     "player_seasons": 1,
     "points_table": 1,
     "result_agreement": 1,
+    "innings_totals": 1,
 }
 
 
