@@ -93,6 +93,7 @@ BALL_PASSES = {
     "points_table": 1,
     "result_agreement": 1,
     "innings_totals": 1,
+    "standings": 1,
 }
 
 
