@@ -94,6 +94,7 @@ BALL_PASSES = {
     "result_agreement": 1,
     "innings_totals": 1,
     "standings": 1,
+    "playoff_record": 1,
 }
 
 
