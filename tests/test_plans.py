@@ -95,6 +95,7 @@ BALL_PASSES = {
     "innings_totals": 1,
     "standings": 1,
     "playoff_record": 1,
+    "match_summary": 1,
 }
 
 
