@@ -96,6 +96,7 @@ BALL_PASSES = {
     "standings": 1,
     "playoff_record": 1,
     "match_summary": 1,
+    "season_run_rate_trend": 1,
 }
 
 
