@@ -97,6 +97,7 @@ BALL_PASSES = {
     "playoff_record": 1,
     "match_summary": 1,
     "season_run_rate_trend": 1,
+    "split_extras": 1,
 }
 
 
