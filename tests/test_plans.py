@@ -98,6 +98,7 @@ BALL_PASSES = {
     "match_summary": 1,
     "season_run_rate_trend": 1,
     "split_extras": 1,
+    "overview": 1,
 }
 
 
