@@ -99,6 +99,7 @@ BALL_PASSES = {
     "season_run_rate_trend": 1,
     "split_extras": 1,
     "overview": 1,
+    "player_profile": 4,
 }
 
 
