@@ -100,6 +100,7 @@ BALL_PASSES = {
     "split_extras": 1,
     "overview": 1,
     "player_profile": 4,
+    "innings_progress": 1,
 }
 
 
