@@ -101,6 +101,7 @@ BALL_PASSES = {
     "overview": 1,
     "player_profile": 4,
     "innings_progress": 1,
+    "partnerships": 1,
 }
 
 
