@@ -62,6 +62,34 @@ def test_groups_match_brute_force(spark, monkeypatch, rows):
     assert [got[i] for i in range(len(texts))] == brute_force(texts)
 
 
+def test_passages_in_common_make_no_candidates(spark, monkeypatch):
+    rng, seen = random.Random(4), []
+    passages = [prose(1000 + i, 60) for i in range(5)]
+    texts = [passages[i % 5] + " " + prose(2000 + i, 60) for i in range(200)]  # half of each text is shared
+    texts += [edited(t, rng, 0.01) for t in texts[:20]]
+
+    def watched(pairs):
+        seen.append(pairs.filter("a != b").distinct().count())
+        return components(pairs)
+
+    monkeypatch.setattr(ngram_join, "components", watched)
+    monkeypatch.setattr(ngram_join, "COMMON", 1)  # a large corpus has more common parts than tasks know
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(documents(spark, texts), words=4, percent=85).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_force(texts)
+    assert seen[0] <= 20
+
+
+@pytest.mark.parametrize("many, many_here", [(20, 1000), (20_000, 20)])  # counted over all tasks, and within one
+def test_parts_of_very_many_documents(spark, monkeypatch, many, many_here):
+    monkeypatch.setattr(ngram_join, "MANY", many)
+    monkeypatch.setattr(ngram_join, "MANY_HERE", many_here)
+    rng = random.Random(5)
+    base = prose(3, 90)
+    texts = [edited(base, rng, 0.02) for _ in range(120)] + [prose(i, 60) for i in range(10, 30)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(documents(spark, texts), words=4, percent=85).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_force(texts)
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(10, 40)] + [(7, 7)]
     got = {r.id: r.component_id for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
