@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from corpus import documents, prose, with_odd_columns
 
@@ -27,6 +28,14 @@ def test_cover_reaches_every_distance():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
 
+@pytest.mark.parametrize("spread", [1, 3, 1 << 40])  # names that differ in their lowest bits only, and in higher ones
+def test_order_by_name_is_exact_and_stable(spread):
+    name = np.random.default_rng(2).integers(0, 500, 3000).astype(np.uint64) * np.uint64(spread)
+    order, in_order = suffix_dedup._order(name)
+    assert np.array_equal(order, np.argsort(name, kind="stable"))
+    assert np.array_equal(in_order, np.sort(name))
+
+
 @pytest.mark.parametrize("block", [1 << 21, 700])  # all texts in one block, and in many
 def test_result_matches_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr("wicketlake.llm.columns.CHUNK_BYTES", block)
