@@ -38,3 +38,10 @@ def test_an_update_reads_only_balls_that_landed_later(spark, small_dir, scratch,
 def test_no_balls_give_no_careers(spark, small_dir, scratch):
     careers.apply_loads(spark, Feeds(spark, small_dir).deliveries.limit(0), scratch)
     assert careers.career_updates(spark, scratch).count() == 0
+
+
+def test_an_update_reads_each_ball_once(spark, small_dir, scratch):
+    balls, read = Feeds(spark, small_dir).deliveries.limit(300).localCheckpoint(), spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda landed: read.add(1) or landed, "timestamp").asNondeterministic()
+    careers.apply_loads(spark, balls.withColumn("ingested_at", seen("ingested_at")), scratch)
+    assert read.value == balls.count()

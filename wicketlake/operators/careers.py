@@ -20,21 +20,26 @@ SUMS = ["total_runs", "balls_faced", "matches", "runs_conceded", "legal_balls",
 
 
 def _added(balls: DataFrame, known: DataFrame | None) -> DataFrame:
-    """What each load adds to the sums of its players.  ``known`` has the matches that players have batted in before."""
-    batting = balls.where(F.col("batsman").isNotNull()).withColumnRenamed("batsman", "player")
-    bowling = balls.where(F.col("bowler").isNotNull()).groupBy("load_date", F.col("bowler").alias("player")).agg(
-        F.sum("total_runs").alias("runs_conceded"), F.count_if(not_extra("wides", "noballs")).alias("legal_balls"),
-        F.count_if(F.col("is_wicket") == 1).alias("wickets"), F.count(F.lit(1)).alias("balls_bowled"))
-    runs = batting.groupBy("load_date", "player").agg(F.sum("batsman_runs").alias("total_runs"), F.count(F.lit(1)).alias("balls_faced"))
-    matches = _first_batted(balls, known).groupBy("load_date", "player").agg(F.count(F.lit(1)).alias("matches"))
-    parts = [part.select("load_date", "player", *[(F.col(c) if c in part.columns else F.lit(0)).cast("long").alias(c) for c in SUMS]) for part in (runs, matches, bowling)]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("load_date", "player").agg(*[F.sum(c).alias(c) for c in SUMS])
+    """What each load adds to the sums of its players, match by match.
 
-
-def _first_batted(balls: DataFrame, known: DataFrame | None) -> DataFrame:
-    """The load in which each player first batted in a match."""
-    first = balls.where(F.col("batsman").isNotNull()).groupBy(F.col("batsman").alias("player"), "match_id").agg(F.min("load_date").alias("load_date"))
-    return first if known is None else first.join(known, ["player", "match_id"], "left_anti")
+    A match counts in the load in which a player first batted in it.  ``known`` has the matches
+    that players have batted in before.  Balls that name no player add a row without one.
+    """
+    bats, bowls = F.col("side.bats"), ~F.col("side.bats")
+    sides = balls.withColumn("side", F.explode(F.array(*[
+        F.struct(F.col(c).alias("player"), F.lit(c == "batsman").alias("bats")) for c in ("batsman", "bowler")])))
+    lines = sides.groupBy("load_date", F.col("side.player").alias("player"), "match_id").agg(
+        F.sum(F.when(bats, F.col("batsman_runs")).otherwise(0)).alias("total_runs"), F.count_if(bats).alias("balls_faced"),
+        F.sum(F.when(bowls, F.col("total_runs")).otherwise(0)).alias("runs_conceded"),
+        F.count_if(bowls & not_extra("wides", "noballs")).alias("legal_balls"),
+        F.count_if(bowls & (F.col("is_wicket") == 1)).alias("wickets"), F.count_if(bowls).alias("balls_bowled"))
+    batted = F.when(F.col("balls_faced") > 0, F.col("load_date"))
+    first = F.min(batted).over(Window.partitionBy("player", "match_id"))
+    new = (F.col("balls_faced") > 0) & F.col("load_date").eqNullSafe(first)
+    if known is not None:
+        lines = lines.join(known.withColumn("known", F.lit(True)), ["player", "match_id"], "left")
+        new &= F.col("known").isNull()
+    return lines.withColumn("matches", new.cast("long")).select("load_date", "player", "match_id", *SUMS)
 
 
 def apply_loads(spark: SparkSession, deliveries: DataFrame, root: str) -> None:
@@ -51,12 +56,21 @@ def apply_loads(spark: SparkSession, deliveries: DataFrame, root: str) -> None:
         balls = balls.where(F.col("ingested_at") >= F.lit(last).cast("timestamp") + F.expr("INTERVAL 1 DAY"))
         known = spark.read.parquet(*[f"{version}/batted" for version in done]).select("player", "match_id")
         careers = spark.read.parquet(f"{done[-1]}/careers")
-    newest = balls.agg(F.max("load_date").alias("load_date"))
+    added = _added(balls, known).persist()
+    try:
+        _write_update(spark, added, careers, root)
+    finally:
+        added.unpersist()
+
+
+def _write_update(spark: SparkSession, added: DataFrame, careers: DataFrame | None, root: str) -> None:
+    newest = added.agg(F.max("load_date").alias("load_date"))
     if newest.first()["load_date"] is None:
         return
     path = new_version_path(root)
     so_far = Window.partitionBy("player").orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
-    states = _added(balls, known).select("load_date", "player", *[F.sum(c).over(so_far).alias(c) for c in SUMS])
+    loads = added.where(F.col("player").isNotNull()).groupBy("load_date", "player").agg(*[F.sum(c).alias(c) for c in SUMS])
+    states = loads.select("load_date", "player", *[F.sum(c).over(so_far).alias(c) for c in SUMS])
     if careers is not None:
         before = careers.select("player", *[F.col(c).alias(f"old_{c}") for c in SUMS])
         states = states.join(before, "player", "left").select(
@@ -67,7 +81,7 @@ def apply_loads(spark: SparkSession, deliveries: DataFrame, root: str) -> None:
     if careers is not None:
         latest = latest.unionByName(careers.join(latest, "player", "left_anti"))
     latest.write.parquet(f"{path}/careers")
-    _first_batted(balls, known).write.parquet(f"{path}/batted")
+    added.where((F.col("matches") > 0) & F.col("player").isNotNull()).select("player", "match_id", "load_date").write.parquet(f"{path}/batted")
     newest.write.parquet(f"{path}/last")
     mark_complete(spark, path)
 
